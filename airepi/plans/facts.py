@@ -12,7 +12,7 @@ from airepi import functions as fn
 from airepi.operators.relational import count_distinct_by, lookup_join
 
 
-def _with_arrival_day(flights_staging: DataFrame) -> DataFrame:
+def with_arrival_day(flights_staging: DataFrame) -> DataFrame:
     """Add ``fk_date`` from the arrival time and drop rows without one."""
     return flights_staging.withColumn("fk_date", fn.date_key_from_timestamp("arrival_at")).where(
         F.col("fk_date").isNotNull()
@@ -38,7 +38,7 @@ def fact_airport_arrivals(flights_staging: DataFrame, airports_staging: DataFram
     whose transponders are all null counts 0. Flights to unknown airports and
     airports without a country drop out of the inner join.
     """
-    flights = _with_arrival_day(
+    flights = with_arrival_day(
         flights_staging.where(F.col("arrival_airport_id").isNotNull()).select(
             "arrival_airport_id", "arrival_at", "transponder_id"
         )
@@ -61,7 +61,7 @@ def fact_airline_flights(flights_staging: DataFrame) -> DataFrame:
     Airlines come from callsigns ('' when there is no three-letter run); null
     departures form their own group and unknown airports are kept.
     """
-    flights = _with_arrival_day(
+    flights = with_arrival_day(
         flights_staging.where(F.col("callsign").isNotNull()).select(
             fn.airline_code("callsign").alias("airline_code"),
             F.col("arrival_airport_id").alias("arrival_code"),
