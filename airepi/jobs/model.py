@@ -118,7 +118,7 @@ FROM (SELECT country, iso_code, unnest(data) AS e FROM vaccinations)
 """
 
 STAGE_TWEETS_SQL = """
-SELECT date, coalesce(array_to_string(list_filter(keywords, k -> k IS NOT NULL), ','), '') AS keywords,
+SELECT date, coalesce(array_to_string(list_filter(keywords, lambda k: k IS NOT NULL), ','), '') AS keywords,
        location.country AS country, tweet_id
 FROM tweets WHERE location IS NOT NULL
 """

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -99,13 +99,14 @@ def _field_count(line: F.Column, sep: str) -> F.Column:
 
 def read_csv_skip_bad(
     spark: SparkSession, path: str, schema: StructType, sep: str = ",", quote: str = '"'
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, Observation]:
     """A headed, quoted CSV feed without the lines that have more fields than the header.
 
-    Returns (kept rows, skipped lines). Lines with fewer fields are kept and
-    padded with nulls. Spark flags every line whose field count differs from
-    the schema; only those flagged lines are re-counted, quote-aware, to tell
-    long lines from short ones.
+    Returns the kept rows and an :class:`Observation` whose ``skipped_lines``
+    metric is filled in by the first action on them. Lines with fewer fields
+    are kept and padded with nulls. Spark flags every line whose field count
+    differs from the schema; only those flagged lines are re-counted,
+    quote-aware, to tell long lines from short ones.
     """
     with_line = StructType(schema.fields + [StructField(_CORRUPT, StringType())])
     parsed = (
@@ -119,9 +120,9 @@ def read_csv_skip_bad(
         .csv(path)
     )
     too_long = F.col(_CORRUPT).isNotNull() & (_field_count(F.col(_CORRUPT), sep) > len(schema.fields))
-    kept = parsed.where(~too_long).drop(_CORRUPT)
-    skipped = parsed.where(too_long).select(F.col(_CORRUPT).alias("line"))
-    return kept, skipped
+    report = Observation("skipped_lines")
+    kept = parsed.observe(report, F.count_if(too_long).alias("skipped_lines")).where(~too_long).drop(_CORRUPT)
+    return kept, report
 
 
 def read_json_lines(spark: SparkSession, root: str, schema: StructType, name_pattern: str | None = None) -> DataFrame:

@@ -32,7 +32,8 @@ def write_csv_with_index(
     """Write headed CSV with a leading row index, replacing everything in ``path``.
 
     Quotes inside values are escaped by doubling; nulls are written as empty
-    fields and empty strings as ``""``.
+    fields and empty strings as ``""``; leading and trailing blanks are kept
+    (Spark's CSV writer trims them unless told not to).
     """
     indexed = with_row_index(df, order or df.columns, index_col)
     (
@@ -40,5 +41,7 @@ def write_csv_with_index(
         .option("header", True)
         .option("sep", sep)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
