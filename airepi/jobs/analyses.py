@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airepi.jobs.common import airline_flights, airport_arrivals, country_covid, table
 from airepi.jobs.model import FACT_AIRLINE_FLIGHTS_SQL, FACT_AIRPORT_ARRIVALS_SQL, FACT_COUNTRY_COVID_SQL
-from airepi.plans import analyses, dimensions, facts, staging
+from airepi.plans import analyses, dimensions, facts, models, staging
 
 # The country the single-country reports look at by default (Namibia's code, a real code).
 DEFAULT_COUNTRY = "NA"
@@ -94,6 +94,11 @@ def vaccination_daily_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def route_network_rank(spark: SparkSession, data_dir: str, month: int = 202106) -> DataFrame:
+    """Airports ranked by weighted PageRank in one month's route network."""
+    return analyses.route_network_rank(airline_flights(spark, data_dir), month)
+
+
 def tweet_keyword_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per day and normalised keyword."""
     return analyses.tweet_keyword_daily(table(spark, data_dir, "tweets"))
@@ -106,6 +111,16 @@ def tweets_vs_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tweet_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment learned from keywords and language, predicted for every distinct post."""
+    return models.sentiment_model(table(spark, data_dir, "tweets"))
+
+
+def arrivals_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's daily arrivals per airport, forecast from the last weeks of history."""
+    return models.forecast_arrivals(airport_arrivals(spark, data_dir))
+
+
 # ---------------------------------------------------------------- DuckDB statements of the results
 
 _FACTS = f"""

@@ -354,3 +354,21 @@ def stage_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
     wh.overwrite("vaccination_staging", staging.stage_vaccinations(table(spark, data_dir, "vaccinations")))
     return wh.read("vaccination_staging")
 
+
+
+# ---------------------------------------------------------------- run metadata
+
+
+def run_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two monthly loads into one warehouse (a first load, then a rerun), with the run log.
+
+    The log holds one row per table write: run_id, table_name, action,
+    loaded_at and rows_received. On the rerun the dimensions receive no rows
+    and the facts are replaced with the same rows.
+    """
+    wh = new_warehouse(spark, "run_audit_log")
+    log = None
+    for run_id in ("load-1", "load-2"):
+        pipeline.build_warehouse(spark, feeds(spark, data_dir), wh)
+        log = wh.write_run_log(run_id)
+    return log

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airepi import functions as fn
+from airepi.operators.graph import weighted_pagerank
 from airepi.operators.relational import top_k_per_group
 from airepi.operators.stats import pearson, regression_line
 
@@ -324,3 +325,27 @@ def tweets_vs_cases(social_daily: DataFrame, country_covid: DataFrame) -> DataFr
     return posts.join(cases, ["fk_date", "country_iso2"], "full").select(
         "fk_date", "country_iso2", "n_posts", "new_cases"
     )
+
+
+# ---------------------------------------------------------------- route network
+
+
+def route_edges(airline_flights: DataFrame, month: int) -> DataFrame:
+    """Directed airport edges of one month weighted by summed nr_planes; no self-loops or zero weights."""
+    return (
+        airline_flights.where(
+            (fn.month_key("fk_date") == month)
+            & F.col("departure_code").isNotNull()
+            & F.col("arrival_code").isNotNull()
+            & (F.col("departure_code") != F.col("arrival_code"))
+        )
+        .groupBy(F.col("departure_code").alias("src"), F.col("arrival_code").alias("dst"))
+        .agg(F.sum("nr_planes").alias("weight"))
+        .where(F.col("weight") > 0)
+    )
+
+
+def route_network_rank(airline_flights: DataFrame, month: int, damping: float = 0.85) -> DataFrame:
+    """Weighted PageRank of airports in one month's route network."""
+    ranks = weighted_pagerank(route_edges(airline_flights, month), damping=damping)
+    return ranks.select(F.col("node").alias("airport_code"), "rank")

@@ -118,3 +118,118 @@ def new_airlines(flights_staging: DataFrame, existing: DataFrame) -> DataFrame:
     return _next_ids(fresh, existing, ["code"], max_id(existing)).select(
         F.col("id").cast("int"), "code", "name"
     )
+
+
+# ---------------------------------------------------------------- airport history (type 6)
+
+# Attributes whose changes open a new version of an airport.
+AIRPORT_TRACKED = ["ref_id", "type", "name", "municipality", "country_iso2"]
+
+
+def airport_snapshot(airports_staging: DataFrame) -> DataFrame:
+    """One row per airport code of a feed snapshot (code, tracked attributes).
+
+    A code listed twice with different attributes keeps the smallest
+    attribute tuple, so each load is one version per code.
+    """
+    rows = airports_staging.where(F.col("code").isNotNull()).select(
+        "code",
+        F.col("id").alias("ref_id"),
+        "type",
+        "name",
+        "municipality",
+        F.col("iso_country").alias("country_iso2"),
+    )
+    return rows.groupBy("code").agg(F.min(F.struct(*AIRPORT_TRACKED)).alias("a")).select("code", "a.*")
+
+
+def _changed(old: str, new: str) -> F.Column:
+    cond = F.lit(False)
+    for c in AIRPORT_TRACKED:
+        cond = cond | ~F.col(f"{old}.{c}").eqNullSafe(F.col(f"{new}.{c}"))
+    return cond
+
+
+def airport_scd6(history: DataFrame, snapshot: DataFrame, load_date: str) -> DataFrame:
+    """Merge one monthly airport snapshot into the type 6 airport history.
+
+    history columns: id, code, the tracked attributes, current_type,
+    current_name, current_municipality, current_country_iso2, valid_from,
+    valid_to, is_current, version. A changed airport gets its current row
+    closed (valid_to = load_date - 1 day) and a new current version (type 2);
+    every row of the airport carries the latest values in its ``current_*``
+    columns (type 1); the historical columns keep what was true at the time.
+    New airports start at version 1; airports missing from the snapshot stay
+    as they are. Ids continue after the largest id in ``history``.
+    """
+    day = F.to_date(F.lit(load_date))
+    current = history.where(F.col("is_current") == 1).alias("h")
+    snap = snapshot.alias("s")
+    matched = current.join(snap, F.col("h.code") == F.col("s.code"), "full")
+    changes = matched.where(F.col("h.code").isNull() | (F.col("s.code").isNotNull() & _changed("h", "s")))
+    new_versions = changes.select(
+        F.col("s.code").alias("code"),
+        *[F.col(f"s.{c}").alias(c) for c in AIRPORT_TRACKED],
+        day.alias("valid_from"),
+        F.lit(None).cast("date").alias("valid_to"),
+        F.lit(1).alias("is_current"),
+        (F.coalesce(F.col("h.version"), F.lit(0)) + 1).alias("version"),
+    )
+    closing = changes.where(F.col("h.code").isNotNull()).select(F.col("h.code").alias("code"), F.lit(1).alias("_close"))
+    kept = (
+        history.join(closing, "code", "left")
+        .withColumn(
+            "valid_to",
+            F.when((F.col("_close") == 1) & (F.col("is_current") == 1), F.date_sub(day, 1)).otherwise(F.col("valid_to")),
+        )
+        .withColumn("is_current", F.when(F.col("_close") == 1, F.lit(0)).otherwise(F.col("is_current")))
+        .drop("_close")
+    )
+    fresh = assign_ids(new_versions, ["code", "version"], "id", max_id(history)).withColumn("id", F.col("id").cast("int"))
+    versions = kept.select(
+        "id", "code", *AIRPORT_TRACKED, "valid_from", "valid_to", "is_current", "version"
+    ).unionByName(fresh.select("id", "code", *AIRPORT_TRACKED, "valid_from", "valid_to", "is_current", "version"))
+    latest = versions.where(F.col("is_current") == 1).select(
+        "code", *[F.col(c).alias(f"current_{c}") for c in ["type", "name", "municipality", "country_iso2"]]
+    )
+    return versions.join(latest, "code", "left").select(
+        "id",
+        "code",
+        *AIRPORT_TRACKED,
+        "current_type",
+        "current_name",
+        "current_municipality",
+        "current_country_iso2",
+        "valid_from",
+        "valid_to",
+        "is_current",
+        "version",
+    )
+
+
+def empty_airport_history(spark: SparkSession) -> DataFrame:
+    """An airport history with no rows, in the column order of :func:`airport_scd6`."""
+    return spark.createDataFrame(
+        [],
+        "id INT, code STRING, ref_id INT, type STRING, name STRING, municipality STRING, country_iso2 STRING, "
+        "current_type STRING, current_name STRING, current_municipality STRING, current_country_iso2 STRING, "
+        "valid_from DATE, valid_to DATE, is_current INT, version INT",
+    )
+
+
+# ---------------------------------------------------------------- airline names
+
+
+def enrich_airline_names(dim_airline: DataFrame, reference: DataFrame) -> DataFrame:
+    """Replace placeholder airline names with names from a reference (code, name).
+
+    Only rows still carrying the placeholder change; ids and codes stay. A
+    code missing from the reference keeps the placeholder. The reference is
+    reduced to one name per code (the smallest) so it cannot multiply rows.
+    """
+    names = reference.where(F.col("code").isNotNull() & F.col("name").isNotNull()).groupBy("code").agg(
+        F.min("name").alias("_ref_name")
+    )
+    joined = dim_airline.join(names, "code", "left")
+    name = F.when(F.col("name") == AIRLINE_PLACEHOLDER_NAME, F.coalesce("_ref_name", "name")).otherwise(F.col("name"))
+    return joined.select("id", "code", name.alias("name"))

@@ -7,15 +7,17 @@ Every write of a table with declared constraints is checked first.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from airepi import functions as fn
 from airepi.operators.quality import check_constraints
 from airepi.schemas import TABLE_SCHEMAS, WAREHOUSE_SPEC
+from airepi.session import path_exists
 
 # Facts partitioned by the yyyyMM month of fk_date.
 MONTH_PARTITIONED = {"f_airportarrivals", "f_airlineflights", "f_countrycovid", "f_socialdaily"}
@@ -32,6 +34,16 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # (table, action, rows written, finished at) of every write, in order.
+        self.journal: list[tuple[str, str, int, dt.datetime]] = []
+
+    def _observed(self, table: str, df: DataFrame) -> tuple[DataFrame, Observation]:
+        """Count the rows a write receives while it runs, without an extra pass."""
+        obs = Observation(f"rows_written_{table}_{len(self.journal)}")
+        return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+    def _record(self, table: str, action: str, obs: Observation) -> None:
+        self.journal.append((table, action, int(obs.get.get("rows", 0)), dt.datetime.now(dt.timezone.utc)))
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -41,11 +53,7 @@ class Warehouse:
         return _partitioned_schema(base) if table in MONTH_PARTITIONED else base
 
     def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.schema(self.schema(table)).parquet(self.path(table))
-            return True
-        except AnalysisException:
-            return False
+        return path_exists(self.spark, self.path(table))
 
     def read(self, table: str) -> DataFrame:
         """The table's rows in declared column order; an absent table reads as empty."""
@@ -78,7 +86,7 @@ class Warehouse:
         ``df`` must not read the table it replaces.
         """
         df = self._checked(table, self._conform(table, df))
-        out = self._with_month(table, df)
+        out, obs = self._observed(table, self._with_month(table, df))
         writer = out.write.mode("overwrite")
         if table in MONTH_PARTITIONED:
             writer = (
@@ -88,16 +96,18 @@ class Warehouse:
                 .partitionBy(PARTITION_COLUMN)
             )
         writer.parquet(self.path(table))
+        self._record(table, "replace", obs)
         df.unpersist()
 
     def append(self, table: str, df: DataFrame) -> None:
         """Append ``df`` to the table by column name, cast to the declared types (checked first)."""
         df = self._checked(table, self._conform(table, df))
-        out = self._with_month(table, df)
+        out, obs = self._observed(table, self._with_month(table, df))
         writer = out.write.mode("append")
         if table in MONTH_PARTITIONED:
             writer = writer.partitionBy(PARTITION_COLUMN)
         writer.parquet(self.path(table))
+        self._record(table, "append", obs)
         df.unpersist()
 
     def replace_month(self, table: str, month: int, df: DataFrame) -> None:
@@ -109,7 +119,9 @@ class Warehouse:
         if table not in MONTH_PARTITIONED:
             raise ValueError(f"{table} is not partitioned by month")
         df = self._checked(table, self._conform(table, df))
-        df.write.mode("overwrite").parquet(f"{self.path(table)}/{PARTITION_COLUMN}={month}")
+        out, obs = self._observed(table, df)
+        out.write.mode("overwrite").parquet(f"{self.path(table)}/{PARTITION_COLUMN}={month}")
+        self._record(table, f"replace month {month}", obs)
         df.unpersist()
 
     def replace_months(self, table: str, df: DataFrame) -> None:
@@ -117,15 +129,30 @@ class Warehouse:
         if table not in MONTH_PARTITIONED:
             raise ValueError(f"{table} is not partitioned by month")
         df = self._checked(table, self._conform(table, df))
+        out, obs = self._observed(table, self._with_month(table, df))
         (
-            self._with_month(table, df)
-            .repartition(PARTITION_COLUMN)
+            out.repartition(PARTITION_COLUMN)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION_COLUMN)
             .parquet(self.path(table))
         )
+        self._record(table, "replace months", obs)
         df.unpersist()
 
     def row_count(self, table: str) -> int:
         return self.read(table).count()
+
+    def write_run_log(self, run_id: str) -> DataFrame:
+        """Append this session's write journal to the ``run_log`` table and return the whole log.
+
+        One row per write: run_id, table_name, action, loaded_at (UTC, when
+        the write finished) and rows_received (rows the write carried).
+        """
+        log = self.spark.createDataFrame(
+            [(run_id, t, a, at, n) for t, a, n, at in self.journal],
+            "run_id STRING, table_name STRING, action STRING, loaded_at TIMESTAMP, rows_received BIGINT",
+        )
+        log.write.mode("append").parquet(self.path("run_log"))
+        self.journal.clear()
+        return self.spark.read.parquet(self.path("run_log"))
