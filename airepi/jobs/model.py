@@ -372,3 +372,71 @@ def run_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
         pipeline.build_warehouse(spark, feeds(spark, data_dir), wh)
         log = wh.write_run_log(run_id)
     return log
+
+
+# ---------------------------------------------------------------- DuckDB statements of the gates and the load
+
+STAGE_COUNTRIES_SQL = "SELECT name, alpha_2, alpha_3 FROM countries"
+
+# Each warehouse table of a first load, as DuckDB computes it from the landed tables.
+TABLE_SQL = {
+    "flights_staging": STAGE_FLIGHTS_SQL,
+    "airports_staging": STAGE_AIRPORTS_SQL,
+    "covid_staging": "SELECT * FROM case_reports",
+    "vaccination_staging": STAGE_VACCINATIONS_SQL,
+    "countries_staging": STAGE_COUNTRIES_SQL,
+    "v_dim_date": "SELECT * FROM range(5476)",
+    "dim_country": DIM_COUNTRY_SQL,
+    "dim_airport": DIM_AIRPORT_SQL,
+    "dim_airline": DIM_AIRLINE_SQL,
+    "f_airportarrivals": FACT_AIRPORT_ARRIVALS_SQL,
+    "f_airlineflights": FACT_AIRLINE_FLIGHTS_SQL,
+    "f_countrycovid": FACT_COUNTRY_COVID_SQL,
+}
+
+
+def _counts_sql(tables: list[str], with_passed: bool = False) -> str:
+    passed = ", count(*) > 0 AS passed" if with_passed else ""
+    return "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, count(*) AS row_count{passed} FROM ({TABLE_SQL[t]})" for t in tables
+    )
+
+
+BUILD_WAREHOUSE_SQL = _counts_sql(pipeline.ALL_TABLES)
+
+RESUME_WAREHOUSE_BUILD_SQL = BUILD_WAREHOUSE_SQL
+
+CHECK_NOT_EMPTY_SQL = _counts_sql(
+    [
+        "flights_staging",
+        "covid_staging",
+        "vaccination_staging",
+        "dim_country",
+        "dim_airport",
+        "dim_airline",
+        "f_airportarrivals",
+        "f_airlineflights",
+        "f_countrycovid",
+    ],
+    with_passed=True,
+)
+
+CHECK_UNIQUE_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST({k} AS VARCHAR) AS key_value, count(*) AS occurrences "
+    f"FROM ({TABLE_SQL[t]}) GROUP BY {k} HAVING count(*) > 1"
+    for t, k in (("dim_country", "iso2"), ("dim_airport", "code"), ("dim_airline", "code"))
+)
+
+
+def _constraint_sql(table: str, column: str, width: int | None, not_null: bool) -> str:
+    nulls = f"count(*) FILTER (WHERE {column} IS NULL)" if not_null else "0"
+    wide = f"count(*) FILTER (WHERE strlen(CAST({column} AS VARCHAR)) > {width})" if width is not None else "0"
+    return (
+        f"SELECT '{table}' AS table_name, '{column}' AS column_name, CAST({nulls} AS BIGINT) AS null_violations, "
+        f"CAST({wide} AS BIGINT) AS width_violations FROM ({TABLE_SQL[table]})"
+    )
+
+
+CHECK_CONSTRAINTS_SQL = "\nUNION ALL\n".join(
+    _constraint_sql(t, c, w, nn) for t, spec in WAREHOUSE_SPEC.items() for c, (w, nn) in spec.items()
+)

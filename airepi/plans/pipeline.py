@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airepi.operators.quality import check_not_empty, check_unique_keys
 from airepi.plans import dimensions, facts, staging
@@ -74,8 +75,12 @@ def load_facts(wh: Warehouse) -> None:
 
 
 def row_counts(spark: SparkSession, wh: Warehouse, tables: list[str] = ALL_TABLES) -> DataFrame:
-    """One row per table: table_name, row_count (one count per table)."""
-    return spark.createDataFrame([(t, wh.row_count(t)) for t in tables], REPORT_ROW_COUNT)
+    """One row per table: table_name, row_count, counted in one job over all tables."""
+    parts = [wh.read(t).agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for t in tables]
+    report = parts[0]
+    for p in parts[1:]:
+        report = report.unionByName(p)
+    return spark.createDataFrame(report.collect(), REPORT_ROW_COUNT)
 
 
 def build_warehouse(spark: SparkSession, feeds: Feeds, wh: Warehouse, stop_after: str | None = None) -> DataFrame:
