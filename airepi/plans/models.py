@@ -88,7 +88,7 @@ def forecast_arrivals(
     trend_days: int = 28,
     trend_bounds: tuple[float, float] = (0.5, 2.0),
 ) -> DataFrame:
-    """Forecast each airport's daily arrivals for the month after the last day in the fact.
+    """Forecast each airport's daily arrivals for the calendar month after the fact's last day.
 
     Seasonal-naive with a damped trend: the mean of the same weekday over the
     last ``history_weeks`` weeks (days without rows count 0), scaled by the
@@ -101,7 +101,7 @@ def forecast_arrivals(
         "airport_code", "country_iso2", fn.date_of_key("fk_date").alias("day"), "nr_arrivals"
     )
     last_day = daily.agg(F.max("day")).scalar()
-    start = F.date_add(F.col("last_day"), 1)
+    start = F.add_months(F.trunc(F.col("last_day"), "month"), 1)
     with_last = daily.withColumn("last_day", last_day)
     age = F.datediff(F.col("last_day"), F.col("day"))
     window_days = history_weeks * 7
