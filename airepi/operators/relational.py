@@ -84,15 +84,23 @@ def count_rows(df: DataFrame) -> int:
     return df.count()
 
 
+# Up to this many rows are numbered by one window in one task; more rows are
+# numbered in parallel by range partitions.
+SMALL_NUMBERING_ROWS = 200_000
+
+
 def assign_ids(
     rows: DataFrame,
     order: Sequence[str | Column],
     id_col: str = "id",
     start: int | Column = 0,
+    small_rows: int = SMALL_NUMBERING_ROWS,
 ) -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` in the given total order.
 
-    Distributed numbering without a single-partition window: rows are range
+    Inputs proven to hold at most ``small_rows`` rows (a bounded check, one
+    small job) are numbered with ``row_number`` over one ordered window.
+    Larger inputs get distributed numbering without a single-partition window: rows are range
     partitioned and sorted on ``order``, numbered inside each partition, and
     shifted by the row counts of the partitions before them (a table with one
     row per partition, broadcast back). The numbered rows are checkpointed to
@@ -101,6 +109,10 @@ def assign_ids(
     action. ``order`` must be a total order of the rows.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    base = start if isinstance(start, Column) else F.lit(start)
+    if small_rows > 0 and has_at_most(rows, small_rows):
+        numbered = F.row_number().over(Window.orderBy(*order_cols))
+        return rows.withColumn(id_col, (base + numbered).cast("bigint"))
     low_bits = (1 << 33) - 1
     ordered = (
         rows.repartitionByRange(*order_cols)
@@ -118,7 +130,6 @@ def assign_ids(
             "_off"
         ),
     )
-    base = start if isinstance(start, Column) else F.lit(start)
     return (
         ordered.join(F.broadcast(offsets), "_pid")
         .withColumn(id_col, (base + F.col("_off") + F.col("_rn")).cast("bigint"))

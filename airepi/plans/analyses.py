@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from airepi import functions as fn
 from airepi.operators.graph import weighted_pagerank
-from airepi.operators.relational import top_k_per_group
+from airepi.operators.relational import lookup_join, top_k_per_group
 from airepi.operators.stats import pearson, regression_line
 
 # ---------------------------------------------------------------- daily series
@@ -78,7 +78,8 @@ def world_cases_vs_vaccination(country_covid: DataFrame) -> DataFrame:
 
 
 def _with_calendar(country_covid: DataFrame, calendar: DataFrame) -> DataFrame:
-    return country_covid.join(F.broadcast(calendar), country_covid["fk_date"] == calendar["date_id"])
+    """Join the calendar, broadcast only when its size is proven small (5,476 days by default)."""
+    return lookup_join(country_covid, calendar, country_covid["fk_date"] == calendar["date_id"])
 
 
 def country_vaccination(country_covid: DataFrame, calendar: DataFrame, iso2: str) -> DataFrame:
@@ -131,7 +132,7 @@ def busiest_airline(airline_flights: DataFrame) -> DataFrame:
 
 def airline_vs_cases(airline_flights: DataFrame, country_covid: DataFrame, airline: DataFrame, iso2: str) -> DataFrame:
     """Daily activity of the airline(s) in ``airline`` beside one country's new cases."""
-    daily = airline_daily(airline_flights).join(F.broadcast(airline), "airline_code")
+    daily = lookup_join(airline_daily(airline_flights), airline, "airline_code")
     cases = daily_cases(country_covid.where(F.col("country_iso2") == iso2)).select("fk_date", "new_cases")
     return daily.join(cases, "fk_date", "left").select("fk_date", "airline_code", "planes", "new_cases")
 
@@ -270,9 +271,7 @@ def vaccination_daily_filled(
     two measures are carried separately, each from its latest non-null value.
     """
     codes = countries.where(F.col("alpha_3").isNotNull()).select("alpha_2", "alpha_3").distinct()
-    rows = vaccination_staging.join(
-        F.broadcast(codes), vaccination_staging["iso_code"] == codes["alpha_3"]
-    ).select(
+    rows = lookup_join(vaccination_staging, codes, vaccination_staging["iso_code"] == codes["alpha_3"]).select(
         F.col("alpha_2").alias("country_iso2"),
         F.to_date("date").alias("date"),
         "people_vaccinated",

@@ -9,6 +9,8 @@ rerun (or a restart after a stop) leaves every table as a single run would.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,32 +47,65 @@ class Feeds:
     countries: DataFrame
 
 
+def run_together(steps: list[Callable[[], None]], max_workers: int = 4) -> None:
+    """Run independent table loads as concurrent Spark jobs; re-raise the first failure.
+
+    Each step writes its own table, so they share no output. Submitting them
+    together lets the scheduler fill the cluster with several small jobs
+    instead of running them one after another.
+    """
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = [pool.submit(step) for step in steps]
+    for f in futures:
+        f.result()
+
+
 def stage_feeds(feeds: Feeds, wh: Warehouse) -> None:
     """Write the four small staging tables (airports, cases, vaccinations, countries)."""
-    wh.overwrite("airports_staging", staging.stage_airports(feeds.airports))
-    wh.overwrite("covid_staging", staging.stage_cases(feeds.cases))
-    wh.overwrite("vaccination_staging", staging.stage_vaccinations(feeds.vaccinations))
-    wh.overwrite("countries_staging", staging.stage_countries(feeds.countries))
+    run_together(
+        [
+            lambda: wh.overwrite("airports_staging", staging.stage_airports(feeds.airports)),
+            lambda: wh.overwrite("covid_staging", staging.stage_cases(feeds.cases)),
+            lambda: wh.overwrite("vaccination_staging", staging.stage_vaccinations(feeds.vaccinations)),
+            lambda: wh.overwrite("countries_staging", staging.stage_countries(feeds.countries)),
+        ]
+    )
 
 
 def load_dimensions(spark: SparkSession, wh: Warehouse) -> None:
-    """Calendar view, then append new countries, airports and airlines."""
-    wh.overwrite("v_dim_date", dimensions.dim_date(spark))
-    wh.append("dim_country", dimensions.new_countries(wh.read("countries_staging"), wh.read("dim_country")))
-    wh.append("dim_airport", dimensions.new_airports(wh.read("airports_staging"), wh.read("dim_airport")))
-    wh.append("dim_airline", dimensions.new_airlines(wh.read("flights_staging"), wh.read("dim_airline")))
+    """Calendar view, then append new countries, airports and airlines (independent loads)."""
+    run_together(
+        [
+            lambda: wh.overwrite("v_dim_date", dimensions.dim_date(spark)),
+            lambda: wh.append(
+                "dim_country", dimensions.new_countries(wh.read("countries_staging"), wh.read("dim_country"))
+            ),
+            lambda: wh.append(
+                "dim_airport", dimensions.new_airports(wh.read("airports_staging"), wh.read("dim_airport"))
+            ),
+            lambda: wh.append(
+                "dim_airline", dimensions.new_airlines(wh.read("flights_staging"), wh.read("dim_airline"))
+            ),
+        ]
+    )
 
 
 def load_facts(wh: Warehouse) -> None:
-    """Replace the three facts from the staging tables."""
+    """Replace the three facts from the staging tables (independent loads)."""
     flights = wh.read("flights_staging")
-    wh.overwrite("f_airportarrivals", facts.fact_airport_arrivals(flights, wh.read("airports_staging")))
-    wh.overwrite("f_airlineflights", facts.fact_airline_flights(flights))
-    wh.overwrite(
-        "f_countrycovid",
-        facts.fact_country_covid(
-            wh.read("covid_staging"), wh.read("vaccination_staging"), wh.read("countries_staging")
-        ),
+    run_together(
+        [
+            lambda: wh.overwrite(
+                "f_airportarrivals", facts.fact_airport_arrivals(flights, wh.read("airports_staging"))
+            ),
+            lambda: wh.overwrite("f_airlineflights", facts.fact_airline_flights(flights)),
+            lambda: wh.overwrite(
+                "f_countrycovid",
+                facts.fact_country_covid(
+                    wh.read("covid_staging"), wh.read("vaccination_staging"), wh.read("countries_staging")
+                ),
+            ),
+        ]
     )
 
 

@@ -8,6 +8,7 @@ Every write of a table with declared constraints is checked first.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -39,7 +40,7 @@ class Warehouse:
 
     def _observed(self, table: str, df: DataFrame) -> tuple[DataFrame, Observation]:
         """Count the rows a write receives while it runs, without an extra pass."""
-        obs = Observation(f"rows_written_{table}_{len(self.journal)}")
+        obs = Observation(f"rows_written_{table}_{uuid.uuid4().hex[:8]}")
         return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
     def _record(self, table: str, action: str, obs: Observation) -> None:

@@ -17,10 +17,14 @@ codes = st.text(alphabet="ABCXYZabc019 ", min_size=0, max_size=6)
 
 
 @SETTINGS
-@given(keys=st.lists(codes, min_size=0, max_size=40, unique=True), start=st.integers(0, 1000))
-def test_ids_are_consecutive_in_key_order(spark, keys, start):
+@given(
+    keys=st.lists(codes, min_size=0, max_size=40, unique=True),
+    start=st.integers(0, 1000),
+    small_rows=st.sampled_from([0, 10, 1000]),
+)
+def test_ids_are_consecutive_in_key_order(spark, keys, start, small_rows):
     df = spark.createDataFrame([(k,) for k in keys], "k STRING").repartition(3)
-    got = sorted((r.id, r.k) for r in assign_ids(df, ["k"], "id", start).collect())
+    got = sorted((r.id, r.k) for r in assign_ids(df, ["k"], "id", start, small_rows).collect())
     expected = list(zip(range(start + 1, start + 1 + len(keys)), sorted(keys, key=lambda k: k.encode())))
     assert got == expected
 
