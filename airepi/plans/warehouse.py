@@ -141,6 +141,19 @@ class Warehouse:
         self._record(table, "replace months", obs)
         df.unpersist()
 
+    def create_tables(self, tables: list[str] | None = None) -> None:
+        """Create each warehouse table as an empty table when it does not exist yet.
+
+        Existing tables, and their rows, are left alone.
+        """
+        for table in tables or [t for t in TABLE_SCHEMAS if t != "v_dim_date"]:
+            if not self.exists(table):
+                empty = self.spark.createDataFrame([], self.schema(table))
+                writer = empty.write.mode("overwrite")
+                if table in MONTH_PARTITIONED:
+                    writer = writer.partitionBy(PARTITION_COLUMN)
+                writer.parquet(self.path(table))
+
     def row_count(self, table: str) -> int:
         return self.read(table).count()
 

@@ -75,6 +75,10 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v, digits: int):
+    if isinstance(v, dict):
+        return tuple(_norm(x, digits) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
