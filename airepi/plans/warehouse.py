@@ -20,11 +20,28 @@ from airepi.operators.quality import check_constraints
 from airepi.schemas import TABLE_SCHEMAS, WAREHOUSE_SPEC
 from airepi.session import path_exists
 
-# Facts partitioned by the yyyyMM month of fk_date.
-MONTH_PARTITIONED = {"f_airportarrivals", "f_airlineflights", "f_countrycovid", "f_socialdaily"}
+# Tables stored in one folder per yyyyMM month, with the column the month comes from.
+MONTH_SOURCE = {
+    "f_airportarrivals": "fk_date",
+    "f_airlineflights": "fk_date",
+    "f_countrycovid": "fk_date",
+    "f_socialdaily": "fk_date",
+    "flights_staging": "arrival_at",
+}
+MONTH_PARTITIONED = set(MONTH_SOURCE)
+# Aggregated tables, small per month: gathered into few files per month before writing.
+# Staged flights are written by the tasks that read them, so no month ever lands in one task.
+GATHER_BY_MONTH = {"f_airportarrivals", "f_airlineflights", "f_countrycovid", "f_socialdaily"}
 PARTITION_COLUMN = "month"
 
 
+def month_of(table: str):
+    """The yyyyMM month column a partitioned table is stored under."""
+    source = MONTH_SOURCE[table]
+    key = F.col(source) if source == "fk_date" else fn.date_key_from_timestamp(source)
+    return fn.month_key(key)
+
+
 def _partitioned_schema(schema: StructType) -> StructType:
     return StructType(schema.fields + [StructField(PARTITION_COLUMN, IntegerType())])
 
@@ -56,13 +73,21 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return path_exists(self.spark, self.path(table))
 
-    def read(self, table: str) -> DataFrame:
-        """The table's rows in declared column order; an absent table reads as empty."""
+    def read(self, table: str, months: list[int] | None = None, with_month: bool = False) -> DataFrame:
+        """The table's rows in declared column order; an absent table reads as empty.
+
+        ``months`` keeps only those month partitions (the filter prunes
+        folders, so other months are never listed or read); ``with_month``
+        keeps the partition column.
+        """
         base = TABLE_SCHEMAS[table]
+        cols = [f.name for f in base.fields] + ([PARTITION_COLUMN] if with_month else [])
         if not self.exists(table):
-            return self.spark.createDataFrame([], base)
+            return self.spark.createDataFrame([], self.schema(table)).select(*cols)
         df = self.spark.read.schema(self.schema(table)).parquet(self.path(table))
-        return df.select(*[f.name for f in base.fields])
+        if months is not None:
+            df = df.where(F.col(PARTITION_COLUMN).isin(list(months)))
+        return df.select(*cols)
 
     def _conform(self, table: str, df: DataFrame) -> DataFrame:
         """Select the declared columns by name and cast them to the declared types."""
@@ -79,7 +104,7 @@ class Warehouse:
     def _with_month(self, table: str, df: DataFrame) -> DataFrame:
         if table not in MONTH_PARTITIONED:
             return df
-        return df.withColumn(PARTITION_COLUMN, fn.month_key("fk_date"))
+        return df.withColumn(PARTITION_COLUMN, month_of(table))
 
     def overwrite(self, table: str, df: DataFrame) -> None:
         """Replace the whole table with ``df`` (checked first).
@@ -89,13 +114,15 @@ class Warehouse:
         df = self._checked(table, self._conform(table, df))
         out, obs = self._observed(table, self._with_month(table, df))
         writer = out.write.mode("overwrite")
-        if table in MONTH_PARTITIONED:
+        if table in GATHER_BY_MONTH:
             writer = (
                 out.repartition(PARTITION_COLUMN)
                 .sortWithinPartitions("fk_date")
                 .write.mode("overwrite")
                 .partitionBy(PARTITION_COLUMN)
             )
+        elif table in MONTH_PARTITIONED:
+            writer = writer.partitionBy(PARTITION_COLUMN)
         writer.parquet(self.path(table))
         self._record(table, "replace", obs)
         df.unpersist()
@@ -131,9 +158,10 @@ class Warehouse:
             raise ValueError(f"{table} is not partitioned by month")
         df = self._checked(table, self._conform(table, df))
         out, obs = self._observed(table, self._with_month(table, df))
+        if table in GATHER_BY_MONTH:
+            out = out.repartition(PARTITION_COLUMN)
         (
-            out.repartition(PARTITION_COLUMN)
-            .write.mode("overwrite")
+            out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION_COLUMN)
             .parquet(self.path(table))

@@ -237,3 +237,15 @@ def rows_of_list(rows):
     from collections import Counter
 
     return Counter(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in rows)
+
+
+def test_month_backfill_reads_one_partition_and_changes_nothing(loaded):
+    from airepi.plans import loads
+    from test_plans import plan_text
+
+    wh, _ = loaded
+    before = rows_of(wh.read("f_airportarrivals"))
+    plan = plan_text(wh.read("flights_staging", months=[202101]))
+    assert "PartitionFilters: [isnotnull(month" in plan and "202101" in plan
+    assert rows_of(loads.backfill_month(wh, 202101)) == before
+    assert rows_of(loads.backfill_month(wh, 202102)) == before
