@@ -29,9 +29,17 @@ MONTH_SOURCE = {
     "flights_staging": "arrival_at",
 }
 MONTH_PARTITIONED = set(MONTH_SOURCE)
-# Aggregated tables, small per month: gathered into few files per month before writing.
-# Staged flights are written by the tasks that read them, so no month ever lands in one task.
-GATHER_BY_MONTH = {"f_airportarrivals", "f_airlineflights", "f_countrycovid", "f_socialdaily"}
+# Aggregated tables are range partitioned on their keys before writing: each task
+# writes a run of consecutive days (few files per month), and a month or a day
+# holding a large share of the rows is still split over many tasks by the
+# following key columns. Staged flights are written by the tasks that read them.
+RANGE_KEYS = {
+    "f_airportarrivals": ["fk_date", "country_iso2", "airport_code"],
+    "f_airlineflights": ["fk_date", "airline_code", "arrival_code", "departure_code"],
+    "f_countrycovid": ["fk_date", "country_iso2"],
+    "f_socialdaily": ["fk_date", "country_iso2", "sentiment"],
+}
+GATHER_BY_MONTH = set(RANGE_KEYS)
 PARTITION_COLUMN = "month"
 
 
@@ -116,8 +124,8 @@ class Warehouse:
         writer = out.write.mode("overwrite")
         if table in GATHER_BY_MONTH:
             writer = (
-                out.repartition(PARTITION_COLUMN)
-                .sortWithinPartitions("fk_date")
+                out.repartitionByRange(*RANGE_KEYS[table])
+                .sortWithinPartitions(*RANGE_KEYS[table])
                 .write.mode("overwrite")
                 .partitionBy(PARTITION_COLUMN)
             )
@@ -159,7 +167,7 @@ class Warehouse:
         df = self._checked(table, self._conform(table, df))
         out, obs = self._observed(table, self._with_month(table, df))
         if table in GATHER_BY_MONTH:
-            out = out.repartition(PARTITION_COLUMN)
+            out = out.repartitionByRange(*RANGE_KEYS[table])
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
