@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from airepi import functions as fn
 from airepi.schemas import REPORT_GATE
 
+CONSTRAINT_REPORT = "table_name STRING, column_name STRING, null_violations BIGINT, width_violations BIGINT"
+
 
 class DataQualityError(ValueError):
     """A quality gate failed; later steps of the load must not run."""
@@ -92,12 +94,15 @@ def constraint_report(table_name: str, df: DataFrame, spec: dict[str, tuple[int
 
 
 def check_constraints(table_name: str, df: DataFrame, spec: dict[str, tuple[int | None, bool]]) -> DataFrame:
-    """Raise when any declared constraint of ``table_name`` is violated; return the report."""
-    report = constraint_report(table_name, df, spec)
-    bad = report.where((F.col("null_violations") > 0) | (F.col("width_violations") > 0)).collect()
+    """Raise when any declared constraint of ``table_name`` is violated; return the report.
+
+    The report (one row per constrained column) is computed once, in one pass.
+    """
+    rows = constraint_report(table_name, df, spec).collect()
+    bad = [r for r in rows if r["null_violations"] > 0 or r["width_violations"] > 0]
     if bad:
         detail = ", ".join(
             f"{r['column_name']}: {r['null_violations']} nulls, {r['width_violations']} too wide" for r in bad
         )
         raise DataQualityError(f"Constraint check failed for {table_name}: {detail}")
-    return report
+    return df.sparkSession.createDataFrame(rows, CONSTRAINT_REPORT)
