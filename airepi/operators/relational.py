@@ -20,12 +20,14 @@ DEFAULT_BROADCAST_ROWS = 500_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows (runs a small job).
+    """True when ``df`` has no more than ``max_rows`` rows (runs one job).
 
-    Stops reading once ``max_rows + 1`` rows are found, so it is cheap on both
-    small and large inputs.
+    A plain count: each task counts its own rows and only one number per task
+    reaches the final sum. (A ``limit`` first would gather up to
+    ``max_rows + 1`` rows from every task into a single one, which is worse
+    on large inputs than counting them.)
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    return df.count() <= max_rows
 
 
 def lookup_join(
