@@ -45,3 +45,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+def large_input_settings(input_bytes: int, split_bytes: int = 256 << 20) -> dict[str, str]:
+    """Spark settings for a load over ``input_bytes`` of landed data.
+
+    Scans split files into ``split_bytes`` pieces. Shuffles carry projected,
+    partly aggregated rows, far fewer bytes than the input, so the initial
+    shuffle width is one partition per GiB of input (between 200 and 100,000),
+    and adaptive execution merges small partitions and splits skewed ones at
+    run time. Streaming state (seen post ids) is kept in RocksDB, off the JVM
+    heap. Apply with ``SparkSession.builder.config(map=...)`` or
+    ``spark.conf.set`` for the SQL settings.
+    """
+    shuffle = min(100_000, max(200, input_bytes // (1 << 30)))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }

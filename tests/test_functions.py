@@ -65,3 +65,12 @@ def test_file_names(spark):
     assert one(spark, lambda c: fn.file_base_name(F.trim(c)), uri) == "flights_202101_000a.csv.gz"
     assert one(spark, fn.file_month, "flights_202101_000a.csv.gz") == "202101"
     assert one(spark, fn.byte_length, "ô") == 2
+
+
+def test_large_input_settings():
+    from airepi.session import large_input_settings
+
+    big = large_input_settings(100 << 40)
+    assert big["spark.sql.shuffle.partitions"] == str(100 * 1024)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert large_input_settings(1 << 20)["spark.sql.shuffle.partitions"] == "200"
