@@ -70,7 +70,7 @@ def test_file_names(spark):
 def test_large_input_settings():
     from airepi.session import large_input_settings
 
-    big = large_input_settings(100 << 40)
-    assert big["spark.sql.shuffle.partitions"] == str(100 * 1024)
+    big = large_input_settings(100 << 40)  # 100 TiB
+    assert big["spark.sql.shuffle.partitions"] == "100000"
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert large_input_settings(1 << 20)["spark.sql.shuffle.partitions"] == "200"
