@@ -44,32 +44,34 @@ def world_cases_vs_flights(country_covid: DataFrame, arrivals: DataFrame) -> Dat
 def world_cases_vs_vaccination(country_covid: DataFrame) -> DataFrame:
     """Worldwide new cases per day beside the sum of each country's last people_vaccinated.
 
-    Instead of a country-by-day grid, each country contributes the change of
-    its carried value on the days it reports; a running sum of those changes
-    over the calendar gives the worldwide carried total.
+    One pass over the fact aggregated per country and day. Instead of a
+    country-by-day grid, each country contributes the change of its carried
+    value on the days it reports (against its previous reported value); a
+    running sum of those changes over the calendar, one row per day, gives
+    the worldwide carried total.
     """
-    reported = (
-        country_covid.groupBy("country_iso2", "fk_date")
-        .agg(F.max("people_vaccinated").alias("pv"))
-        .where(F.col("pv").isNotNull())
+    daily = country_covid.groupBy("country_iso2", "fk_date").agg(
+        F.sum("new_cases").alias("nc"), F.max("people_vaccinated").alias("pv")
     )
-    by_country = Window.partitionBy("country_iso2").orderBy("fk_date")
-    changes = reported.select(
+    before = Window.partitionBy("country_iso2").orderBy("fk_date").rowsBetween(Window.unboundedPreceding, -1)
+    previous = F.last("pv", ignorenulls=True).over(before)
+    changes = daily.select(
         "fk_date",
-        (F.col("pv") - F.coalesce(F.lag("pv").over(by_country), F.lit(0))).cast("bigint").alias("delta"),
-        F.when(F.lag("pv").over(by_country).isNull(), 1).otherwise(0).alias("first_report"),
+        "nc",
+        F.when(F.col("pv").isNotNull(), F.col("pv") - F.coalesce(previous, F.lit(0))).alias("delta"),
+        F.when(F.col("pv").isNotNull() & previous.isNull(), 1).otherwise(0).alias("first_report"),
     )
-    per_day = country_covid.groupBy("fk_date").agg(F.sum("new_cases").cast("bigint").alias("new_cases"))
-    change_per_day = changes.groupBy("fk_date").agg(
-        F.sum("delta").alias("delta"), F.sum("first_report").alias("first_reports")
+    per_day = changes.groupBy("fk_date").agg(
+        F.sum("nc").cast("bigint").alias("new_cases"),
+        F.sum("delta").alias("delta"),
+        F.sum("first_report").alias("first_reports"),
     )
     calendar = Window.orderBy("fk_date").rowsBetween(Window.unboundedPreceding, 0)
-    joined = per_day.join(change_per_day, "fk_date", "left")
-    return joined.select(
+    return per_day.select(
         "fk_date",
         "new_cases",
         F.when(
-            F.sum(F.coalesce("first_reports", F.lit(0))).over(calendar) > 0,
+            F.sum("first_reports").over(calendar) > 0,
             F.sum(F.coalesce("delta", F.lit(0))).over(calendar),
         )
         .cast("bigint")
