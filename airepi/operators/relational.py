@@ -35,14 +35,16 @@ def lookup_join(
     lookup: DataFrame,
     on: str | Sequence[str] | Column,
     how: str = "inner",
-    max_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Join a large table to a lookup, broadcasting the lookup only if it is proven small.
 
-    The size check runs one bounded job; a lookup over ``max_rows`` rows is
-    joined by shuffle, where adaptive execution still splits skewed keys.
+    The size check runs one counting job; a lookup over ``max_rows`` rows
+    (default :data:`DEFAULT_BROADCAST_ROWS`) is joined by shuffle, where
+    adaptive execution still splits skewed keys.
     """
-    side = F.broadcast(lookup) if has_at_most(lookup, max_rows) else lookup
+    limit = DEFAULT_BROADCAST_ROWS if max_rows is None else max_rows
+    side = F.broadcast(lookup) if has_at_most(lookup, limit) else lookup
     return facts.join(side, on, how)
 
 

@@ -54,3 +54,20 @@ def test_distinct_count_spreads_a_hot_airport(spark, sf001):
     # so one airport receiving a large share of flights is split across tasks.
     plan = plan_text(common.airport_arrivals(spark, sf001))
     assert "hashpartitioning(fk_date" in plan and "transponder_id" in plan.split("hashpartitioning(fk_date", 1)[1][:200]
+
+
+def test_large_lookup_falls_back_to_a_shuffle_join(spark, odd, monkeypatch):
+    from airepi.operators import relational
+    from conftest import rows_of
+
+    broadcast = common.airport_arrivals(spark, odd)
+    expected = rows_of(broadcast)
+    monkeypatch.setattr(relational, "DEFAULT_BROADCAST_ROWS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = common.airport_arrivals(spark, odd)
+        plan = plan_text(shuffled)
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+        assert rows_of(shuffled) == expected
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
