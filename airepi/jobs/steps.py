@@ -238,6 +238,54 @@ def sink_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# ---------------------------------------------------------------- column functions over whole tables
+
+
+def airline_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct staged callsign with the airline code derived from it and its row count."""
+    return (
+        staged_flights(spark, data_dir)
+        .where(F.col("callsign").isNotNull())
+        .groupBy("callsign")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .select("callsign", fn.airline_code("callsign").alias("airline_code"), "n_rows")
+    )
+
+
+def date_key_from_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged flights per arrival day key (text timestamp to yyyyMMdd); no arrival time is one group."""
+    return (
+        staged_flights(spark, data_dir)
+        .groupBy(fn.date_key_from_timestamp("arrival_at").alias("fk_date"))
+        .agg(F.count(F.lit(1)).alias("flights"))
+    )
+
+
+def date_key_from_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case reports per report day key (yyyy-MM-dd text to yyyyMMdd)."""
+    return (
+        table(spark, data_dir, "case_reports")
+        .groupBy(fn.date_key_from_date("date_reported").alias("fk_date"))
+        .agg(F.count(F.lit(1)).alias("reports"))
+    )
+
+
+def join_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post's keywords joined into one text (nulls skipped, no list gives '')."""
+    return table(spark, data_dir, "tweets").select("tweet_id", fn.join_keywords("keywords").alias("keywords"))
+
+
+def narrow_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vaccination head counts rounded to whole people, per report element."""
+    staged = staging.stage_vaccinations(table(spark, data_dir, "vaccinations"))
+    return staged.select(
+        "iso_code",
+        "date",
+        fn.narrow_to_int("people_vaccinated").alias("people_vaccinated"),
+        fn.narrow_to_int("people_fully_vaccinated").alias("people_fully_vaccinated"),
+    )
+
+
 # ---------------------------------------------------------------- DuckDB statements of the results
 
 COUNTRY_LOOKUP_SQL = "SELECT name, alpha_2, alpha_3 FROM countries"
@@ -354,3 +402,28 @@ CREATE_TABLES_SQL = "\nUNION ALL\n".join(
 CREATE_VIEW_SQL = FACT_AIRPORT_ARRIVALS_SQL
 
 SINK_PARQUET_SQL = STAGE_FLIGHTS_SQL
+
+AIRLINE_CODE_SQL = f"""
+SELECT callsign, regexp_extract(callsign, '[A-Za-z]{{3}}', 0) AS airline_code, count(*) AS n_rows
+FROM ({STAGE_FLIGHTS_SQL}) WHERE callsign IS NOT NULL GROUP BY callsign
+"""
+
+DATE_KEY_FROM_TIMESTAMP_SQL = f"""
+SELECT TRY_CAST(replace(substr(arrival_at, 1, 10), '-', '') AS INTEGER) AS fk_date, count(*) AS flights
+FROM ({STAGE_FLIGHTS_SQL}) GROUP BY 1
+"""
+
+DATE_KEY_FROM_DATE_SQL = """
+SELECT TRY_CAST(replace(date_reported, '-', '') AS INTEGER) AS fk_date, count(*) AS reports FROM case_reports GROUP BY 1
+"""
+
+JOIN_KEYWORDS_SQL = """
+SELECT tweet_id, coalesce(array_to_string(list_filter(keywords, lambda k: k IS NOT NULL), ','), '') AS keywords
+FROM tweets
+"""
+
+NARROW_TO_INT_SQL = f"""
+SELECT iso_code, date, CAST(round(people_vaccinated) AS INTEGER) AS people_vaccinated,
+       CAST(round(people_fully_vaccinated) AS INTEGER) AS people_fully_vaccinated
+FROM ({STAGE_VACCINATIONS_SQL})
+"""
