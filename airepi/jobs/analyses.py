@@ -121,6 +121,11 @@ def arrivals_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.forecast_arrivals(airport_arrivals(spark, data_dir))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str, month: int = 202111) -> DataFrame:
+    """Error of the arrivals forecast for a known month, beside a weekday-mean baseline."""
+    return models.forecast_backtest(airport_arrivals(spark, data_dir), month)
+
+
 # ---------------------------------------------------------------- DuckDB statements of the results
 
 _FACTS = f"""

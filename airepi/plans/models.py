@@ -84,16 +84,18 @@ def holdout_accuracy(predicted: DataFrame, tweets_raw: DataFrame) -> DataFrame:
 
 def forecast_arrivals(
     arrivals: DataFrame,
-    history_weeks: int = 8,
+    history_weeks: int = 12,
     trend_days: int = 28,
-    trend_bounds: tuple[float, float] = (0.5, 2.0),
+    trend_bounds: tuple[float, float] = (0.8, 1.25),
 ) -> DataFrame:
     """Forecast each airport's daily arrivals for the calendar month after the fact's last day.
 
     Seasonal-naive with a damped trend: the mean of the same weekday over the
     last ``history_weeks`` weeks (days without rows count 0), scaled by the
     ratio of the last ``trend_days`` days to the ``trend_days`` before them,
-    clipped to ``trend_bounds``. One row per airport seen in the history
+    clipped to ``trend_bounds``. The defaults had the lowest squared error in
+    backtests over four months of 2021 (see :func:`forecast_backtest`); a
+    wider trend range followed noise. One row per airport seen in the history
     window and day of the next month: airport_code, country_iso2, fk_date,
     weekday, forecast_arrivals.
     """
@@ -134,3 +136,43 @@ def forecast_arrivals(
         weekday.alias("weekday"),
         (base * F.col("trend")).alias("forecast_arrivals"),
     )
+
+
+def forecast_backtest(arrivals: DataFrame, month: int, **settings) -> DataFrame:
+    """Score the forecast of ``month`` (yyyyMM) made from the days before it.
+
+    The forecast sees only fact rows before the month; its days are compared
+    with the actual arrivals of the same airports (days without rows count
+    0). The same forecast without the trend factor is the baseline, and
+    predicting no arrivals at all a second one. One row: month, airport_days,
+    absolute and root-mean-square errors of the forecast, the weekday-mean
+    baseline and the zero forecast, and the mean actual arrivals. A mean-based
+    forecast targets the squared error; on sparse airport-days the zero
+    forecast can have the smaller absolute error.
+    """
+    start = month * 100 + 1
+    history = arrivals.where(F.col("fk_date") < start)
+    predicted = forecast_arrivals(history, **settings)
+    baseline = forecast_arrivals(history, **{**settings, "trend_bounds": (1.0, 1.0)}).select(
+        "airport_code", "fk_date", F.col("forecast_arrivals").alias("baseline")
+    )
+    actual = (
+        arrivals.where((F.col("fk_date") >= start) & (F.col("fk_date") < start + 100))
+        .groupBy("airport_code", "fk_date")
+        .agg(F.sum("nr_arrivals").alias("actual"))
+    )
+    scored = predicted.join(baseline, ["airport_code", "fk_date"]).join(actual, ["airport_code", "fk_date"], "left")
+    actual_value = F.coalesce("actual", F.lit(0)).cast("double")
+    error = F.col("forecast_arrivals") - actual_value
+    base_error = F.col("baseline") - actual_value
+    return scored.agg(
+        F.lit(month).alias("month"),
+        F.count(F.lit(1)).alias("airport_days"),
+        F.avg(F.abs(error)).alias("mae_forecast"),
+        F.avg(F.abs(base_error)).alias("mae_weekday_mean"),
+        F.avg(actual_value).alias("mae_zero"),
+        F.sqrt(F.avg(error * error)).alias("rmse_forecast"),
+        F.sqrt(F.avg(base_error * base_error)).alias("rmse_weekday_mean"),
+        F.sqrt(F.avg(actual_value * actual_value)).alias("rmse_zero"),
+        F.avg(actual_value).alias("actual_mean"),
+    )

@@ -116,3 +116,11 @@ def test_forecast_of_silent_airport_is_zero(spark, weekday_mean, expected):
 def test_top_airline_filter_is_one_pass(spark, sf001):
     plan = approximate.top_airlines(common.staged_flights(spark, sf001))
     assert plan.count() >= 1
+
+
+def test_forecast_backtest_scores_a_known_month(spark, sf01):
+    row = analyses.forecast_backtest(spark, sf01).first()
+    assert row.month == 202111 and row.airport_days > 0
+    assert row.mae_forecast >= 0 and row.mae_weekday_mean >= 0
+    # A forecast that ignored history entirely (always 0) would err by the mean arrivals.
+    assert row.mae_forecast <= 2 * row.actual_mean + 1
