@@ -286,6 +286,84 @@ def narrow_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- calendar functions over the data's days
+
+
+def _calendar(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return dim_date(spark, data_dir).select("date_id", *columns)
+
+
+def date_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every calendar day from the first to the last reported day."""
+    return _calendar(spark, data_dir, "full_date")
+
+
+def format_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day beside its yyyyMMdd integer key."""
+    return _calendar(spark, data_dir, "full_date")
+
+
+def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year, day of year, quarter and month of each day."""
+    return _calendar(spark, data_dir, "year_number", "year_day_number", "qtr_number", "month_number")
+
+
+def iso_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ISO week number of each day, beside its calendar year."""
+    return _calendar(spark, data_dir, "year_number", "year_week_number")
+
+
+def date_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full English month and day names of each day."""
+    return _calendar(spark, data_dir, "month_name", "day_name")
+
+
+def day_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day of week of each day, Sunday = 1 to Saturday = 7."""
+    return _calendar(spark, data_dir, "week_day_number")
+
+
+def is_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekday flag of each day: 0 on Saturday and Sunday, else 1."""
+    return _calendar(spark, data_dir, "day_is_weekday")
+
+
+def is_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end flag of each day: 1 on the last day of its month."""
+    return _calendar(spark, data_dir, "day_is_last_of_month")
+
+
+def coalesce_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every country-day with a case report or a vaccination report, keys taken from either side.
+
+    Daily new cases of listed countries and the largest people_vaccinated
+    reported that day are joined in full, so vaccination-only days appear too.
+    """
+    countries = staging.stage_countries(table(spark, data_dir, "countries"))
+    cases = table(spark, data_dir, "case_reports")
+    known = countries.where(F.col("alpha_2").isNotNull()).select("alpha_2").distinct()
+    daily_cases = (
+        lookup_join(cases, known, cases["country_code"] == known["alpha_2"], "left_semi")
+        .groupBy(F.col("country_code").alias("c_iso2"), F.col("date_reported").alias("c_date"))
+        .agg(F.sum("new_cases").cast("bigint").alias("new_cases"))
+    )
+    vacc = (
+        vaccinations_by_iso2(staging.stage_vaccinations(table(spark, data_dir, "vaccinations")), countries)
+        .where(F.col("alpha_2").isNotNull())
+        .groupBy(F.col("alpha_2").alias("v_iso2"), F.col("date").alias("v_date"))
+        .agg(F.max("people_vaccinated").alias("people_vaccinated"))
+    )
+    joined = daily_cases.join(
+        vacc, (daily_cases["c_iso2"] == vacc["v_iso2"]) & (daily_cases["c_date"] == vacc["v_date"]), "full"
+    )
+    return joined.select(
+        fn.date_key_from_date(F.coalesce("c_date", "v_date")).alias("fk_date"),
+        F.coalesce("c_iso2", "v_iso2").alias("country_iso2"),
+        "new_cases",
+        fn.narrow_to_int("people_vaccinated").alias("people_vaccinated"),
+    )
+
+
 # ---------------------------------------------------------------- DuckDB statements of the results
 
 COUNTRY_LOOKUP_SQL = "SELECT name, alpha_2, alpha_3 FROM countries"
@@ -427,3 +505,25 @@ SELECT iso_code, date, CAST(round(people_vaccinated) AS INTEGER) AS people_vacci
        CAST(round(people_fully_vaccinated) AS INTEGER) AS people_fully_vaccinated
 FROM ({STAGE_VACCINATIONS_SQL})
 """
+
+DATE_SERIES_SQL = f"SELECT date_id, full_date FROM ({DIM_DATE_SQL})"
+FORMAT_DATE_KEY_SQL = DATE_SERIES_SQL
+DATE_PARTS_SQL = f"SELECT date_id, year_number, year_day_number, qtr_number, month_number FROM ({DIM_DATE_SQL})"
+ISO_WEEK_SQL = f"SELECT date_id, year_number, year_week_number FROM ({DIM_DATE_SQL})"
+DATE_NAMES_SQL = f"SELECT date_id, month_name, day_name FROM ({DIM_DATE_SQL})"
+DAY_OF_WEEK_SQL = f"SELECT date_id, week_day_number FROM ({DIM_DATE_SQL})"
+IS_WEEKDAY_SQL = f"SELECT date_id, day_is_weekday FROM ({DIM_DATE_SQL})"
+IS_MONTH_END_SQL = f"SELECT date_id, day_is_last_of_month FROM ({DIM_DATE_SQL})"
+
+COALESCE_KEYS_SQL = f"""
+WITH c AS (
+  SELECT country_code AS iso2, date_reported AS d, CAST(sum(new_cases) AS BIGINT) AS new_cases FROM case_reports
+  WHERE country_code IN (SELECT alpha_2 FROM countries WHERE alpha_2 IS NOT NULL) GROUP BY 1, 2
+), v AS (
+  SELECT alpha_2 AS iso2, date AS d, max(people_vaccinated) AS pv FROM ({JOIN_VACCINATIONS_COUNTRIES_SQL})
+  WHERE alpha_2 IS NOT NULL GROUP BY 1, 2
+)
+SELECT TRY_CAST(replace(coalesce(c.d, v.d), '-', '') AS INTEGER) AS fk_date, coalesce(c.iso2, v.iso2) AS country_iso2,
+       c.new_cases, CAST(round(v.pv) AS INTEGER) AS people_vaccinated
+FROM c FULL JOIN v ON c.iso2 = v.iso2 AND c.d = v.d
+"""
