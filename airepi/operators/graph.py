@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airepi.operators.relational import DEFAULT_BROADCAST_ROWS, has_at_most
 from airepi.session import shared_dir
 
 
@@ -50,31 +51,42 @@ def weighted_pagerank(
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
+    # A graph proven small (airports of one month) is joined by broadcast in
+    # every iteration; a larger one is joined by shuffle.
+    if has_at_most(transitions, DEFAULT_BROADCAST_ROWS) and n <= DEFAULT_BROADCAST_ROWS:
+        edge_side, node_side = F.broadcast(transitions), F.broadcast(nodes)
+    else:
+        edge_side, node_side = transitions, nodes
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).persist(StorageLevel.MEMORY_AND_DISK)
+    lost = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     for i in range(1, max_iter + 1):
-        lost = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
         received = (
             ranks.select(F.col("node").alias("src"), "rank")
-            .join(transitions, "src")
+            .join(edge_side, "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("received"))
         )
         base = (1.0 - damping) / n + damping * lost / n
         new = (
-            nodes.join(received, "node", "left")
+            received.join(node_side, "node", "right")
             .select("node", "dangling", (F.lit(base) + damping * F.coalesce("received", F.lit(0.0))).alias("rank"))
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         if i % checkpoint_every == 0:
             new = new.checkpoint(eager=True)
-        change = (
+        # One action per iteration: the L1 change and the next iteration's dangling mass.
+        stats = (
             new.alias("a")
             .join(ranks.alias("b"), "node")
-            .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank"))))
-            .first()[0]
+            .agg(
+                F.sum(F.abs(F.col("a.rank") - F.col("b.rank"))).alias("change"),
+                F.sum(F.when(F.col("a.dangling"), F.col("a.rank")).otherwise(0.0)).alias("lost"),
+            )
+            .first()
         )
         ranks.unpersist()
         ranks = new
-        if change is not None and change < tol:
+        lost = stats["lost"] or 0.0
+        if stats["change"] is not None and stats["change"] < tol:
             break
     return ranks.select("node", "rank")
