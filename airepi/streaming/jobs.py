@@ -25,6 +25,11 @@ def _flight_file_stream(spark: SparkSession, landing_dir: str, files_per_batch:
 
 
 def _run(writer, available_now: bool) -> None:
+    """Process what has landed and stop, or keep running every minute in the background.
+
+    A running stream is listed in ``spark.streams.active`` and can be stopped
+    there; its checkpoint lets a later start resume where it stopped.
+    """
     query = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
     if available_now:
         query.awaitTermination()
