@@ -34,17 +34,21 @@ def held_out(tweet_id: F.Column, folds: int = 5) -> F.Column:
     return (tweet_id % folds) == 0
 
 
-def fit_sentiment(posts: DataFrame, num_features: int = 1 << 18, reg: float = 0.01) -> PipelineModel:
+def fit_sentiment(
+    posts: DataFrame, num_features: int = 1 << 16, reg: float = 0.01, max_iter: int = 30
+) -> PipelineModel:
     """Multinomial logistic regression of sentiment on hashed keyword and language tokens.
 
     ``posts`` are the labelled training posts from :func:`post_tokens`.
-    Training is distributed: gradients are aggregated across partitions.
+    Training is distributed: gradients are aggregated across partitions, one
+    Spark job per optimizer iteration. 2^16 hashed features and 30
+    iterations gave the same held-out accuracy as 2^18 and 100.
     """
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="sentiment", outputCol="label", stringOrderType="alphabetAsc"),
             HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features, binary=True),
-            LogisticRegression(maxIter=100, regParam=reg, family="multinomial"),
+            LogisticRegression(maxIter=max_iter, regParam=reg, family="multinomial"),
         ]
     )
     return pipeline.fit(posts)
