@@ -30,22 +30,49 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.count() <= max_rows
 
 
+# Buckets a hot join key is split into when a lookup is joined by shuffle.
+DEFAULT_SALT_BUCKETS = 16
+_SALTABLE = {"inner", "left", "left_outer", "left_semi", "leftsemi", "semi", "left_anti", "leftanti", "anti"}
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, buckets: int) -> DataFrame:
+    """Shuffle join that splits every key over ``buckets`` tasks.
+
+    Each fact row goes to one bucket, chosen by a hash of the whole row (so a
+    retried task picks the same one), and the lookup is copied into every
+    bucket; a key holding a third of all fact rows is then spread over
+    ``buckets`` tasks. Valid for joins that keep only fact-side matches
+    (inner, left, semi, anti).
+    """
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in facts.columns]), F.lit(buckets)))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
     on: str | Sequence[str] | Column,
     how: str = "inner",
     max_rows: int | None = None,
+    salt_buckets: int | None = None,
 ) -> DataFrame:
     """Join a large table to a lookup, broadcasting the lookup only if it is proven small.
 
-    The size check runs one counting job; a lookup over ``max_rows`` rows
-    (default :data:`DEFAULT_BROADCAST_ROWS`) is joined by shuffle, where
-    adaptive execution still splits skewed keys.
+    The size check runs one counting job. A lookup over ``max_rows`` rows
+    (default :data:`DEFAULT_BROADCAST_ROWS`) is joined by shuffle instead:
+    salted over ``salt_buckets`` (default :data:`DEFAULT_SALT_BUCKETS`) when
+    the keys are column names and the join keeps fact-side matches only, so
+    a hot key never lands in one task; otherwise adaptive execution's skew
+    handling splits it.
     """
     limit = DEFAULT_BROADCAST_ROWS if max_rows is None else max_rows
-    side = F.broadcast(lookup) if has_at_most(lookup, limit) else lookup
-    return facts.join(side, on, how)
+    if has_at_most(lookup, limit):
+        return facts.join(F.broadcast(lookup), on, how)
+    buckets = DEFAULT_SALT_BUCKETS if salt_buckets is None else salt_buckets
+    if buckets > 1 and not isinstance(on, Column) and how in _SALTABLE:
+        return salted_join(facts, lookup, [on] if isinstance(on, str) else list(on), how, buckets)
+    return facts.join(lookup, on, how)
 
 
 def filter_not_null(df: DataFrame, *columns: str) -> DataFrame:
