@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airepi.llm import exact, mixing
+from airepi.llm import exact, mixing, simhash
 from airepi.llm.tables import read_table
 
 
@@ -17,3 +17,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in a training order that meets the sources' target weights."""
     mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"))
     return mixed.select("doc.doc_id", "source", "block", "release", "deadline", "slot", "position")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and group of near duplicates."""
+    return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
