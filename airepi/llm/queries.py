@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airepi.llm import exact, mixing, simhash
+from airepi.llm import exact, mixing, quality, simhash
 from airepi.llm.tables import read_table
 
 
@@ -22,3 +22,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and group of near duplicates."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's measures, perplexity and quality verdict."""
+    return quality.quality_verdicts(read_table(spark, data_dir, "documents"))
