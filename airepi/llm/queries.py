@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airepi.llm import exact, mixing, quality, simhash
+from airepi.llm import exact, mixing, privacy, quality, simhash
 from airepi.llm.tables import read_table
 
 
@@ -27,3 +28,19 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measures, perplexity and quality verdict."""
     return quality.quality_verdicts(read_table(spark, data_dir, "documents"))
+
+
+def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data and credentials in every document: counts by kind, spans and a digest."""
+    found = privacy.private_spans(read_table(spark, data_dir, "documents"))
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+        for kind in ("email", "ip", "card", "phone")
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(privacy.span_list("base"), 256).alias("base_sha256"),
+        privacy.span_list("spans").alias("spans"),
+    )
