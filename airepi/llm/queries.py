@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airepi.llm import exact, mixing, privacy, quality, simhash
+from airepi.llm import encoding, exact, language, mixing, privacy, quality, simhash
 from airepi.llm.tables import read_table
 
 
@@ -44,3 +44,16 @@ def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(privacy.span_list("base"), 256).alias("base_sha256"),
         privacy.span_list("spans").alias("spans"),
     )
+
+
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as vocabulary piece ids, and whether they restore its text."""
+    return encoding.encode_documents(read_table(spark, data_dir, "documents"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language; a quarter of the documents, by a hash of the id, is held out of training."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    found = language.identify_languages(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
