@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airepi.llm import encoding, exact, language, mixing, privacy, quality, simhash
+from airepi.llm import encoding, exact, language, markov, mixing, privacy, quality, simhash
 from airepi.llm.tables import read_table
 
 
@@ -57,3 +57,12 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     found = language.identify_languages(docs, docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under language models of four fifths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scored = markov.score_documents(read_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
