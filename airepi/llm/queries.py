@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airepi.llm import encoding, exact, language, markov, mixing, privacy, quality, simhash
+from airepi.llm import encoding, exact, language, markov, mixing, privacy, quality, simhash, toxicity
 from airepi.llm.tables import read_table
 
 
@@ -66,3 +66,11 @@ def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, and the probabilities of the chain's categories."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = toxicity.abuse_labels(docs, read_table(spark, data_dir, "labels"))
+    found = toxicity.toxic_categories(docs, labels, ["toxic", "insult", "contempt"])
+    return found.select("doc_id", (F.col("p_toxic") >= 0.5).alias("toxic"), "p_toxic", "p_insult", "p_contempt")
