@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airepi.llm import encoding, exact, language, markov, mixing, privacy, quality, simhash, toxicity
+from airepi.llm import encoding, exact, language, markov, mixing, privacy, quality, simhash, toxicity, webpages
 from airepi.llm.tables import read_table
 
 
@@ -74,3 +74,9 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = toxicity.abuse_labels(docs, read_table(spark, data_dir, "labels"))
     found = toxicity.toxic_categories(docs, labels, ["toxic", "insult", "contempt"])
     return found.select("doc_id", (F.col("p_toxic") >= 0.5).alias("toxic"), "p_toxic", "p_insult", "p_contempt")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = webpages.main_texts(read_table(spark, data_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_repeated")
