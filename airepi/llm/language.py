@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airepi.llm.pieces import SPACE, Vocabulary, lattice, load_vocabulary, numbered, word_slices
+from airepi.llm.pieces import SPACE, Edges, Vocabulary, lattice, load_vocabulary, numbered, word_slices
 from airepi.llm.tables import text_slices
 
 #: Longer words are cut, so that products of probabilities stay within range.
@@ -39,36 +39,41 @@ def lower_words(text: bytes) -> list[bytes]:
     ]
 
 
-def forward(edges, first: np.ndarray, size: int, probs: np.ndarray) -> np.ndarray:
-    """Scaled sum over all segmentations up to each position; ``probs`` by piece and model."""
-    alpha = np.zeros((size, probs.shape[1]))
+def scaled_pieces(vocabulary: Vocabulary, probs: np.ndarray) -> np.ndarray:
+    """``probs`` (by piece and model), each times ``BYTE_SCALE`` for every byte of the piece."""
+    sizes = np.fromiter(map(len, vocabulary.texts), np.int64, len(vocabulary.texts))
+    return probs * BYTE_SCALE ** sizes[:, None]
+
+
+def forward(edges: Edges, first: np.ndarray, size: int, scaled: np.ndarray) -> np.ndarray:
+    """Scaled sum over all segmentations up to each position."""
+    alpha = np.zeros((size, scaled.shape[1]))
     alpha[first] = 1
-    scaled = probs[edges.piece] * BYTE_SCALE ** (edges.end - edges.start)[:, None]
     for step in edges.slices():
-        alpha[edges.end[step]] += alpha[edges.start[step]] * scaled[step]
+        alpha[edges.end[step]] += alpha[edges.start[step]] * scaled[edges.piece[step]]
     return alpha
 
 
-def word_scores(vocabulary: Vocabulary, words: list[bytes], probs: np.ndarray) -> np.ndarray:
-    """Log probability of each word under each model."""
+def word_scores(vocabulary: Vocabulary, words: list[bytes], scaled: np.ndarray) -> np.ndarray:
+    """Log probability of each word under each model of ``scaled_pieces``."""
     first, last, edges = lattice(vocabulary, words)
     sizes = (last - first)[:, None]
-    total = forward(edges, first, int(last[-1]) + 1, probs)[last]
+    total = forward(edges, first, int(last[-1]) + 1, scaled)[last]
     return np.log(np.maximum(total, 1e-300)) - sizes * np.log(BYTE_SCALE)
 
 
-def expected_pieces(vocabulary: Vocabulary, words: list[bytes], counts: np.ndarray, probs: np.ndarray) -> np.ndarray:
+def expected_pieces(vocabulary: Vocabulary, words: list[bytes], counts: np.ndarray, scaled: np.ndarray) -> np.ndarray:
     """Expected uses of each piece, by group, for words seen ``counts`` (word, group) times."""
     first, last, edges = lattice(vocabulary, words)
     size = int(last[-1]) + 1
-    alpha = forward(edges, first, size, probs)[:, 0]
+    alpha = forward(edges, first, size, scaled)[:, 0]
     beta = np.zeros(size)
     beta[last] = 1
-    scaled = probs[edges.piece, 0] * BYTE_SCALE ** (edges.end - edges.start)
+    used = scaled[edges.piece, 0]
     for step in reversed(edges.slices()):
-        beta[edges.start[step]] += beta[edges.end[step]] * scaled[step]
+        beta[edges.start[step]] += beta[edges.end[step]] * used[step]
     word = np.searchsorted(last, edges.start)
-    share = alpha[edges.start] * scaled * beta[edges.end] / np.maximum(alpha[last], 1e-300)[word]
+    share = alpha[edges.start] * used * beta[edges.end] / np.maximum(alpha[last], 1e-300)[word]
     return np.stack(
         [np.bincount(edges.piece, weights=share * counts[word, g], minlength=len(vocabulary.texts)) for g in range(counts.shape[1])],
         axis=1,
@@ -82,11 +87,11 @@ def train(docs: DataFrame, vocabulary: Vocabulary, smoothing: float = 0.1) -> tu
     if not langs:
         return [], np.zeros((len(vocabulary.texts), 0))
     number = {lang: i for i, lang in enumerate(langs)}
-    start = np.exp(vocabulary.scores)[:, None]
+    start = scaled_pieces(vocabulary, np.exp(vocabulary.scores)[:, None])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros((len(vocabulary.texts), len(langs)))
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, limit=8 << 20):
             split = [lower_words(t) for t in texts]
             at, words = numbered([w for text in split for w in text])
             if not words:
@@ -126,15 +131,16 @@ def identify_languages(docs: DataFrame, training: DataFrame, model_path: str | N
     """
     vocabulary = load_vocabulary(model_path)
     langs, probs = train(training, vocabulary)
+    scaled = scaled_pieces(vocabulary, probs)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, limit=8 << 20):
             lettered = [any(map(str.isalpha, t.decode("utf-8", "replace"))) for t in texts]
             split = [lower_words(t) if ok and langs else [] for t, ok in zip(texts, lettered, strict=True)]
             at, words = numbered([w for text in split for w in text])
             names, scores = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
             if words:
-                by_word = np.concatenate([word_scores(vocabulary, some, probs) for some in word_slices(words)])
+                by_word = np.concatenate([word_scores(vocabulary, some, scaled) for some in word_slices(words)])
                 sizes = np.array([len(t) for t in split])
                 judged = np.flatnonzero(sizes)
                 sums = np.add.reduceat(by_word[at], (np.cumsum(sizes) - sizes)[judged], axis=0)

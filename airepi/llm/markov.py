@@ -31,7 +31,7 @@ CLASSES = OWN_CLASSES + 1 + SHARED_CLASSES
 #: Words whose counts are sent to every task (12 bytes each).
 FREQUENT_WORDS = 1 << 18
 
-#: Uses of each class assumed beforehand, so that rare words do not tell states apart.
+#: Most uses of a class that are assumed beforehand, so that rare words do not tell states apart.
 PRIOR_USES = 4.0
 
 #: Longest stretch of words for training; scoring runs over whole texts.
@@ -69,7 +69,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     """``word`` (hash), ``class`` (the shared one) and ``n`` of every distinct word."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_slices(batches, limit=16 << 20):
+        for _, texts in text_slices(batches):
             at, words = numbered([w for text in texts for w in text.lower().split()])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(word_hashes(words)), pa.array(shared_classes(words)), pa.array(np.bincount(at, minlength=len(words)))],
@@ -227,8 +227,10 @@ def baum_welch(sequences: DataFrame, model: Model) -> Model:
     total = np.zeros((CLASSES + states + 2, states))
     total[sums["at"]] = sums[fields]
     emit, move, start = np.split(total + 1e-6, [CLASSES, CLASSES + states])
-    # A few more uses of every class, spread over the states as all words are.
-    emit += PRIOR_USES * emit.sum(axis=0) / emit.sum()
+    # Some more uses of every class, spread over the states as all words are.
+    more = np.minimum(emit.sum(axis=1), PRIOR_USES)
+    more[END_CLASS:] += 0.5
+    emit += more[:, None] * emit.sum(axis=0) / emit.sum()
     return Model(start / start.sum(axis=1, keepdims=True), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
 
 

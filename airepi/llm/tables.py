@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airepi.session import run_folder
 
 #: Bytes of text that one step of a Python task handles at a time.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
