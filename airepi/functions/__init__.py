@@ -30,18 +30,18 @@ def airline_code(callsign: ColumnOrName) -> Column:
     return F.regexp_extract(_c(callsign), AIRLINE_CODE_PATTERN, 0)
 
 
-def date_key_from_timestamp(ts_text: ColumnOrName, strict: bool = False) -> Column:
+def date_key_from_timestamp(ts_text: ColumnOrName, strict: bool = True) -> Column:
     """``yyyyMMdd`` integer from the first ten characters of a text timestamp.
 
-    Text that is not a date gives null (the row then drops out of day-keyed
-    facts); with ``strict`` it fails the job instead, under ANSI mode.
+    Text that is not a date fails the job, under ANSI mode; without ``strict``
+    it gives null.
     """
     digits = F.replace(F.substring(_c(ts_text), 1, 10), F.lit("-"), F.lit(""))
     return digits.cast("int") if strict else digits.try_cast("int")
 
 
-def date_key_from_date(date_text: ColumnOrName, strict: bool = False) -> Column:
-    """``yyyyMMdd`` integer from ``yyyy-MM-dd`` text; ``strict`` fails on text that is not a date."""
+def date_key_from_date(date_text: ColumnOrName, strict: bool = True) -> Column:
+    """``yyyyMMdd`` integer from ``yyyy-MM-dd`` text; text that is not a date fails, or is null without ``strict``."""
     digits = F.replace(_c(date_text), F.lit("-"), F.lit(""))
     return digits.cast("int") if strict else digits.try_cast("int")
 

@@ -6,11 +6,15 @@ warehouse they would be read from the stored fact tables instead.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airepi.jobs.common import airline_flights, airport_arrivals, country_covid, table
+from airepi.jobs.common import airline_flights, airport_arrivals, country_covid, staged_flights, table
 from airepi.jobs.model import FACT_AIRLINE_FLIGHTS_SQL, FACT_AIRPORT_ARRIVALS_SQL, FACT_COUNTRY_COVID_SQL
 from airepi.plans import analyses, dimensions, facts, models, staging
+from airepi.session import shared_dir
 
 # The country the single-country reports look at by default (Namibia's code, a real code).
 DEFAULT_COUNTRY = "NA"
@@ -48,8 +52,9 @@ def country_cases(spark: SparkSession, data_dir: str, iso2: str = DEFAULT_COUNTR
 
 def airline_vs_cases(spark: SparkSession, data_dir: str, iso2: str = DEFAULT_COUNTRY) -> DataFrame:
     """The busiest airline's daily activity beside one country's daily new cases."""
-    flights = airline_flights(spark, data_dir)
-    return analyses.airline_vs_cases(flights, country_covid(spark, data_dir), analyses.busiest_airline(flights), iso2)
+    shared_dir(spark)
+    daily = analyses.airline_daily(airline_flights(spark, data_dir)).checkpoint(eager=True)
+    return analyses.airline_vs_cases(daily, country_covid(spark, data_dir), analyses.busiest_airline(daily), iso2)
 
 
 def cases_arrivals_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +99,18 @@ def vaccination_daily_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def flights_of_month(spark: SparkSession, data_dir: str, month: int) -> DataFrame:
+    """The airline flights fact of one month (yyyyMM), reading only that month's flights."""
+    first = dt.date(month // 100, month % 100, 1)
+    after = (first + dt.timedelta(days=31)).replace(day=1)
+    # Times are ISO text, so this range reaches the scan of the raw flights.
+    in_month = staged_flights(spark, data_dir).where(F.col("arrival_at").between(str(first), str(after)))
+    return facts.fact_airline_flights(in_month)
+
+
 def route_network_rank(spark: SparkSession, data_dir: str, month: int = 202106) -> DataFrame:
     """Airports ranked by weighted PageRank in one month's route network."""
-    return analyses.route_network_rank(airline_flights(spark, data_dir), month)
+    return analyses.route_network_rank(flights_of_month(spark, data_dir, month), month)
 
 
 def tweet_keyword_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -335,8 +335,8 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """A load stopped after the dimension gate, then started again; rows per table."""
     wh = new_warehouse(spark, "resume_warehouse_build")
-    pipeline.build_warehouse(spark, feeds(spark, data_dir), wh, stop_after="dimension_gate")
-    return pipeline.build_warehouse(spark, feeds(spark, data_dir), wh)
+    pipeline.build_warehouse(spark, feeds(spark, data_dir), wh, stop_after="dimension_gate", load="first")
+    return pipeline.build_warehouse(spark, feeds(spark, data_dir), wh, load="first")
 
 
 def stage_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

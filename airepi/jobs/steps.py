@@ -7,7 +7,6 @@ each step can be checked on its own.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +21,7 @@ from airepi.jobs.model import (
     STAGE_VACCINATIONS_SQL,
 )
 from airepi.operators import relational
-from airepi.operators.relational import assign_ids, lookup_join
+from airepi.operators.relational import assign_ids
 from airepi.plans import dimensions, facts, pipeline, staging
 from airepi.plans.facts import known_airports, vaccinations_by_iso2, with_arrival_day
 from airepi.sources.sinks import write_parquet
@@ -90,7 +89,7 @@ def filter_equals(spark: SparkSession, data_dir: str, iso2: str = DEFAULT_COUNTR
     countries = table(spark, data_dir, "countries")
     names = countries.where(F.col("alpha_2") == iso2).select(F.col("name").alias("_name")).distinct()
     cases = table(spark, data_dir, "case_reports")
-    return lookup_join(cases, names, cases["country"] == names["_name"], "left_semi")
+    return cases.join(names, cases["country"] == names["_name"], "left_semi")
 
 
 def filter_derived(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,14 +115,14 @@ def join_flights_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     airports = known_airports(staged_airports(spark, data_dir)).select(
         F.col("code").alias("arrival_airport_id"), F.col("iso_country").alias("country_iso2")
     )
-    return lookup_join(flights, airports, "arrival_airport_id")
+    return flights.join(airports, "arrival_airport_id")
 
 
 def join_cases_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case reports whose code is in the country list, with the three-letter code added."""
     codes = table(spark, data_dir, "countries").where(F.col("alpha_2").isNotNull()).select("alpha_2", "alpha_3")
     cases = table(spark, data_dir, "case_reports")
-    return lookup_join(cases, codes, cases["country_code"] == codes["alpha_2"]).drop("alpha_2")
+    return cases.join(codes, cases["country_code"] == codes["alpha_2"]).drop("alpha_2")
 
 
 def join_vaccinations_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,20 +195,6 @@ def sort_descending(spark: SparkSession, data_dir: str) -> DataFrame:
     return country_covid(spark, data_dir).orderBy(F.desc("fk_date"), "country_iso2")
 
 
-def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar over every day from the first to the last day reported in flights or cases."""
-    days = (
-        table(spark, data_dir, "flights")
-        .select(F.to_date(F.substring("day", 1, 10)).alias("d"))
-        .unionByName(table(spark, data_dir, "case_reports").select(F.to_date("date_reported").alias("d")))
-        .agg(F.min("d").alias("first"), F.max("d").alias("last"))
-        .first()
-    )
-    if days["first"] is None:
-        return dimensions.dim_date(spark, dt.date(2000, 1, 1), -1)
-    return dimensions.dim_date(spark, days["first"], (days["last"] - days["first"]).days)
-
-
 # ---------------------------------------------------------------- tables, views, writes
 
 
@@ -286,26 +271,20 @@ def narrow_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- calendar functions over the data's days
+# ---------------------------------------------------------------- calendar functions over the reported days
 
 
 def _calendar(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return dim_date(spark, data_dir).select("date_id", *columns)
-
-
-def date_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every calendar day from the first to the last reported day."""
-    return _calendar(spark, data_dir, "full_date")
-
-
-def format_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day beside its yyyyMMdd integer key."""
-    return _calendar(spark, data_dir, "full_date")
+    """Calendar columns of every day with a case report."""
+    days = table(spark, data_dir, "case_reports").select(F.to_date("date_reported").alias("full_date")).distinct()
+    return dimensions.calendar_columns(days).withColumn("month_day_number", F.day("full_date")).select("date_id", *columns)
 
 
 def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Year, day of year, quarter and month of each day."""
-    return _calendar(spark, data_dir, "year_number", "year_day_number", "qtr_number", "month_number")
+    """Year, day of year, quarter, month and day of month of each day."""
+    return _calendar(
+        spark, data_dir, "year_number", "year_day_number", "qtr_number", "month_number", "month_day_number"
+    )
 
 
 def iso_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,7 +322,7 @@ def coalesce_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     cases = table(spark, data_dir, "case_reports")
     known = countries.where(F.col("alpha_2").isNotNull()).select("alpha_2").distinct()
     daily_cases = (
-        lookup_join(cases, known, cases["country_code"] == known["alpha_2"], "left_semi")
+        cases.join(known, cases["country_code"] == known["alpha_2"], "left_semi")
         .groupBy(F.col("country_code").alias("c_iso2"), F.col("date_reported").alias("c_date"))
         .agg(F.sum("new_cases").cast("bigint").alias("new_cases"))
     )
@@ -452,13 +431,9 @@ WHERE country_iso2 = 'NA' GROUP BY 1
 
 SORT_DESCENDING_SQL = FACT_COUNTRY_COVID_SQL
 
-DIM_DATE_SQL = """
-WITH bounds AS (
-  SELECT min(d) AS first, max(d) AS last FROM (
-    SELECT CAST(substr(day, 1, 10) AS DATE) AS d FROM flights
-    UNION ALL SELECT CAST(date_reported AS DATE) FROM case_reports)
-), days AS (
-  SELECT CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS d FROM bounds
+REPORTED_DAYS_SQL = """
+WITH days AS (
+  SELECT DISTINCT CAST(date_reported AS DATE) AS d FROM case_reports
 )
 SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_id, d AS full_date, CAST(year(d) AS INTEGER) AS year_number,
        CAST(weekofyear(d) AS INTEGER) AS year_week_number, CAST(dayofyear(d) AS INTEGER) AS year_day_number,
@@ -506,14 +481,12 @@ SELECT iso_code, date, CAST(round(people_vaccinated) AS INTEGER) AS people_vacci
 FROM ({STAGE_VACCINATIONS_SQL})
 """
 
-DATE_SERIES_SQL = f"SELECT date_id, full_date FROM ({DIM_DATE_SQL})"
-FORMAT_DATE_KEY_SQL = DATE_SERIES_SQL
-DATE_PARTS_SQL = f"SELECT date_id, year_number, year_day_number, qtr_number, month_number FROM ({DIM_DATE_SQL})"
-ISO_WEEK_SQL = f"SELECT date_id, year_number, year_week_number FROM ({DIM_DATE_SQL})"
-DATE_NAMES_SQL = f"SELECT date_id, month_name, day_name FROM ({DIM_DATE_SQL})"
-DAY_OF_WEEK_SQL = f"SELECT date_id, week_day_number FROM ({DIM_DATE_SQL})"
-IS_WEEKDAY_SQL = f"SELECT date_id, day_is_weekday FROM ({DIM_DATE_SQL})"
-IS_MONTH_END_SQL = f"SELECT date_id, day_is_last_of_month FROM ({DIM_DATE_SQL})"
+DATE_PARTS_SQL = f"SELECT date_id, year_number, year_day_number, qtr_number, month_number, date_id % 100 AS month_day_number FROM ({REPORTED_DAYS_SQL})"
+ISO_WEEK_SQL = f"SELECT date_id, year_number, year_week_number FROM ({REPORTED_DAYS_SQL})"
+DATE_NAMES_SQL = f"SELECT date_id, month_name, day_name FROM ({REPORTED_DAYS_SQL})"
+DAY_OF_WEEK_SQL = f"SELECT date_id, week_day_number FROM ({REPORTED_DAYS_SQL})"
+IS_WEEKDAY_SQL = f"SELECT date_id, day_is_weekday FROM ({REPORTED_DAYS_SQL})"
+IS_MONTH_END_SQL = f"SELECT date_id, day_is_last_of_month FROM ({REPORTED_DAYS_SQL})"
 
 COALESCE_KEYS_SQL = f"""
 WITH c AS (

@@ -13,7 +13,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airepi.operators.relational import DEFAULT_BROADCAST_ROWS, has_at_most
 from airepi.session import shared_dir
 
 
@@ -31,7 +30,8 @@ def weighted_pagerank(
     sum to 1 and satisfy rank(v) = (1 - d)/N + d * (sum over u->v of
     rank(u) * w(u,v) / out(u) + dangling/N), where dangling is the rank of
     nodes without out-edges. Iteration stops when the L1 change of an
-    iteration is below ``tol``.
+    iteration is below ``tol``; ranks that have not settled after ``max_iter``
+    iterations raise an error.
     """
     spark = edges.sparkSession
     shared_dir(spark)
@@ -51,29 +51,24 @@ def weighted_pagerank(
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
-    # A graph proven small (airports of one month) is joined by broadcast in
-    # every iteration; a larger one is joined by shuffle.
-    if has_at_most(transitions, DEFAULT_BROADCAST_ROWS) and n <= DEFAULT_BROADCAST_ROWS:
-        edge_side, node_side = F.broadcast(transitions), F.broadcast(nodes)
-    else:
-        edge_side, node_side = transitions, nodes
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).persist(StorageLevel.MEMORY_AND_DISK)
     lost = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     for i in range(1, max_iter + 1):
         received = (
             ranks.select(F.col("node").alias("src"), "rank")
-            .join(edge_side, "src")
+            .join(transitions, "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("received"))
         )
         base = (1.0 - damping) / n + damping * lost / n
         new = (
-            received.join(node_side, "node", "right")
+            received.join(nodes, "node", "right")
             .select("node", "dangling", (F.lit(base) + damping * F.coalesce("received", F.lit(0.0))).alias("rank"))
             .persist(StorageLevel.MEMORY_AND_DISK)
         )
         if i % checkpoint_every == 0:
-            new = new.checkpoint(eager=True)
+            kept, new = new, new.checkpoint(eager=True)
+            kept.unpersist()
         # One action per iteration: the L1 change and the next iteration's dangling mass.
         stats = (
             new.alias("a")
@@ -87,6 +82,9 @@ def weighted_pagerank(
         ranks.unpersist()
         ranks = new
         lost = stats["lost"] or 0.0
-        if stats["change"] is not None and stats["change"] < tol:
-            break
-    return ranks.select("node", "rank")
+        if stats["change"] < tol:
+            settled = ranks.select("node", "rank").checkpoint(eager=True)
+            ranks.unpersist()
+            return settled
+    ranks.unpersist()
+    raise RuntimeError(f"ranks still change by {stats['change']:.3g} after {max_iter} iterations; the limit is {tol:.3g}")

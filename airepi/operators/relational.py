@@ -13,68 +13,6 @@ from pyspark.sql import functions as F
 
 from airepi.session import shared_dir
 
-# Largest number of rows a lookup side may have to be broadcast to every task.
-# Lookups (airports, countries, dimension keys) are a few hundred thousand rows
-# at most; anything larger is joined with a shuffle instead.
-DEFAULT_BROADCAST_ROWS = 500_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows (runs one job).
-
-    A plain count: each task counts its own rows and only one number per task
-    reaches the final sum. (A ``limit`` first would gather up to
-    ``max_rows + 1`` rows from every task into a single one, which is worse
-    on large inputs than counting them.)
-    """
-    return df.count() <= max_rows
-
-
-# Buckets a hot join key is split into when a lookup is joined by shuffle.
-DEFAULT_SALT_BUCKETS = 16
-_SALTABLE = {"inner", "left", "left_outer", "left_semi", "leftsemi", "semi", "left_anti", "leftanti", "anti"}
-
-
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, buckets: int) -> DataFrame:
-    """Shuffle join that splits every key over ``buckets`` tasks.
-
-    Each fact row goes to one bucket, chosen by a hash of the whole row (so a
-    retried task picks the same one), and the lookup is copied into every
-    bucket; a key holding a third of all fact rows is then spread over
-    ``buckets`` tasks. Valid for joins that keep only fact-side matches
-    (inner, left, semi, anti).
-    """
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in facts.columns]), F.lit(buckets)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    on: str | Sequence[str] | Column,
-    how: str = "inner",
-    max_rows: int | None = None,
-    salt_buckets: int | None = None,
-) -> DataFrame:
-    """Join a large table to a lookup, broadcasting the lookup only if it is proven small.
-
-    The size check runs one counting job. A lookup over ``max_rows`` rows
-    (default :data:`DEFAULT_BROADCAST_ROWS`) is joined by shuffle instead:
-    salted over ``salt_buckets`` (default :data:`DEFAULT_SALT_BUCKETS`) when
-    the keys are column names and the join keeps fact-side matches only, so
-    a hot key never lands in one task; otherwise adaptive execution's skew
-    handling splits it.
-    """
-    limit = DEFAULT_BROADCAST_ROWS if max_rows is None else max_rows
-    if has_at_most(lookup, limit):
-        return facts.join(F.broadcast(lookup), on, how)
-    buckets = DEFAULT_SALT_BUCKETS if salt_buckets is None else salt_buckets
-    if buckets > 1 and not isinstance(on, Column) and how in _SALTABLE:
-        return salted_join(facts, lookup, [on] if isinstance(on, str) else list(on), how, buckets)
-    return facts.join(lookup, on, how)
-
-
 def filter_not_null(df: DataFrame, *columns: str) -> DataFrame:
     """Rows where every named column is non-null."""
     cond = F.lit(True)
@@ -115,54 +53,34 @@ def count_rows(df: DataFrame) -> int:
     return df.count()
 
 
-# Up to this many rows are numbered by one window in one task; more rows are
-# numbered in parallel by range partitions.
-SMALL_NUMBERING_ROWS = 200_000
-
-
-def assign_ids(
-    rows: DataFrame,
-    order: Sequence[str | Column],
-    id_col: str = "id",
-    start: int | Column = 0,
-    small_rows: int = SMALL_NUMBERING_ROWS,
-) -> DataFrame:
+def assign_ids(rows: DataFrame, order: Sequence[str | Column], id_col: str = "id", start: int | Column = 0) -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` in the given total order.
 
-    Inputs proven to hold at most ``small_rows`` rows (a bounded check, one
-    small job) are numbered with ``row_number`` over one ordered window.
-    Larger inputs get distributed numbering without a single-partition window: rows are range
-    partitioned and sorted on ``order``, numbered inside each partition, and
-    shifted by the row counts of the partitions before them (a table with one
-    row per partition, broadcast back). The numbered rows are checkpointed to
-    the shared folder before the two uses, so both see the same partitions
-    whatever adaptive execution or a recomputation would choose; it is an
-    action. ``order`` must be a total order of the rows.
+    Rows are range partitioned and sorted on ``order``, numbered inside each
+    partition, and shifted by the row counts of the partitions before them (a
+    table with one row per partition), so no task sees all rows. The input is
+    checkpointed to the shared folder first, since finding the ranges reads it
+    once more, and the numbered rows after, so that both their uses see the
+    same partitions. ``order`` must be a total order of the rows.
     """
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     base = start if isinstance(start, Column) else F.lit(start)
-    if small_rows > 0 and has_at_most(rows, small_rows):
-        numbered = F.row_number().over(Window.orderBy(*order_cols))
-        return rows.withColumn(id_col, (base + numbered).cast("bigint"))
     low_bits = (1 << 33) - 1
+    shared_dir(rows.sparkSession)
     ordered = (
-        rows.repartitionByRange(*order_cols)
+        rows.checkpoint(eager=True)
+        .repartitionByRange(*order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright(F.col("_mid"), 33))
         .withColumn("_rn", F.col("_mid").bitwiseAND(F.lit(low_bits)) + 1)
+        .checkpoint(eager=True)
     )
-    shared_dir(rows.sparkSession)
-    ordered = ordered.checkpoint(eager=True)
     sizes = ordered.groupBy("_pid").agg(F.max("_rn").alias("_n"))
-    offsets = sizes.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")).alias(
-            "_off"
-        ),
-    )
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, 0)
+    offsets = sizes.select("_pid", (F.sum("_n").over(before) - F.col("_n")).alias("_off"))
     return (
-        ordered.join(F.broadcast(offsets), "_pid")
+        ordered.join(offsets, "_pid")
         .withColumn(id_col, (base + F.col("_off") + F.col("_rn")).cast("bigint"))
         .drop("_mid", "_pid", "_rn", "_off")
     )

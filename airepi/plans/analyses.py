@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from airepi import functions as fn
 from airepi.operators.graph import weighted_pagerank
-from airepi.operators.relational import lookup_join, top_k_per_group
+from airepi.operators.relational import top_k_per_group
 from airepi.operators.stats import pearson, regression_line
 
 # ---------------------------------------------------------------- daily series
@@ -81,7 +81,7 @@ def world_cases_vs_vaccination(country_covid: DataFrame) -> DataFrame:
 
 def _with_calendar(country_covid: DataFrame, calendar: DataFrame) -> DataFrame:
     """Join the calendar, broadcast only when its size is proven small (5,476 days by default)."""
-    return lookup_join(country_covid, calendar, country_covid["fk_date"] == calendar["date_id"])
+    return country_covid.join(calendar, country_covid["fk_date"] == calendar["date_id"])
 
 
 def country_vaccination(country_covid: DataFrame, calendar: DataFrame, iso2: str) -> DataFrame:
@@ -120,21 +120,21 @@ def country_cases(country_covid: DataFrame, calendar: DataFrame, iso2: str, grai
     )
 
 
-def busiest_airline(airline_flights: DataFrame) -> DataFrame:
-    """The airline with the most nr_planes in total, ties to the smaller code; '' excluded."""
+def busiest_airline(daily: DataFrame) -> DataFrame:
+    """The airline with the most planes over all its days, ties to the smaller code; '' excluded."""
     return (
-        airline_flights.where(F.col("airline_code") != "")
+        daily.where(F.col("airline_code") != "")
         .groupBy("airline_code")
-        .agg(F.sum("nr_planes").alias("total"))
+        .agg(F.sum("planes").alias("total"))
         .orderBy(F.desc("total"), F.asc("airline_code"))
         .limit(1)
         .select("airline_code")
     )
 
 
-def airline_vs_cases(airline_flights: DataFrame, country_covid: DataFrame, airline: DataFrame, iso2: str) -> DataFrame:
-    """Daily activity of the airline(s) in ``airline`` beside one country's new cases."""
-    daily = lookup_join(airline_daily(airline_flights), airline, "airline_code")
+def airline_vs_cases(daily: DataFrame, country_covid: DataFrame, airline: DataFrame, iso2: str) -> DataFrame:
+    """Activity per day (``daily``) of the airline(s) in ``airline`` beside one country's new cases."""
+    daily = daily.join(airline, "airline_code")
     cases = daily_cases(country_covid.where(F.col("country_iso2") == iso2)).select("fk_date", "new_cases")
     return daily.join(cases, "fk_date", "left").select("fk_date", "airline_code", "planes", "new_cases")
 
@@ -200,15 +200,19 @@ def cases_on_arrivals_regression(
 
 
 def _monthly_vs_2019(monthly: DataFrame, key: str, value: str) -> DataFrame:
-    base = monthly.where(F.col("year") == 2019).select(key, "month", F.col(value).alias(f"{value}_2019"))
-    recent = monthly.where(F.col("year").isin(2020, 2021))
-    return recent.join(base, [key, "month"], "left").select(
+    """Each month of 2020 and 2021 beside the same month of 2019, from one pass over ``monthly``."""
+    year = F.col("year")
+    months = monthly.where(year.between(2019, 2021)).groupBy(key, "month").agg(
+        F.max(F.when(year == 2019, F.col(value))).alias(f"{value}_2019"),
+        F.collect_list(F.when(year > 2019, F.struct("year", value))).alias("recent"),  # two at most
+    )
+    return months.select(key, "month", f"{value}_2019", F.explode("recent").alias("r")).select(
         key,
-        "year",
+        "r.year",
         "month",
-        value,
+        F.col(f"r.{value}").alias(value),
         f"{value}_2019",
-        F.try_divide(F.col(value).cast("double"), F.col(f"{value}_2019").cast("double")).alias("ratio"),
+        F.try_divide(F.col(f"r.{value}").cast("double"), F.col(f"{value}_2019").cast("double")).alias("ratio"),
     )
 
 
@@ -273,7 +277,7 @@ def vaccination_daily_filled(
     two measures are carried separately, each from its latest non-null value.
     """
     codes = countries.where(F.col("alpha_3").isNotNull()).select("alpha_2", "alpha_3").distinct()
-    rows = lookup_join(vaccination_staging, codes, vaccination_staging["iso_code"] == codes["alpha_3"]).select(
+    rows = vaccination_staging.join(codes, vaccination_staging["iso_code"] == codes["alpha_3"]).select(
         F.col("alpha_2").alias("country_iso2"),
         F.to_date("date").alias("date"),
         "people_vaccinated",

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airepi import functions as fn
-from airepi.operators.relational import lookup_join
 from airepi.plans.analyses import country_arrivals
 from airepi.plans.facts import known_airports, with_arrival_day
 
@@ -27,7 +26,7 @@ def approx_distinct_aircraft(
     airports = known_airports(airports_staging).select(
         F.col("code").alias("arrival_airport_id"), F.col("iso_country").alias("country_iso2")
     )
-    joined = lookup_join(flights, airports, "arrival_airport_id")
+    joined = flights.join(airports, "arrival_airport_id")
     return joined.groupBy("fk_date", "country_iso2", F.col("arrival_airport_id").alias("airport_code")).agg(
         F.approx_count_distinct("transponder_id", relative_error).cast("bigint").alias("aircraft_estimate")
     )

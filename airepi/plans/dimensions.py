@@ -35,9 +35,13 @@ def dim_date(
     flag and month-end flag. Names are unpadded unless ``pad_names``.
     """
     d = F.date_add(F.lit(start), F.col("id").cast("int"))
-    days_df = spark.range(0, days + 1, numPartitions=1).select(d.alias("full_date"))
+    return calendar_columns(spark.range(0, days + 1, numPartitions=1).select(d.alias("full_date")), pad_names)
+
+
+def calendar_columns(days: DataFrame, pad_names: bool = False) -> DataFrame:
+    """The calendar's columns for every row of ``days``, a table with a ``full_date``."""
     fd = F.col("full_date")
-    return days_df.select(
+    return days.select(
         fn.date_key(fd).alias("date_id"),
         fd,
         F.year(fd).alias("year_number"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airepi import functions as fn
-from airepi.operators.relational import count_distinct_by, lookup_join
+from airepi.operators.relational import count_distinct_by
 
 
 def with_arrival_day(flights_staging: DataFrame) -> DataFrame:
@@ -31,13 +31,8 @@ def known_airports(airports_staging: DataFrame) -> DataFrame:
     )
 
 
-def fact_airport_arrivals(flights_staging: DataFrame, airports_staging: DataFrame) -> DataFrame:
-    """Distinct aircraft per arrival day, country and known airport.
-
-    Two landings of one aircraft at an airport on a day count once; a group
-    whose transponders are all null counts 0. Flights to unknown airports and
-    airports without a country drop out of the inner join.
-    """
+def arrivals_at_known_airports(flights_staging: DataFrame, airports_staging: DataFrame) -> DataFrame:
+    """Arrival day, country, airport and aircraft of every flight to a known airport."""
     flights = with_arrival_day(
         flights_staging.where(F.col("arrival_airport_id").isNotNull()).select(
             "arrival_airport_id", "arrival_at", "transponder_id"
@@ -46,9 +41,20 @@ def fact_airport_arrivals(flights_staging: DataFrame, airports_staging: DataFram
     airports = known_airports(airports_staging).select(
         F.col("code").alias("arrival_airport_id"), F.col("iso_country").alias("country_iso2")
     )
-    joined = lookup_join(flights, airports, "arrival_airport_id")
+    return flights.join(airports, "arrival_airport_id").select(
+        "fk_date", "country_iso2", F.col("arrival_airport_id").alias("airport_code"), "transponder_id"
+    )
+
+
+def fact_airport_arrivals(flights_staging: DataFrame, airports_staging: DataFrame) -> DataFrame:
+    """Distinct aircraft per arrival day, country and known airport.
+
+    Two landings of one aircraft at an airport on a day count once; a group
+    whose transponders are all null counts 0. Flights to unknown airports and
+    airports without a country drop out of the inner join.
+    """
     return count_distinct_by(
-        joined.withColumnRenamed("arrival_airport_id", "airport_code"),
+        arrivals_at_known_airports(flights_staging, airports_staging),
         ["fk_date", "country_iso2", "airport_code"],
         "transponder_id",
         "nr_arrivals",
@@ -84,9 +90,7 @@ def vaccinations_by_iso2(vaccination_staging: DataFrame, countries_staging: Data
     Rows whose code the country list cannot resolve keep a null ``alpha_2``.
     """
     codes = countries_staging.where(F.col("alpha_3").isNotNull()).select("alpha_2", "alpha_3").distinct()
-    return lookup_join(
-        vaccination_staging, codes, vaccination_staging["iso_code"] == codes["alpha_3"], "left"
-    ).drop("alpha_3")
+    return vaccination_staging.join(codes, vaccination_staging["iso_code"] == codes["alpha_3"], "left").drop("alpha_3")
 
 
 def fact_country_covid(
@@ -99,12 +103,7 @@ def fact_country_covid(
     none, those columns are null. No aggregation: repeated inputs multiply.
     """
     alpha2 = countries_staging.where(F.col("alpha_2").isNotNull()).select("alpha_2").distinct()
-    cases = lookup_join(
-        covid_staging.where(F.col("cumulative_cases") > 0),
-        alpha2,
-        covid_staging["country_code"] == alpha2["alpha_2"],
-        "left_semi",
-    )
+    cases = covid_staging.where(F.col("cumulative_cases") > 0).join(alpha2, covid_staging["country_code"] == alpha2["alpha_2"], "left_semi")
     vacc = (
         vaccinations_by_iso2(vaccination_staging, countries_staging)
         .where(F.col("alpha_2").isNotNull())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airepi import functions as fn
 from airepi.operators.profiling import null_profile, repeated_records
-from airepi.operators.relational import duplicate_keys, lookup_join, top_k
+from airepi.operators.relational import duplicate_keys, top_k
 from airepi.plans.facts import with_arrival_day
 from airepi.schemas import FLIGHTS_RAW
 
@@ -28,7 +28,7 @@ def country_series(cases: DataFrame, countries: DataFrame, iso2: str) -> DataFra
     the driver; the result is ordered by report date.
     """
     names = countries.where(F.col("alpha_2") == iso2).select(F.col("name").alias("_name")).distinct()
-    rows = lookup_join(cases, names, cases["country"] == names["_name"], "left_semi")
+    rows = cases.join(names, cases["country"] == names["_name"], "left_semi")
     return rows.orderBy("date_reported")
 
 
@@ -42,7 +42,7 @@ def unknown_airports(flights_staging: DataFrame, airports: DataFrame) -> DataFra
         F.count(F.lit(1)).alias("flights"), F.count_distinct("transponder_id").alias("aircraft")
     )
     known = airports.where(F.col("ident").isNotNull()).select(F.col("ident").alias("arrival_airport_id")).distinct()
-    return lookup_join(per_code, known, "arrival_airport_id", "left_anti")
+    return per_code.join(known, "arrival_airport_id", "left_anti")
 
 
 def unmatched_country_codes(cases: DataFrame, vaccinations: DataFrame, countries: DataFrame) -> DataFrame:
@@ -51,8 +51,8 @@ def unmatched_country_codes(cases: DataFrame, vaccinations: DataFrame, countries
     alpha3 = countries.where(F.col("alpha_3").isNotNull()).select(F.col("alpha_3").alias("_code")).distinct()
     case_codes = cases.groupBy(F.col("country_code").alias("code")).agg(F.count(F.lit(1)).alias("n_rows"))
     vacc_codes = vaccinations.groupBy(F.col("iso_code").alias("code")).agg(F.count(F.lit(1)).alias("n_rows"))
-    bad_cases = lookup_join(case_codes, alpha2, case_codes["code"] == alpha2["_code"], "left_anti")
-    bad_vacc = lookup_join(vacc_codes, alpha3, vacc_codes["code"] == alpha3["_code"], "left_anti")
+    bad_cases = case_codes.join(alpha2, case_codes["code"] == alpha2["_code"], "left_anti")
+    bad_vacc = vacc_codes.join(alpha3, vacc_codes["code"] == alpha3["_code"], "left_anti")
     return bad_cases.select(F.lit("cases").alias("source"), "code", "n_rows").unionByName(
         bad_vacc.select(F.lit("vaccinations").alias("source"), "code", "n_rows")
     )
@@ -120,7 +120,7 @@ def airport_arrival_movements(flights_staging: DataFrame, airports: DataFrame) -
             "arrival_airport_id", "arrival_at", "transponder_id"
         )
     )
-    landed = lookup_join(flights, known, "arrival_airport_id", "left_semi")
+    landed = flights.join(known, "arrival_airport_id", "left_semi")
     return landed.groupBy("fk_date", F.col("arrival_airport_id").alias("airport_code")).agg(
         F.count_distinct("transponder_id", "arrival_at").alias("movements"),
         F.count_distinct("transponder_id").alias("aircraft"),
@@ -139,7 +139,7 @@ def country_route_traffic(flights_staging: DataFrame, airports_staging: DataFram
     flights = with_arrival_day(
         flights_staging.select("depart_airport_id", "arrival_airport_id", "arrival_at", "transponder_id")
     )
-    routed = lookup_join(lookup_join(flights, origin, "depart_airport_id"), dest, "arrival_airport_id")
+    routed = flights.join(origin, "depart_airport_id").join(dest, "arrival_airport_id")
     return routed.groupBy("fk_date", "origin_iso2", "dest_iso2").agg(
         F.count_distinct("transponder_id").alias("nr_planes")
     )

@@ -35,14 +35,13 @@ def held_out(tweet_id: F.Column, folds: int = 5) -> F.Column:
 
 
 def fit_sentiment(
-    posts: DataFrame, num_features: int = 1 << 16, reg: float = 0.01, max_iter: int = 30
+    posts: DataFrame, num_features: int = 1 << 18, reg: float = 0.01, max_iter: int = 100
 ) -> PipelineModel:
     """Multinomial logistic regression of sentiment on hashed keyword and language tokens.
 
     ``posts`` are the labelled training posts from :func:`post_tokens`.
     Training is distributed: gradients are aggregated across partitions, one
-    Spark job per optimizer iteration. 2^16 hashed features and 30
-    iterations gave the same held-out accuracy as 2^18 and 100.
+    Spark job per optimizer iteration.
     """
     pipeline = Pipeline(
         stages=[

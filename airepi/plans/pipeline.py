@@ -3,8 +3,9 @@
 One Spark application replaces the scheduler's task chain. Staging tables are
 written once and read back, so the raw flight files are scanned once and the
 three downstream statements read compact Parquet. A failed gate raises and no
-later step runs. Dimensions only receive new keys and facts are replaced, so a
-rerun (or a restart after a stop) leaves every table as a single run would.
+later step runs. New dimension rows are checked before they are stored, so a
+load that failed on bad keys succeeds with a corrected feed. A load with a name
+records its finished stages, and a restart under that name skips them.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airepi import functions as fn
 from airepi.operators.quality import check_not_empty, check_unique_keys
 from airepi.plans import dimensions, facts, staging
 from airepi.plans.warehouse import Warehouse
@@ -72,34 +74,42 @@ def stage_feeds(feeds: Feeds, wh: Warehouse) -> None:
     )
 
 
+def append_new(wh: Warehouse, table: str, rows: DataFrame, key: str) -> None:
+    """Append new dimension rows after checking that no key among them repeats."""
+    check_unique_keys([(table, rows, key)])
+    wh.append(table, rows)
+
+
 def load_dimensions(spark: SparkSession, wh: Warehouse) -> None:
     """Calendar view, then append new countries, airports and airlines (independent loads)."""
+    read = wh.read
     run_together(
         [
             lambda: wh.overwrite("v_dim_date", dimensions.dim_date(spark)),
-            lambda: wh.append(
-                "dim_country", dimensions.new_countries(wh.read("countries_staging"), wh.read("dim_country"))
+            lambda: append_new(
+                wh, "dim_country", dimensions.new_countries(read("countries_staging"), read("dim_country")), "iso2"
             ),
-            lambda: wh.append(
-                "dim_airport", dimensions.new_airports(wh.read("airports_staging"), wh.read("dim_airport"))
+            lambda: append_new(
+                wh, "dim_airport", dimensions.new_airports(read("airports_staging"), read("dim_airport")), "code"
             ),
-            lambda: wh.append(
-                "dim_airline", dimensions.new_airlines(wh.read("flights_staging"), wh.read("dim_airline"))
+            lambda: append_new(
+                wh, "dim_airline", dimensions.new_airlines(read("flights_staging"), read("dim_airline")), "code"
             ),
         ]
     )
 
 
-def load_facts(wh: Warehouse) -> None:
-    """Replace the three facts from the staging tables (independent loads)."""
+def load_facts(wh: Warehouse, append: bool = False) -> None:
+    """Replace the three facts from the staging tables, or add to them (independent loads)."""
     flights = wh.read("flights_staging")
+    write = wh.append if append else wh.overwrite
     run_together(
         [
-            lambda: wh.overwrite(
+            lambda: write(
                 "f_airportarrivals", facts.fact_airport_arrivals(flights, wh.read("airports_staging"))
             ),
-            lambda: wh.overwrite("f_airlineflights", facts.fact_airline_flights(flights)),
-            lambda: wh.overwrite(
+            lambda: write("f_airlineflights", facts.fact_airline_flights(flights)),
+            lambda: write(
                 "f_countrycovid",
                 facts.fact_country_covid(
                     wh.read("covid_staging"), wh.read("vaccination_staging"), wh.read("countries_staging")
@@ -118,42 +128,65 @@ def row_counts(spark: SparkSession, wh: Warehouse, tables: list[str] = ALL_TABLE
     return spark.createDataFrame(report.collect(), REPORT_ROW_COUNT)
 
 
-def build_warehouse(spark: SparkSession, feeds: Feeds, wh: Warehouse, stop_after: str | None = None) -> DataFrame:
+def stage_day_keyed_flights(feeds: Feeds, wh: Warehouse, set_aside: bool) -> None:
+    """Write staged flights; those whose arrival time is no date go to ``flights_rejected`` or fail the load."""
+    flights = staging.stage_flights(feeds.flights)
+    if set_aside:
+        day = fn.date_key_from_timestamp("arrival_at", strict=False)
+        malformed = F.col("arrival_at").isNotNull() & day.isNull()
+        wh.overwrite("flights_rejected", flights.where(malformed))
+        flights = flights.where(~malformed)
+    wh.overwrite("flights_staging", flights)
+
+
+def build_warehouse(
+    spark: SparkSession,
+    feeds: Feeds,
+    wh: Warehouse,
+    stop_after: str | None = None,
+    load: str | None = None,
+    append_facts: bool = False,
+    set_aside_malformed: bool = False,
+) -> DataFrame:
     """Run the whole load into ``wh`` and return rows per table.
 
     ``stop_after`` names a stage in :data:`STAGES` after which the run stops,
-    as an interrupted run would; running again without it finishes the load.
+    as an interrupted run would. With a name for the ``load``, finished stages
+    are recorded in the warehouse, and running again under that name starts
+    with the first unfinished one; appended facts could otherwise be added
+    twice. Facts are replaced unless ``append_facts``. A flight whose arrival
+    time is not a date fails the load; with ``set_aside_malformed`` such rows
+    are stored in ``flights_rejected`` and counted in the report.
     """
     if stop_after is not None and stop_after not in STAGES:
         raise ValueError(f"unknown stage {stop_after!r}; expected one of {STAGES}")
 
-    def done(stage: str) -> bool:
-        return stop_after == stage
-
-    wh.overwrite("flights_staging", staging.stage_flights(feeds.flights))
-    stage_feeds(feeds, wh)
-    if done("staging"):
-        return row_counts(spark, wh, STAGING_TABLES)
-    check_not_empty(spark, [(t, wh.read(t)) for t in ("flights_staging", "covid_staging", "vaccination_staging")])
-    if done("staging_gate"):
-        return row_counts(spark, wh, STAGING_TABLES)
-
-    load_dimensions(spark, wh)
-    if done("dimensions"):
-        return row_counts(spark, wh, STAGING_TABLES + DIMENSION_TABLES)
-    check_not_empty(spark, [(t, wh.read(t)) for t in ("dim_country", "dim_airport", "dim_airline")])
-    check_unique_keys(
-        [
-            ("dim_country", wh.read("dim_country"), "iso2"),
-            ("dim_airport", wh.read("dim_airport"), "code"),
-            ("dim_airline", wh.read("dim_airline"), "code"),
-        ]
-    )
-    if done("dimension_gate"):
-        return row_counts(spark, wh, STAGING_TABLES + DIMENSION_TABLES)
-
-    load_facts(wh)
-    if done("facts"):
-        return row_counts(spark, wh)
-    check_not_empty(spark, [(t, wh.read(t)) for t in FACT_TABLES])
-    return row_counts(spark, wh)
+    def stage_all() -> None:
+        stage_day_keyed_flights(feeds, wh, set_aside_malformed)
+        stage_feeds(feeds, wh)
+
+    def dimension_gate() -> None:
+        keys = {"dim_country": "iso2", "dim_airport": "code", "dim_airline": "code"}
+        check_not_empty(spark, [(t, wh.read(t)) for t in keys])
+        check_unique_keys([(t, wh.read(t), key) for t, key in keys.items()])
+
+    filled = ("flights_staging", "covid_staging", "vaccination_staging")
+    steps: list[Callable[[], object]] = [
+        stage_all,
+        lambda: check_not_empty(spark, [(t, wh.read(t)) for t in filled]),
+        lambda: load_dimensions(spark, wh),
+        dimension_gate,
+        lambda: load_facts(wh, append_facts),
+        lambda: check_not_empty(spark, [(t, wh.read(t)) for t in FACT_TABLES]),
+    ]
+    finished = wh.finished_stages(load) if load else set()
+    tables = ["flights_rejected"] if set_aside_malformed else []
+    for stage, step in zip(STAGES, steps, strict=True):
+        if stage not in finished:
+            step()
+            if load:
+                wh.finish_stage(load, stage)
+        tables += {"staging": STAGING_TABLES, "dimensions": DIMENSION_TABLES, "facts": FACT_TABLES}.get(stage, [])
+        if stage == stop_after:
+            break
+    return row_counts(spark, wh, tables)

@@ -44,9 +44,9 @@ PARTITION_COLUMN = "month"
 
 
 def month_of(table: str):
-    """The yyyyMM month column a partitioned table is stored under."""
+    """The yyyyMM month column a partitioned table is stored under; null if the row has no valid day."""
     source = MONTH_SOURCE[table]
-    key = F.col(source) if source == "fk_date" else fn.date_key_from_timestamp(source)
+    key = F.col(source) if source == "fk_date" else fn.date_key_from_timestamp(source, strict=False)
     return fn.month_key(key)
 
 
@@ -64,7 +64,11 @@ class Warehouse:
         self.journal: list[tuple[str, str, int, dt.datetime]] = []
 
     def _observed(self, table: str, df: DataFrame) -> tuple[DataFrame, Observation]:
-        """Count the rows a write receives while it runs, without an extra pass."""
+        """Count the rows a write receives while it runs.
+
+        To be called last before the write: range partitioning reads what is
+        above it twice, which would count its rows twice.
+        """
         obs = Observation(f"rows_written_{table}_{uuid.uuid4().hex[:8]}")
         return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
@@ -120,16 +124,12 @@ class Warehouse:
         ``df`` must not read the table it replaces.
         """
         df = self._checked(table, self._conform(table, df))
-        out, obs = self._observed(table, self._with_month(table, df))
-        writer = out.write.mode("overwrite")
+        out = self._with_month(table, df)
         if table in GATHER_BY_MONTH:
-            writer = (
-                out.repartitionByRange(*RANGE_KEYS[table])
-                .sortWithinPartitions(*RANGE_KEYS[table])
-                .write.mode("overwrite")
-                .partitionBy(PARTITION_COLUMN)
-            )
-        elif table in MONTH_PARTITIONED:
+            out = out.repartitionByRange(*RANGE_KEYS[table]).sortWithinPartitions(*RANGE_KEYS[table])
+        out, obs = self._observed(table, out)
+        writer = out.write.mode("overwrite")
+        if table in MONTH_PARTITIONED:
             writer = writer.partitionBy(PARTITION_COLUMN)
         writer.parquet(self.path(table))
         self._record(table, "replace", obs)
@@ -165,9 +165,10 @@ class Warehouse:
         if table not in MONTH_PARTITIONED:
             raise ValueError(f"{table} is not partitioned by month")
         df = self._checked(table, self._conform(table, df))
-        out, obs = self._observed(table, self._with_month(table, df))
+        out = self._with_month(table, df)
         if table in GATHER_BY_MONTH:
             out = out.repartitionByRange(*RANGE_KEYS[table])
+        out, obs = self._observed(table, out)
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -182,7 +183,7 @@ class Warehouse:
 
         Existing tables, and their rows, are left alone.
         """
-        for table in tables or [t for t in TABLE_SCHEMAS if t != "v_dim_date"]:
+        for table in tables or [t for t in TABLE_SCHEMAS if t not in ("v_dim_date", "flights_rejected")]:
             if not self.exists(table):
                 empty = self.spark.createDataFrame([], self.schema(table))
                 writer = empty.write.mode("overwrite")
@@ -190,6 +191,26 @@ class Warehouse:
                     writer = writer.partitionBy(PARTITION_COLUMN)
                 writer.parquet(self.path(table))
 
+    def finished_stages(self, load: str) -> set[str]:
+        """Stages that a named load has finished."""
+        if not self.exists("load_progress"):
+            return set()
+        done = self.spark.read.parquet(self.path("load_progress")).where(F.col("load") == load)
+        return {r.stage for r in done.collect()}
+
+    def finish_stage(self, load: str, stage: str) -> None:
+        """Record that a named load has finished a stage."""
+        row = self.spark.createDataFrame([(load, stage)], "load STRING, stage STRING")
+        row.coalesce(1).write.mode("append").parquet(self.path("load_progress"))
+
+    def drop(self, table: str) -> None:
+        """Remove a table that this object has written."""
+        if not any(entry[0] == table for entry in self.journal):
+            raise ValueError(f"{table} was not written here")
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
     def row_count(self, table: str) -> int:
         return self.read(table).count()
 

@@ -239,6 +239,7 @@ WAREHOUSE_SPEC: dict[str, dict[str, tuple[int | None, bool]]] = {
 
 TABLE_SCHEMAS: dict[str, StructType] = {
     "flights_staging": FLIGHTS_STAGING,
+    "flights_rejected": FLIGHTS_STAGING,
     "tweets_staging": TWEETS_STAGING,
     "airports_staging": AIRPORTS_STAGING,
     "covid_staging": COVID_STAGING,

@@ -30,11 +30,19 @@ def landed_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_flight_csv(spark: SparkSession, paths: str | Sequence[str], with_file_name: bool = True) -> DataFrame:
     """Headed (optionally gzip) flight CSV files, by glob or list, with the declared schema.
 
+    A file whose header does not list the declared columns in order fails.
+
     ``source_file`` is the base name of the file each row came from, taken
     from the scan's file metadata. Gzip files are not splittable: each file is
     one task, so land large months as several files.
     """
-    reader = spark.read.schema(FLIGHTS_RAW).option("header", True).option("escape", '"').option("mode", "FAILFAST")
+    reader = (
+        spark.read.schema(FLIGHTS_RAW)
+        .option("header", True)
+        .option("enforceSchema", False)
+        .option("escape", '"')
+        .option("mode", "FAILFAST")
+    )
     df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
     if with_file_name:
         df = df.withColumn("source_file", F.col("_metadata.file_name"))
@@ -42,13 +50,14 @@ def read_flight_csv(spark: SparkSession, paths: str | Sequence[str], with_file_n
 
 
 def read_csv_feed(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
-    """One headed CSV feed; columns are bound by position to ``schema``.
+    """One headed CSV feed with the columns of ``schema``; another header fails.
 
     Empty fields become null; text such as 'NA' stays text.
     """
     return (
         spark.read.schema(schema)
         .option("header", True)
+        .option("enforceSchema", False)
         .option("sep", sep)
         .option("escape", '"')
         .option("mode", "FAILFAST")
@@ -56,19 +65,27 @@ def read_csv_feed(spark: SparkSession, path: str, schema: StructType, sep: str =
     )
 
 
+def _picked_by_name(options: dict, spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+    """Headed CSV files with one header, columns picked by name and cast.
+
+    Spark takes the names from one file; reading with them as a declared
+    schema makes it compare the header of every file and fail on a difference.
+    """
+    reader = spark.read.options(header=True, escape='"', **options)
+    names = reader.csv(path).schema
+    raw = reader.schema(names).option("enforceSchema", False).csv(path)
+    if schema is None:
+        return raw
+    return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_csv_by_name(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
     """A headed CSV feed whose columns are picked by header name, then cast to ``schema``.
 
     Header columns not in ``schema`` are ignored, so the feed may add columns.
+    Files of one feed must have the same header; a different one fails.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .csv(path)
-    )
-    return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+    return _picked_by_name({"sep": sep}, spark, path, schema)
 
 
 def read_csv_recursive(
@@ -77,18 +94,9 @@ def read_csv_recursive(
     """Every file under ``root`` whose name matches ``name_pattern`` (a glob), read as headed CSV.
 
     With ``schema``, columns are picked by header name and cast; other header
-    columns are ignored.
+    columns are ignored. A file with another header than the rest fails.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", name_pattern)
-        .csv(root)
-    )
-    if schema is None:
-        return raw
-    return raw.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+    return _picked_by_name({"recursiveFileLookup": True, "pathGlobFilter": name_pattern}, spark, root, schema)
 
 
 def _field_count(line: F.Column, sep: str) -> F.Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airepi import functions as fn
 from airepi.plans import facts, staging
+from airepi.plans.loads import merge_months
 from airepi.plans.warehouse import Warehouse
 from airepi.schemas import FLIGHTS_RAW, TWEETS_RAW
 
@@ -16,6 +17,7 @@ def _flight_file_stream(spark: SparkSession, landing_dir: str, files_per_batch:
     return (
         spark.readStream.schema(FLIGHTS_RAW)
         .option("header", True)
+        .option("enforceSchema", False)
         .option("escape", '"')
         .option("pathGlobFilter", "*.csv.gz")
         .option("maxFilesPerTrigger", files_per_batch)
@@ -24,13 +26,25 @@ def _flight_file_stream(spark: SparkSession, landing_dir: str, files_per_batch:
     )
 
 
-def _run(writer, available_now: bool) -> None:
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _run(writer, available_now: bool, spark: SparkSession) -> None:
     """Process what has landed and stop, or keep running every minute in the background.
 
+    State grows with the data, so it is kept in RocksDB, off the heap.
+
     A running stream is listed in ``spark.streams.active`` and can be stopped
     there; its checkpoint lets a later start resume where it stopped.
     """
-    query = (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        trigger = {"availableNow": True} if available_now else {"processingTime": "1 minute"}
+        query = writer.trigger(**trigger).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
     if available_now:
         query.awaitTermination()
 
@@ -53,7 +67,7 @@ def stage_flights_continuously(
     """
     staged = staging.stage_flights(_flight_file_stream(spark, landing_dir, files_per_batch))
     writer = staged.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", staging_path)
-    _run(writer, available_now)
+    _run(writer, available_now, spark)
     return spark.read.parquet(staging_path)
 
 
@@ -68,36 +82,30 @@ def maintain_airport_arrivals(
 ) -> DataFrame:
     """Keep ``f_airportarrivals`` current as flight files land, late rows included.
 
-    Distinct counts do not add up across batches, so each batch is first
-    stored under its batch id in ``<warehouse>/flights_stream``, partitioned
-    by arrival month (replaying a batch rewrites the same folder); then every
-    month the batch touches is recomputed from all flights stored so far and
-    replaced. Only the touched months' folders are read (the month filter
-    prunes partitions). Rows filed with the next month therefore update their
-    own day, and a restart after a stop never counts a row twice.
+    The streaming state remembers each (day, airport, aircraft) once, so a
+    flight that is filed again does not count twice and no stored flight is
+    read again. Every batch brings the new totals of the days and airports it
+    changes; they replace the stored rows of the same keys, so repeating a
+    batch after a stop changes nothing. A batch without known destinations
+    leaves the fact as it is.
     """
-    history_path = f"{wh.root}/flights_stream"
-    airports = airports_staging
-
-    def month_of(c: str):
-        return fn.month_key(fn.date_key_from_timestamp(c))
+    arrivals = facts.arrivals_at_known_airports(
+        staging.stage_flights(_flight_file_stream(spark, landing_dir, files_per_batch)), airports_staging
+    )
+    keys = ["fk_date", "country_iso2", "airport_code"]
+    counts = (
+        arrivals.dropDuplicates([*keys, "transponder_id"])
+        .groupBy(*keys)
+        .agg(F.count("transponder_id").cast("int").alias("nr_arrivals"))
+    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        staged = staging.stage_flights(batch).withColumn("month", month_of("arrival_at"))
-        staged.write.mode("overwrite").partitionBy("month").parquet(f"{history_path}/batch_id={batch_id}")
-        history = spark.read.parquet(history_path)
-        # Months touched by this batch: a handful of rows, bounded by the calendar.
-        touched = spark.read.parquet(f"{history_path}/batch_id={batch_id}").select("month").distinct()
-        in_touched = history.join(F.broadcast(touched.where(F.col("month").isNotNull())), "month", "left_semi")
-        rows = in_touched.drop("month", "batch_id")
-        wh.replace_months("f_airportarrivals", facts.fact_airport_arrivals(rows, airports))
-
-    writer = (
-        _flight_file_stream(spark, landing_dir, files_per_batch)
-        .writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-    )
-    _run(writer, available_now)
+        changed = batch.persist()
+        merge_months(wh, "f_airportarrivals", changed, keys)
+        changed.unpersist()
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
+    _run(writer, available_now, spark)
     return wh.read("f_airportarrivals")
 
 
@@ -114,8 +122,7 @@ def maintain_social_daily(
     Posts are Parquet files in ``posts_dir``. Seen post ids are kept in the
     streaming state (``dropDuplicates`` on ``tweet_id``), so a post that
     arrives again in a later batch is not counted twice; the state lives in
-    ``checkpoint`` and survives restarts. State grows with the number of
-    distinct posts: use the RocksDB state store for large volumes. Each batch
+    ``checkpoint`` and survives restarts. Each batch
     replaces the stored counts with the complete, updated table.
     """
     posts = spark.readStream.schema(TWEETS_RAW).option("maxFilesPerTrigger", files_per_batch).parquet(posts_dir)
@@ -136,6 +143,6 @@ def maintain_social_daily(
         wh.overwrite("f_socialdaily", batch)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(apply).option("checkpointLocation", checkpoint)
-    _run(writer, available_now)
+    _run(writer, available_now, spark)
     return wh.read("f_socialdaily")
 

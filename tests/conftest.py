@@ -1,28 +1,13 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables."""
+"""Shared fixtures: one local Spark session and the folders of test tables."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
-from collections import Counter
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = [
-    "flights",
-    "airports",
-    "countries",
-    "case_reports",
-    "vaccinations",
-    "tweets",
-    "file_manifest",
-    "load_ledger",
-]
-
-
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
@@ -61,50 +46,3 @@ def sf01() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per table of ``data_dir``."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v, digits: int):
-    if isinstance(v, dict):
-        return tuple(_norm(x, digits) for x in v.values())
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        return _norm(v.item(), digits)
-    return v
-
-
-def rows_of(df, digits: int = 6) -> Counter:
-    """A Spark DataFrame's rows as a multiset of tuples, floats rounded."""
-    return Counter(tuple(_norm(v, digits) for v in r) for r in df.collect())
-
-
-def sql_rows(data_dir: str, sql: str, digits: int = 6) -> Counter:
-    con = duck(data_dir)
-    return Counter(tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall())
-
-
-def assert_same_rows(df, data_dir: str, sql: str, digits: int = 6):
-    got = rows_of(df, digits)
-    want = sql_rows(data_dir, sql, digits)
-    if got != want:
-        extra = list((got - want).items())[:5]
-        missing = list((want - got).items())[:5]
-        raise AssertionError(
-            f"{sum(got.values())} rows vs {sum(want.values())} expected; "
-            f"unexpected {extra}; missing {missing}"
-        )

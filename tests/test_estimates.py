@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from airepi.jobs import analyses, common, inspection
 from airepi.plans import approximate, models
-from conftest import duck, rows_of
+from table_rows import duck, rows_of
 from airepi.jobs.model import FACT_AIRLINE_FLIGHTS_SQL
 
 

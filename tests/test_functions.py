@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.errors.exceptions.captured import NumberFormatException
 from pyspark.sql import functions as F
 
 from airepi import functions as fn
@@ -33,9 +34,10 @@ def test_airline_code(spark):
 def test_date_keys(spark):
     assert one(spark, fn.date_key_from_timestamp, "2021-01-31 23:50:00+00:00") == 20210131
     assert one(spark, fn.date_key_from_timestamp, None) is None
-    assert one(spark, fn.date_key_from_timestamp, "not a date") is None
-    with pytest.raises(Exception):
-        one(spark, lambda c: fn.date_key_from_timestamp(c, strict=True), "not a date")
+    for key in (fn.date_key_from_timestamp, fn.date_key_from_date):
+        assert one(spark, lambda c, key=key: key(c, strict=False), "31/01/2021") is None
+        with pytest.raises(NumberFormatException):
+            one(spark, key, "31/01/2021")
     assert one(spark, fn.date_key_from_date, "2020-02-29") == 20200229
     assert one(spark, fn.month_key, 20200229, "v INT") == 202002
     assert one(spark, fn.date_of_key, 20200229, "v INT") == dt.date(2020, 2, 29)

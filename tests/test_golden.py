@@ -14,7 +14,7 @@ from airepi.plans import pipeline, staging
 from airepi.plans.warehouse import Warehouse
 from airepi.schemas import AIRPORTS_RAW, CASES_RAW, COUNTRIES_RAW, FLIGHTS_LANDED, TWEETS_RAW, VACCINATIONS_RAW
 from airepi.session import run_folder
-from conftest import rows_of
+from table_rows import rows_of
 
 
 def flight(callsign, icao24, origin, destination, lastseen):

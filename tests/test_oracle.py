@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from airepi.jobs import analyses, inspection, model, steps
-from conftest import assert_same_rows
+from table_rows import assert_same_rows
 
 
 def _pairs():

@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from table_rows import rows_of
 from airepi.jobs import analyses, common, inspection
 
 
@@ -56,30 +57,13 @@ def test_distinct_count_spreads_a_hot_airport(spark, sf001):
     assert "hashpartitioning(fk_date" in plan and "transponder_id" in plan.split("hashpartitioning(fk_date", 1)[1][:200]
 
 
-def test_large_lookup_falls_back_to_a_shuffle_join(spark, odd, monkeypatch):
-    from airepi.operators import relational
-    from conftest import rows_of
-
-    broadcast = common.airport_arrivals(spark, odd)
-    expected = rows_of(broadcast)
-    monkeypatch.setattr(relational, "DEFAULT_BROADCAST_ROWS", 0)
+def test_lookups_too_large_to_broadcast_give_the_same_rows(spark, odd):
+    expected = rows_of(common.airport_arrivals(spark, odd))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         shuffled = common.airport_arrivals(spark, odd)
         plan = plan_text(shuffled)
         assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
-        assert "xxhash64" in plan  # fact rows are salted over buckets
         assert rows_of(shuffled) == expected
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
-def test_salted_join_keeps_every_match(spark):
-    from airepi.operators.relational import salted_join
-    from conftest import rows_of
-
-    # One key holds most of the made-up rows; repeated rows must all survive.
-    facts = spark.createDataFrame([("hub", i % 3) for i in range(300)] + [("x", 1), ("y", 2), ("y", 2)], "k STRING, v INT")
-    lookup = spark.createDataFrame([("hub", "H"), ("x", "X")], "k STRING, name STRING")
-    for how in ("inner", "left", "left_semi", "left_anti"):
-        assert rows_of(salted_join(facts, lookup, ["k"], how, 8)) == rows_of(facts.join(lookup, "k", how)), how

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airepi.operators.relational import assign_ids
 from airepi.plans import dimensions, facts, staging
 from airepi.schemas import AIRPORTS_RAW, DIM_AIRLINE, FLIGHTS_LANDED
-from conftest import rows_of
+from table_rows import rows_of
 
 SETTINGS = settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
 
@@ -20,11 +20,10 @@ codes = st.text(alphabet="ABCXYZabc019 ", min_size=0, max_size=6)
 @given(
     keys=st.lists(codes, min_size=0, max_size=40, unique=True),
     start=st.integers(0, 1000),
-    small_rows=st.sampled_from([0, 10, 1000]),
 )
-def test_ids_are_consecutive_in_key_order(spark, keys, start, small_rows):
+def test_ids_are_consecutive_in_key_order(spark, keys, start):
     df = spark.createDataFrame([(k,) for k in keys], "k STRING").repartition(3)
-    got = sorted((r.id, r.k) for r in assign_ids(df, ["k"], "id", start, small_rows).collect())
+    got = sorted((r.id, r.k) for r in assign_ids(df, ["k"], "id", start).collect())
     expected = list(zip(range(start + 1, start + 1 + len(keys)), sorted(keys, key=lambda k: k.encode())))
     assert got == expected
 

@@ -13,7 +13,7 @@ from airepi.plans import facts, staging
 from airepi.plans.warehouse import Warehouse
 from airepi.schemas import AIRPORTS_RAW, FLIGHTS_LANDED, FLIGHTS_RAW, TWEETS_RAW
 from airepi.session import run_folder
-from conftest import rows_of
+from table_rows import rows_of
 
 
 def local(path: str) -> str:
