@@ -269,22 +269,21 @@ GROUP BY 1, 2
 
 VACCINATION_DAILY_FILLED_SQL = """
 WITH rows AS (
-  SELECT k.alpha_2 AS country_iso2, CAST(e.date AS DATE) AS date, e.people_vaccinated AS pv,
-         e.people_fully_vaccinated AS pfv
+  SELECT k.alpha_2, k.alpha_3, CAST(e.date AS DATE) AS date, e.people_vaccinated AS pv, e.people_fully_vaccinated AS pfv
   FROM (SELECT iso_code, unnest(data) AS e FROM vaccinations) v
   JOIN (SELECT DISTINCT alpha_2, alpha_3 FROM countries WHERE alpha_3 IS NOT NULL) k ON v.iso_code = k.alpha_3
   WHERE e.date IS NOT NULL
 ), per_day AS (
-  SELECT country_iso2, date, max(pv) AS pv, max(pfv) AS pfv FROM rows GROUP BY 1, 2
+  SELECT alpha_2, alpha_3, date, max(pv) AS pv, max(pfv) AS pfv FROM rows GROUP BY 1, 2, 3
 ), grid AS (
-  SELECT country_iso2, CAST(unnest(generate_series(min(date), DATE '2021-12-31', INTERVAL 1 DAY)) AS DATE) AS date
-  FROM per_day GROUP BY 1
+  SELECT alpha_2, alpha_3, CAST(unnest(generate_series(min(date), DATE '2021-12-31', INTERVAL 1 DAY)) AS DATE) AS date
+  FROM per_day GROUP BY 1, 2
 )
-SELECT g.country_iso2, g.date,
+SELECT g.alpha_2 AS country_iso2, g.date,
        CAST(round(last_value(p.pv IGNORE NULLS) OVER w) AS BIGINT) AS people_vaccinated,
        CAST(round(last_value(p.pfv IGNORE NULLS) OVER w) AS BIGINT) AS people_fully_vaccinated
-FROM grid g LEFT JOIN per_day p ON g.country_iso2 IS NOT DISTINCT FROM p.country_iso2 AND g.date = p.date
-WINDOW w AS (PARTITION BY g.country_iso2 ORDER BY g.date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+FROM grid g LEFT JOIN per_day p ON g.alpha_3 = p.alpha_3 AND g.date = p.date
+WINDOW w AS (PARTITION BY g.alpha_3 ORDER BY g.date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
 
 TWEET_KEYWORD_DAILY_SQL = """

@@ -157,15 +157,14 @@ SELECT column_name, nulls, rows FROM (
 
 CASE_CONSISTENCY_SQL = """
 WITH rows AS (SELECT DISTINCT * FROM case_reports WHERE country_code IS NOT NULL),
-per_date AS (SELECT country_code, date_reported, count(*) AS versions, min(cumulative_cases) AS cum
+per_date AS (SELECT country_code, date_reported, count(*) AS versions, list(DISTINCT cumulative_cases) AS totals
              FROM rows GROUP BY 1, 2),
-prev AS (SELECT *, CASE WHEN lag(versions) OVER w IS NULL THEN 0
-                        WHEN lag(versions) OVER w = 1 THEN lag(cum) OVER w END AS previous_cumulative
-         FROM per_date WINDOW w AS (PARTITION BY country_code ORDER BY date_reported))
+prev AS (SELECT *, coalesce(lag(totals) OVER (PARTITION BY country_code ORDER BY date_reported), [0]) AS before
+         FROM per_date)
 SELECT r.country_code, r.date_reported, r.new_cases, r.cumulative_cases,
-       CASE WHEN p.versions = 1 THEN p.previous_cumulative END AS previous_cumulative
+       CASE WHEN p.versions = 1 AND len(p.before) = 1 THEN p.before[1] END AS previous_cumulative
 FROM rows r JOIN prev p ON r.country_code = p.country_code AND r.date_reported = p.date_reported
-WHERE p.versions > 1 OR r.cumulative_cases <> p.previous_cumulative + r.new_cases
+WHERE p.versions > 1 OR NOT list_contains(p.before, r.cumulative_cases - r.new_cases)
 """
 
 _DAY_KEY = "TRY_CAST(replace(substr(lastseen, 1, 10), '-', '') AS INTEGER)"

@@ -278,23 +278,26 @@ def vaccination_daily_filled(
     """
     codes = countries.where(F.col("alpha_3").isNotNull()).select("alpha_2", "alpha_3").distinct()
     rows = vaccination_staging.join(codes, vaccination_staging["iso_code"] == codes["alpha_3"]).select(
-        F.col("alpha_2").alias("country_iso2"),
+        "alpha_2",
+        "alpha_3",
         F.to_date("date").alias("date"),
         "people_vaccinated",
         "people_fully_vaccinated",
     ).where(F.col("date").isNotNull())
-    per_day = rows.groupBy("country_iso2", "date").agg(
+    # The three-letter code tells countries without a two-letter one apart.
+    names = rows.groupBy("alpha_3").agg(F.max("alpha_2").alias("country_iso2"))
+    per_day = rows.groupBy("alpha_3", "date").agg(
         F.max("people_vaccinated").alias("pv"), F.max("people_fully_vaccinated").alias("pfv")
     )
     end = F.to_date(F.lit(end_date))
     grid = (
-        per_day.groupBy("country_iso2")
+        per_day.groupBy("alpha_3")
         .agg(F.min("date").alias("first"))
         .where(F.col("first") <= end)
-        .select("country_iso2", F.explode(F.sequence("first", end)).alias("date"))
+        .select("alpha_3", F.explode(F.sequence("first", end)).alias("date"))
     )
-    w = Window.partitionBy("country_iso2").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    filled = grid.join(per_day, ["country_iso2", "date"], "left")
+    w = Window.partitionBy("alpha_3").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    filled = grid.join(per_day, ["alpha_3", "date"], "left").join(names, "alpha_3")
     return filled.select(
         "country_iso2",
         "date",

@@ -82,33 +82,32 @@ def flight_null_profile(flights: DataFrame) -> DataFrame:
 def case_consistency(cases: DataFrame) -> DataFrame:
     """Case reports whose running total differs from the previous report plus new cases.
 
-    Exact repeats count once. A date with two different reports of one
-    country is ambiguous: all its rows are returned with a null previous
-    total, and the next report is not compared against it.
+    Exact repeats count once. A date with two different reports of one country
+    is returned whole, with a null previous total. A report after a date with
+    several totals is returned, with a null previous total too, if it agrees
+    with none of them.
     """
     rows = cases.where(F.col("country_code").isNotNull()).distinct()
     per_date = rows.groupBy("country_code", "date_reported").agg(
-        F.count(F.lit(1)).alias("versions"), F.first("cumulative_cases").alias("_cum")
+        F.count(F.lit(1)).alias("versions"), F.collect_set("cumulative_cases").alias("totals")
     )
     by_country = Window.partitionBy("country_code").orderBy("date_reported")
-    prev = per_date.select(
-        "country_code",
-        "date_reported",
-        "versions",
-        F.coalesce(
-            F.lag(F.when(F.col("versions") == 1, F.col("_cum"))).over(by_country),
-            F.when(F.lag("versions").over(by_country).isNull(), F.lit(0)),
-        ).alias("previous_cumulative"),
+    start = F.array(F.lit(0).cast("bigint"))
+    before = per_date.select(
+        "country_code", "date_reported", "versions", F.coalesce(F.lag("totals").over(by_country), start).alias("before")
     )
-    joined = rows.join(prev, ["country_code", "date_reported"])
     conflict = F.col("versions") > 1
-    differs = F.col("cumulative_cases") != F.col("previous_cumulative") + F.col("new_cases")
-    return joined.where(conflict | differs).select(
-        "country_code",
-        "date_reported",
-        "new_cases",
-        "cumulative_cases",
-        F.when(~conflict, F.col("previous_cumulative")).cast("bigint").alias("previous_cumulative"),
+    agrees = F.exists("before", lambda total: total + F.col("new_cases") == F.col("cumulative_cases"))
+    return (
+        rows.join(before, ["country_code", "date_reported"])
+        .where(conflict | ~agrees)
+        .select(
+            "country_code",
+            "date_reported",
+            "new_cases",
+            "cumulative_cases",
+            F.when(~conflict & (F.size("before") == 1), F.get("before", F.lit(0))).cast("bigint").alias("previous_cumulative"),
+        )
     )
 
 

@@ -150,6 +150,22 @@ def read_json_document(spark: SparkSession, path: str, schema: StructType) -> Da
     return spark.read.schema(schema).option("multiLine", True).json(path)
 
 
+def _without_first_lines(lines: DataFrame, count: int) -> DataFrame:
+    """Text lines without the first ``count`` of each file.
+
+    Lines of a block follow each other in one task, so a line's place in the
+    file's first block is its distance from that block's first line.
+    """
+    placed = lines.select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"),
+    )
+    first = placed.where("block = 0").groupBy("file").agg(F.min("at").alias("first"))
+    return placed.join(first, "file").where((F.col("block") > 0) | (F.col("at") >= F.col("first") + count)).select("value")
+
+
 def read_delimited_by_position(
     spark: SparkSession,
     path: str,
@@ -160,11 +176,14 @@ def read_delimited_by_position(
 ) -> DataFrame:
     """Delimited text loaded by position into ``schema``.
 
-    Without quoting, quote characters are ordinary text. ``header_lines``
-    may be 0 or 1.
+    Without quoting, quote characters are ordinary text. The first
+    ``header_lines`` lines of every file are left out; with more than one, a
+    quoted field may not contain a line end.
     """
-    if header_lines not in (0, 1):
-        raise ValueError("only 0 or 1 header lines are supported")
+    if header_lines > 1:
+        options = {"sep": sep, "mode": "FAILFAST", **({"escape": '"'} if quoting else {"quote": ""})}
+        lines = _without_first_lines(spark.read.text(path), header_lines)
+        return lines.select(F.from_csv("value", schema.simpleString()[7:-1].replace(":", " "), options).alias("r")).select("r.*")
     reader = (
         spark.read.schema(schema)
         .option("sep", sep)
