@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airepi.jobs.common import country_covid, new_warehouse, staged_flights, table
 from airepi.plans import dimensions, reports, staging
@@ -12,6 +13,29 @@ from airepi.session import run_folder
 KEYWORDS = ("lockdown", "mask", "vaccine")
 
 
+def airport_scd6(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airport dimension's history over all monthly snapshots of the airport list."""
+    snapshots = table(spark, data_dir, "airport_snapshots").withColumnRenamed("ident", "code")
+    dates = sorted(r[0] for r in snapshots.select("snapshot_date").distinct().collect())  # one a month
+    history = dimensions.empty_airport_history(spark)
+    for date in dates:
+        month = dimensions.airport_snapshot(snapshots.where(F.col("snapshot_date") == date))
+        history = dimensions.airport_scd6(history, month, str(date)).checkpoint(eager=True)
+    return history
+
+
+def airport_history_as_of(spark: SparkSession, data_dir: str, date: str = "2021-10-15") -> DataFrame:
+    """The airport dimension as it was on a given date."""
+    return dimensions.airport_history_as_of(airport_scd6(spark, data_dir), date)
+
+
+def enrich_airline_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airline dimension of a first load, with names from the airline list."""
+    wh = new_warehouse(spark, "enrich_airline_names")
+    wh.append("dim_airline", dimensions.new_airlines(staged_flights(spark, data_dir), wh.read("dim_airline")))
+    return dimensions.enrich_airline_names(wh.read("dim_airline"), table(spark, data_dir, "airlines"))
+
+
 def covid_dashboard_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country fact published as one flat table for dashboard tools."""
     wh = new_warehouse(spark, "covid_dashboard_table")

@@ -11,7 +11,7 @@ from airepi.plans.facts import known_airports, with_arrival_day
 
 
 def approx_distinct_aircraft(
-    flights_staging: DataFrame, airports_staging: DataFrame, relative_error: float = 0.01
+    flights_staging: DataFrame, airports_staging: DataFrame, relative_error: float = 0.02
 ) -> DataFrame:
     """HyperLogLog++ estimate of distinct aircraft per day and known airport.
 

@@ -211,6 +211,15 @@ def airport_scd6(history: DataFrame, snapshot: DataFrame, load_date: str) -> Dat
     )
 
 
+def airport_history_as_of(history: DataFrame, date: str) -> DataFrame:
+    """The airports as they were on ``date``, from the history of :func:`airport_scd6`."""
+    day = F.to_date(F.lit(date))
+    valid = (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (F.col("valid_to") >= day))
+    return history.where(valid).select(
+        F.col("ref_id").cast("bigint").alias("ref_id"), "code", "type", "name", "municipality", "country_iso2"
+    )
+
+
 def empty_airport_history(spark: SparkSession) -> DataFrame:
     """An airport history with no rows, in the column order of :func:`airport_scd6`."""
     return spark.createDataFrame(

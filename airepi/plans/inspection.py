@@ -120,9 +120,11 @@ def airport_arrival_movements(flights_staging: DataFrame, airports: DataFrame) -
         )
     )
     landed = flights.join(known, "arrival_airport_id", "left_semi")
-    return landed.groupBy("fk_date", F.col("arrival_airport_id").alias("airport_code")).agg(
-        F.count_distinct("transponder_id", "arrival_at").alias("movements"),
-        F.count_distinct("transponder_id").alias("aircraft"),
+    per_aircraft = landed.groupBy("fk_date", F.col("arrival_airport_id").alias("airport_code"), "transponder_id").agg(
+        F.count_distinct("arrival_at").alias("landings")
+    )
+    return per_aircraft.groupBy("fk_date", "airport_code").agg(
+        F.sum("landings").alias("movements"), F.count("*").alias("aircraft")
     )
 
 
