@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airepi.jobs.common import country_covid, new_warehouse, staged_flights, table
-from airepi.plans import dimensions, reports, staging
+from airepi.jobs.common import airport_arrivals, country_covid, new_warehouse, staged_airports, staged_flights, table
+from airepi.plans import dimensions, inspection, reports, staging
 from airepi.session import run_folder
 
 #: Keywords whose use is followed by default.
@@ -65,3 +65,23 @@ def epidemic_waves(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each airline's 2019 fleet flew in each later month."""
     return reports.fleet_retention(staged_flights(spark, data_dir))
+
+
+def imported_case_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each country was exposed each day to cases abroad through incoming flights."""
+    traffic = inspection.country_route_traffic(staged_flights(spark, data_dir), staged_airports(spark, data_dir))
+    return reports.imported_case_exposure(traffic, country_covid(spark, data_dir))
+
+
+def arrivals_by_vaccination_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far air travel had recovered at each level of vaccination."""
+    return reports.arrivals_by_vaccination_level(
+        airport_arrivals(spark, data_dir),
+        staging.stage_vaccinations(table(spark, data_dir, "vaccinations")),
+        staging.stage_countries(table(spark, data_dir, "countries")),
+    )
+
+
+def cases_forecast(spark: SparkSession, data_dir: str, month: str = "2021-12") -> DataFrame:
+    """Each country's daily new cases forecast for a month."""
+    return reports.cases_forecast(country_covid(spark, data_dir), month)

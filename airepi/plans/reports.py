@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airepi import functions as fn
-from airepi.plans.analyses import daily_cases
+from airepi.plans.analyses import arrivals_vs_2019, daily_cases
 from airepi.plans.dimensions import calendar_columns
+from airepi.plans.facts import vaccinations_by_iso2
 
 REASONS = ["no_destination", "no_arrival_time", "bad_arrival_time", "unknown_airport", "no_country", "loaded"]
 
@@ -158,3 +159,76 @@ def fleet_retention(flights_staging: DataFrame) -> DataFrame:
             (F.col("fleet_2019") - active_now).alias("grounded"),
         )
     )
+
+
+def seven_day_cases(country_covid: DataFrame) -> DataFrame:
+    """New cases of the seven calendar days up to each day, from a country's first report to six days after its last."""
+    daily = daily_cases(country_covid).select("country_iso2", fn.date_of_key("fk_date").alias("day"), "new_cases")
+    return (
+        daily.withColumn("day", F.explode(F.sequence("day", F.date_add("day", 6))))
+        .groupBy("country_iso2", "day")
+        .agg(F.sum("new_cases").alias("cases_7d"))
+    )
+
+
+def imported_case_exposure(route_traffic: DataFrame, country_covid: DataFrame) -> DataFrame:
+    """Per day and country, the planes from abroad times the recent cases where they came from."""
+    cases = seven_day_cases(country_covid).select(
+        F.col("country_iso2").alias("origin_iso2"), fn.date_key("day").alias("fk_date"), "cases_7d"
+    )
+    risk = F.col("nr_planes") * F.coalesce("cases_7d", F.lit(0))
+    routes = route_traffic.where("origin_iso2 <> dest_iso2").join(cases, ["fk_date", "origin_iso2"], "left")
+    top = F.min(F.when(F.col("risk") > 0, F.struct((-F.col("risk")).alias("rank"), "origin_iso2")))
+    return routes.withColumn("risk", risk).groupBy("fk_date", "dest_iso2").agg(
+        F.sum("nr_planes").alias("planes"), F.sum("risk").alias("exposure"), top["origin_iso2"].alias("top_origin")
+    )
+
+
+def arrivals_by_vaccination_level(arrivals: DataFrame, vaccination_staging: DataFrame, countries_staging: DataFrame) -> DataFrame:
+    """Arrivals of 2021 against 2019 by how many people were fully vaccinated, in bands of ten per hundred."""
+    months = arrivals_vs_2019(arrivals).where("year = 2021 AND arrivals_2019 IS NOT NULL")
+    shares = (
+        vaccinations_by_iso2(vaccination_staging, countries_staging)
+        .where("alpha_2 IS NOT NULL AND people_fully_vaccinated_per_hundred IS NOT NULL AND date IS NOT NULL")
+        .select(
+            F.col("alpha_2").alias("country_iso2"),
+            F.to_date("date").alias("day"),
+            F.col("people_fully_vaccinated_per_hundred").alias("share"),
+        )
+    )
+    reported = shares.groupBy("country_iso2").agg(F.collect_set(F.struct("day", "share")).alias("reports"))  # days of one country
+    end = F.last_day(F.make_date("year", "month", F.lit(1)))
+    so_far = F.filter("reports", lambda r: r["day"] <= end)
+    level = F.coalesce(F.array_max(so_far)["share"], F.lit(0.0))
+    banded = months.join(reported, "country_iso2").withColumn("vaccinated_from", (F.floor(level / 10) * 10).cast("int"))
+    total, before = F.sum("arrivals"), F.sum("arrivals_2019")
+    return banded.groupBy("vaccinated_from").agg(
+        F.count("*").alias("country_months"),
+        total.alias("arrivals"),
+        before.alias("arrivals_2019"),
+        F.try_divide(total.cast("double"), before.cast("double")).alias("ratio"),
+    )
+
+
+def cases_forecast(country_covid: DataFrame, month: str, damping: float = 0.3) -> DataFrame:
+    """Daily new cases of each country in ``month`` (yyyy-MM), from the days before it.
+
+    Every day gets the cases of the same weekday in the last week before,
+    scaled by the country's weekly growth over the last four weeks; each week
+    ahead adds ``damping`` times the growth of the week before it. Days without
+    a report count 0, and a forecast is never below 0.
+    """
+    start = F.to_date(F.lit(f"{month}-01"))
+    daily = daily_cases(country_covid).select("country_iso2", fn.date_of_key("fk_date").alias("day"), "new_cases")
+    age = F.date_diff(start, "day")
+    within = lambda condition: F.sum(F.when(condition, F.col("new_cases")).otherwise(0))
+    week = daily.where(F.col("day") < start).groupBy("country_iso2").agg(
+        F.array(*[within((age <= 7) & (F.weekday("day") == d)) for d in range(7)]).alias("last_week"),
+        ((within(age <= 14) + 10) / F.greatest(within(age.between(15, 28)) + 10, F.lit(1))).alias("growth"),
+    )
+    days = week.withColumn("date", F.explode(F.sequence(start, F.last_day(start))))
+    ahead = F.floor(F.date_diff("date", start) / 7) + 1
+    weekly = F.sqrt(F.greatest(F.lit(0.5), F.least(F.lit(2.0), "growth")))
+    trend = F.pow(weekly, damping * (1 - F.pow(F.lit(damping), ahead)) / (1 - damping))
+    value = F.get("last_week", F.weekday("date")) * trend
+    return days.select("country_iso2", "date", F.greatest(value, F.lit(0.0)).alias("predicted"))

@@ -69,3 +69,28 @@ def test_keywords_count_posts_once_and_keep_days_without_posts(spark):
     assert found == {
         (20210131, "PT", "mask", 2, 6), (20210131, "PT", "vaccine", 1, 6), (20210130, "DE", "mask", 0, 2), (20210130, "DE", "vaccine", 0, 2)
     }
+
+
+def test_forecast_uses_only_earlier_days_and_beats_repeating_the_last_week(spark):
+    start = dt.date(2021, 10, 1)
+    # Made-up growth of a tenth a week with a weekly rhythm.
+    level = lambda i: int(1000 * 1.1 ** (i / 7)) * (1 + (i % 7 == 2))
+    cases = [("PT", start + dt.timedelta(days=i), level(i)) for i in range(92)]
+    known = [c for c in cases if c[1] < dt.date(2021, 12, 1)]
+    found = {r.date: r.predicted for r in reports.cases_forecast(covid(spark, cases), "2021-12").collect()}
+    assert found == {r.date: r.predicted for r in reports.cases_forecast(covid(spark, known), "2021-12").collect()}
+    assert len(found) == 31
+    actual = {day: n for _, day, n in cases}
+    repeated = {day: actual[day - dt.timedelta(days=7 * ((day - dt.date(2021, 12, 1)).days // 7 + 1))] for day in found}
+    error = lambda guess: sum(abs(guess[day] - actual[day]) for day in found)
+    assert error(found) < error(repeated)
+
+
+def test_exposure_weighs_planes_by_recent_cases(spark):
+    covid_rows = covid(spark, [("DE", dt.date(2021, 1, 1), 5), ("DE", dt.date(2021, 1, 3), 2), ("FR", dt.date(2021, 1, 3), 7)])
+    traffic = spark.createDataFrame(
+        [(20210103, "DE", "PT", 2), (20210103, "FR", "PT", 2), (20210109, "DE", "PT", 3), (20210110, "DE", "PT", 1), (20210103, "PT", "PT", 9)],
+        "fk_date INT, origin_iso2 STRING, dest_iso2 STRING, nr_planes BIGINT",
+    )
+    found = {tuple(r) for r in reports.imported_case_exposure(traffic, covid_rows).collect()}
+    assert found == {(20210103, "PT", 4, 28, "DE"), (20210109, "PT", 3, 6, "DE"), (20210110, "PT", 1, 0, None)}
