@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airepi.llm.pieces import SPACE, Edges, Vocabulary, lattice, load_vocabulary, numbered, word_slices
+from airepi.llm.pieces import BREAK, SPACE, Edges, Vocabulary, lattice, load_vocabulary, numbered, word_slices
 from airepi.llm.tables import text_slices
 
 #: Longer words are cut, so that products of probabilities stay within range.
@@ -31,6 +31,8 @@ UNKNOWN = "und"
 def lower_words(text: bytes) -> list[bytes]:
     """The words of a text in lower case, each behind a space marker."""
     words = text.decode("utf-8", "replace").lower().encode().split()
+    if max(map(len, words), default=WORD_BYTES) < WORD_BYTES:
+        return (SPACE + (BREAK + SPACE).join(words)).split(BREAK)
     return [
         piece
         for word in words
@@ -50,7 +52,10 @@ def forward(edges: Edges, first: np.ndarray, size: int, scaled: np.ndarray) -> n
     alpha = np.zeros((size, scaled.shape[1]))
     alpha[first] = 1
     for step in edges.slices():
-        alpha[edges.end[step]] += alpha[edges.start[step]] * scaled[edges.piece[step]]
+        more = alpha.take(edges.start[step], axis=0)
+        more *= scaled.take(edges.piece[step], axis=0)
+        more += alpha.take(edges.end[step], axis=0)
+        alpha[edges.end[step]] = more
     return alpha
 
 
