@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
@@ -69,7 +70,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     """``word`` (hash), ``class`` (the shared one) and ``n`` of every distinct word."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in text_slices(batches):
+        for _, texts in text_slices(batches, limit=8 << 20):
             at, words = numbered([w for text in texts for w in text.lower().split()])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(word_hashes(words)), pa.array(shared_classes(words)), pa.array(np.bincount(at, minlength=len(words)))],
@@ -82,8 +83,16 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def frequent_words(counts: DataFrame) -> Frequent:
-    """The ``FREQUENT_WORDS`` most frequent words; the first ``OWN_CLASSES`` get classes of their own."""
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
+    """The most frequent words, ``FREQUENT_WORDS`` at most; up to ``OWN_CLASSES`` get classes of their own.
+
+    Counts are compared by steps of about one per cent; words of the step that would go
+    beyond the limit are left to the join.
+    """
+    step = F.floor(64 * F.log2("n"))
+    sizes = counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()  # a few thousand rows at most
+    sums = np.cumsum([r["count"] for r in sizes])
+    fit = [r["step"] for r, total in zip(sizes, sums, strict=True) if total <= FREQUENT_WORDS]
+    top = counts.where(step >= F.lit(fit[-1] if fit else 1 << 20)).toPandas().sort_values(["n", "word"], ascending=[False, True])
     classes = np.where(np.arange(len(top)) < OWN_CLASSES, np.arange(len(top)), top["class"])
     order = np.argsort(top["word"].to_numpy())
     return Frequent(*(x[order] for x in (top["word"].to_numpy(), top["n"].to_numpy(), classes.astype(np.int64))))
@@ -100,7 +109,7 @@ def encoded(docs: DataFrame, frequent: Frequent, ends: int, class_logs: np.ndarr
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 32
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, limit=8 << 20):
             split = [t.lower().split() for t in texts]
             at, words = numbered([w for text in split for w in text])
             hashes = word_hashes(words)
@@ -280,9 +289,8 @@ def score_documents(docs: DataFrame, learns: Column, states: int = 8, rounds: in
 
     # What shared classes hold: all their words less those with classes of their own.
     own = frequent.classes < OWN_CLASSES
-    shared = counts.join(
-        docs.sparkSession.createDataFrame([(int(w),) for w in frequent.words[own]], "word long"), "word", "left_anti"
-    )
+    named = docs.sparkSession.createDataFrame(pd.DataFrame({"word": frequent.words[own]}), "word long")
+    shared = counts.join(named, "word", "left_anti")
     class_counts, class_words = np.zeros(CLASSES), np.zeros(CLASSES)
     for number, n, words in shared.groupBy("class").agg(F.sum("n"), F.count("*")).collect():
         class_counts[number], class_words[number] = n, words
