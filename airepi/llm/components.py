@@ -32,6 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = links.toDF("a", "b").where("a <> b")
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    links = stored(links, "links")
     seen = None
     while True:
         links = stored(_small_star(_large_star(links)).distinct(), "links")

@@ -16,8 +16,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in a training order that meets the sources' target weights."""
-    mixed = mixing.mix_sources(read_table(spark, data_dir, "documents"))
-    return mixed.select("doc.doc_id", "source", "block", "release", "deadline", "slot", "position")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source")
+    return mixing.mix_sources(docs).select("doc.doc_id", "source", "block", "release", "deadline", "slot", "position")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
