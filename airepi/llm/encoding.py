@@ -6,7 +6,7 @@ piece are written as their bytes, so decoding restores every text exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -80,8 +80,8 @@ def decode_pieces(vocabulary: Vocabulary, pieces: np.ndarray, counts: np.ndarray
     return [data[a:b].replace(SPACE, b" ")[1:] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
 
 
-def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """``doc_id``, ``piece_ids`` and ``restored`` of every document.
+def encode_documents(docs: DataFrame, model_path: str | None = None, carried: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, the columns ``carried`` along, ``piece_ids`` and ``restored`` of every document.
 
     ``restored`` tells whether decoding the ids gives the text again, byte for
     byte. Null and empty texts have no pieces. Repeated rows are encoded one by
@@ -89,6 +89,7 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
     driver (see ``load_vocabulary``) and sent along, about 2 MB.
     """
     vocabulary = load_vocabulary(model_path)
+    names = ["doc_id", *carried]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
@@ -97,15 +98,15 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
             offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [
-                    rows.column(0),
+                    *rows.columns[:-1],
                     pa.ListArray.from_arrays(offsets, pa.array(pieces)),
                     pa.array([a == b for a, b in zip(texts, restored, strict=True)]),
                 ],
-                names=["doc_id", "piece_ids", "restored"],
+                names=[*names, "piece_ids", "restored"],
             )
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, piece_ids array<int>, restored boolean")
+    fields = ", ".join(f"{name} {docs.schema[name].dataType.simpleString()}" for name in names)
+    return docs.select(*names, "text").mapInArrow(run, f"{fields}, piece_ids array<int>, restored boolean")
 
 
 def decode_documents(encoded: DataFrame, model_path: str | None = None) -> DataFrame:

@@ -34,8 +34,13 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document's id and pieces, in the order of the mix."""
-    return encoding.encode_documents(docs)
+    """Every document's id, ``position`` in the mix and pieces, in the order of the mix.
+
+    Stored rows come back in any order, so the positions are worked out again;
+    they depend on the documents' ids and sources alone.
+    """
+    placed = mixing.mix_sources(docs.select("doc_id", "source", "text")).orderBy("position")
+    return encoding.encode_documents(placed.select("doc.doc_id", "position", "doc.text"), carried=["position"])
 
 
 STAGES = [
