@@ -17,10 +17,13 @@ from airepi.llm.tables import text_slices
 
 
 def split_words(text: bytes) -> list[bytes]:
-    """A text's words: each starts with a space marker; line ends stand alone."""
+    """A text's words, each with all space markers before it; line ends stand alone."""
     if not text:
         return []
-    marked = (SPACE + text.replace(b" ", BREAK + SPACE)).replace(b"\n", BREAK + b"\n" + BREAK)
+    marked = SPACE + text.replace(b" ", BREAK + SPACE)
+    for _ in range(2):  # matches share a marker, so one pass joins every other pair
+        marked = marked.replace(SPACE + BREAK + SPACE, SPACE + SPACE)
+    marked = marked.replace(b"\n", BREAK + b"\n" + BREAK)
     return [w for w in marked.split(BREAK) if w]
 
 

@@ -1,8 +1,9 @@
 """A vocabulary of text pieces in a double-array trie, and lattices of all segmentations.
 
-A word is a space marker and the bytes up to the next one. No piece used here
-has a marker or a line end inside, so a text's segmentations are those of its words, and every
-distinct word is worked out once. The steps run over many words at a time.
+A word is a run of space markers and the bytes up to the next one. No piece used
+here has a marker after another character or a line end inside, so a text's
+segmentations are those of its words, and every distinct word is worked out
+once. The steps run over many words at a time.
 """
 
 from __future__ import annotations
@@ -125,7 +126,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
         texts[i] = text
         if len(text) == 1:
             of_byte[text[0]] = i
-        elif SPACE not in text[1:] and b"\n" not in text:
+        elif SPACE not in text.lstrip(SPACE) and b"\n" not in text:
             keys[text] = i
     return Vocabulary(texts, scores, of_byte, build_trie(keys))
 

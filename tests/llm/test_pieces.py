@@ -4,7 +4,7 @@ from text_samples import ODD_TEXTS, documents, prose
 
 from airepi.llm import encoding, language, pieces
 
-WORDS = ["Hello world", "  a\t\n\n ▁x😀 é", "internationalization", "Übergrößen, naïve!", "a", prose(3, 30)]
+WORDS = ["Hello world", "if a:\n" + " " * 16 + "b  =   1" + " " * 37 + "# c\n  ", "  a\t\n\n ▁x😀 é", "internationalization", "Übergrößen, naïve!", "a", prose(3, 30)]
 
 
 @pytest.fixture(scope="module")
@@ -14,7 +14,7 @@ def vocabulary():
 
 @pytest.fixture(scope="module")
 def by_text(vocabulary):
-    found = {t: i for i, t in enumerate(vocabulary.texts) if len(t) > 1 and pieces.SPACE not in t[1:] and b"\n" not in t}
+    found = {t: i for i, t in enumerate(vocabulary.texts) if len(t) > 1}
     return found | {bytes([b]): int(i) for b, i in enumerate(vocabulary.of_byte)}
 
 
@@ -37,13 +37,18 @@ def test_trie_finds_every_key_and_nothing_else():
 
 def test_viterbi_finds_the_best_of_all_segmentations(vocabulary, by_text):
     for text in WORDS:
-        for word in encoding.split_words(text.encode()):
-            best = [0.0] + [-np.inf] * len(word)
-            for end in range(1, len(word) + 1):
-                best[end] = max(best[i] + vocabulary.scores[by_text[word[i:end]]] for i in range(end) if word[i:end] in by_text)
-            found, _ = encoding.best_pieces(vocabulary, [word])
-            assert b"".join(vocabulary.texts[i] for i in found) == word
-            assert vocabulary.scores[found].sum() == pytest.approx(best[-1])
+        whole = pieces.SPACE + text.encode().replace(b" ", pieces.SPACE)
+        best = [0.0] + [-np.inf] * len(whole)
+        for end in range(1, len(whole) + 1):
+            best[end] = max(best[i] + vocabulary.scores[by_text[whole[i:end]]] for i in range(end) if whole[i:end] in by_text)
+        found, _ = encoding.encode_texts(vocabulary, [text.encode()])
+        assert b"".join(vocabulary.texts[i] for i in found) == whole
+        assert vocabulary.scores[found].sum() == pytest.approx(best[-1])
+
+
+def test_runs_of_spaces_are_single_pieces(vocabulary):
+    found, _ = encoding.encode_texts(vocabulary, [b" " * 15])
+    assert [vocabulary.texts[i] for i in found] == [pieces.SPACE * 16]
 
 
 def test_forward_sums_over_all_segmentations(vocabulary, by_text):
