@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airepi.llm.tables import stored, text_slices
+from airepi.llm.tables import keyed_rows, stored, text_slices, without_rows
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 CHUNK_BYTES = 1 << 16
@@ -107,41 +107,46 @@ def text_fingerprints(docs: DataFrame) -> DataFrame:
     )
 
 
-def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """Groups of documents whose texts are equal but for white space.
-
-    Returns one row per document: ``doc_id``, ``keep_id`` (the member with the
-    longest original text, then the smallest id), ``group_size``, ``kept`` and
-    ``text_sha256`` of the reduced text. A null text counts as empty, and empty
-    texts form a group like any other. Rows that repeat a ``doc_id`` count as
-    members of their own. An empty table gives an empty result; columns other
-    than ``doc_id`` and ``text`` are not read.
-
-    A group's rows are combined before the shuffle, so its size does not
-    matter; only groups of two or more are joined back.
-    """
-    prints = stored(text_fingerprints(docs), "fingerprints")
+def _groups(prints: DataFrame) -> DataFrame:
+    """``exact_duplicates`` from stored fingerprints with a ``row_key``, which is kept."""
     same = ["fingerprint", "n_bytes", "chunks"]
+    rank = F.struct((-F.col("n_chars")).alias("rank"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
     groups = (
         prints.groupBy(*same)
-        .agg(
-            F.min(F.struct((-F.col("n_chars")).alias("rank"), "doc_id")).alias("best"),
-            F.count("*").alias("group_size"),
-        )
+        .agg(F.min(rank).alias("best"), F.count("*").alias("group_size"))
         .where("group_size > 1")
-        .select(*same, F.col("best.doc_id").alias("keep_id"), "group_size")
+        .select(*same, F.col("best.doc_id").alias("keep_id"), F.col("best.row_key").alias("keep_key"), "group_size")
     )
     return prints.join(groups, same, "left").select(
+        "row_key",
         "doc_id",
         F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        (F.col("group_size").isNull() | F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"),
+        (F.col("group_size").isNull() | (F.col("row_key") == F.col("keep_key"))).alias("kept"),
         "text_sha256",
     )
 
 
+def exact_duplicates(docs: DataFrame) -> DataFrame:
+    """Groups of documents whose texts are equal but for white space.
+
+    Returns one row per document: ``doc_id``, ``keep_id`` (the member with the
+    longest original text, then the smallest id), ``group_size``, ``kept`` and
+    ``text_sha256`` of the reduced text. A null text counts as empty, and empty
+    texts form a group like any other. Rows that repeat a ``doc_id`` or have none
+    count as members of their own, and one row of a group is kept. An empty table gives an empty result; columns other
+    than ``doc_id`` and ``text`` are not read.
+
+    A group's rows are combined before the shuffle, so its size does not
+    matter; only groups of two or more are joined back.
+    """
+    prints = text_fingerprints(docs).withColumn("row_key", F.monotonically_increasing_id())
+    return _groups(stored(prints, "fingerprints")).drop("row_key")
+
+
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that ``exact_duplicates`` does not keep."""
-    return docs.join(exact_duplicates(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(
-        *docs.columns
-    )
+    """``docs`` with one row of each group of ``exact_duplicates``."""
+    keyed = keyed_rows(docs)
+    named = keyed.select(F.struct("row_key", "doc.doc_id").alias("doc_id"), "doc.text")
+    prints = text_fingerprints(named).select("*", "doc_id.row_key").withColumn("doc_id", F.col("doc_id.doc_id"))
+    return without_rows(keyed, _groups(stored(prints, "fingerprints")).where("NOT kept").select("row_key"))

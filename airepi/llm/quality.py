@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airepi.llm.tables import stored, text_slices
+from airepi.llm.tables import keyed_rows, stored, text_slices, without_rows
 
 ORDER = 4
 CLASS_BITS = 6
@@ -257,5 +257,6 @@ def quality_verdicts(
 
 def keep_good_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` without the documents that ``quality_verdicts`` rejects."""
-    rejected = quality_verdicts(docs, **options).where("NOT kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    keyed = keyed_rows(docs)
+    verdicts = quality_verdicts(keyed.select(F.col("row_key").alias("doc_id"), "doc.lang", "doc.text"), **options)
+    return without_rows(keyed, verdicts.where("NOT kept").select(F.col("doc_id").alias("row_key")))

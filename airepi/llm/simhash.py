@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airepi.llm.components import connected_components
-from airepi.llm.tables import stored, text_slices
+from airepi.llm.tables import keyed_rows, stored, text_slices, without_rows
 
 BITS = 64
 SEED = 42
@@ -315,7 +315,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with one document, that of the smallest id, of each group of near duplicates."""
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    dropped = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row, that of the smallest id, of each group of near duplicates."""
+    keyed = keyed_rows(docs)
+    groups = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "doc.text"), shingle_words, max_bits)
+    ids = keyed.select("row_key", "doc.doc_id")
+    kept = (
+        groups.select(F.col("doc_id").alias("row_key"), "component_id")
+        .join(ids, "row_key")
+        .groupBy("component_id")
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("best"))
+        .select("best.row_key")
+    )
+    return without_rows(keyed, ids.select("row_key").join(kept, "row_key", "left_anti"))

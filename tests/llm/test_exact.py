@@ -2,6 +2,8 @@ import hashlib
 import re
 from functools import reduce
 
+import pytest
+from pyspark.sql import functions as F
 from text_samples import ODD_TEXTS, documents, prose
 
 from airepi.llm import exact
@@ -50,3 +52,19 @@ def test_dropping_keeps_columns_and_one_of_each_group(spark):
 
 def test_empty_table(spark):
     assert exact.exact_duplicates(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("from_files", [False, True])
+def test_one_row_is_kept_of_repeated_rows_and_missing_ids(spark, tmp_path, from_files):
+    docs = documents(spark, ["a b", "ab", "c", "d", "d", "e"]).replace({4: 2}, subset=["doc_id"])
+    docs = docs.withColumn("doc_id", F.when(F.col("text").isin("ab", "e"), None).otherwise(F.col("doc_id")))
+    twice = docs.union(docs)
+    assert exact.exact_duplicates(twice).where("kept").count() == 4
+    # "c" and a copy of "d" share the id 2; "ab" and "e" have none.
+    rows = twice
+    if from_files:
+        rows.write.parquet(f"{tmp_path}/rows")
+        rows = spark.read.parquet(f"{tmp_path}/rows")
+        assert exact.drop_exact_duplicates(spark.read.parquet(*[f"{tmp_path}/rows"] * 2)).count() == 4
+    kept = exact.drop_exact_duplicates(rows).select("doc_id", "text").collect()
+    assert sorted(map(str, map(tuple, kept))) == ["(0, 'a b')", "(2, 'c')", "(2, 'd')", "(None, 'e')"]

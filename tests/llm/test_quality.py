@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from text_samples import ODD_TEXTS, documents, prose
 
 from airepi.llm import quality
@@ -64,3 +65,15 @@ def test_null_languages_columns_and_empty_table(spark):
     kept = quality.keep_good_documents(docs)
     assert kept.columns == docs.columns and kept.count() == 9
     assert quality.quality_verdicts(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("from_files", [False, True])
+def test_rejected_rows_do_not_take_others_of_their_id_along(spark, tmp_path, from_files):
+    docs = documents(spark, [prose(i, 50) for i in range(9)] + ["short"]).replace({9: 3}, subset=["doc_id"])
+    unnamed = docs.where("text = 'short'").withColumn("doc_id", F.lit(None).cast("long"))
+    rows = docs.union(unnamed)
+    if from_files:
+        rows.write.parquet(f"{tmp_path}/rows")
+        rows = spark.read.parquet(f"{tmp_path}/rows")
+    kept = quality.keep_good_documents(rows).collect()
+    assert sorted(r.text for r in kept) == sorted(prose(i, 50) for i in range(9))

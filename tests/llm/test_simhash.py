@@ -113,3 +113,15 @@ def test_dropping_and_empty_table(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 2]
     assert simhash.near_duplicates(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("from_files", [False, True])
+def test_one_row_is_kept_of_repeated_rows_and_missing_ids(spark, tmp_path, from_files):
+    docs = documents(spark, [prose(1, 300), prose(2, 300), prose(3, 300), prose(3, 300)]).replace({3: 1}, subset=["doc_id"])
+    unnamed = docs.where("doc_id = 0").withColumn("doc_id", F.lit(None).cast("long"))
+    rows = docs.union(docs).union(unnamed).union(unnamed)
+    if from_files:
+        rows.write.parquet(f"{tmp_path}/rows")
+        rows = spark.read.parquet(f"{tmp_path}/rows")
+    kept = simhash.drop_near_duplicates(rows).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept)) == sorted([(0, prose(1, 300)), (1, prose(2, 300)), (1, prose(3, 300))])
