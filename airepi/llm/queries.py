@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airepi.llm import encoding, exact, language, markov, mixing, privacy, quality, simhash, toxicity, webpages
+from airepi.llm import (
+    encoding,
+    exact,
+    language,
+    markov,
+    merges,
+    mixing,
+    privacy,
+    quality,
+    repetition,
+    search,
+    simhash,
+    toxicity,
+    webpages,
+)
 from airepi.llm.tables import read_table
 
 
@@ -80,3 +94,38 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = webpages.main_texts(read_table(spark, data_dir, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_repeated")
+
+
+def merge_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document in byte-pair tokens: their number, and digests of the ids and of the text that they give."""
+    encoded = merges.encode_documents(read_table(spark, data_dir, "documents"))
+    return merges.decode_documents(encoded).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: their number, the longest one, and digests of all and of the text without repeats."""
+    found = repetition.repeated_runs(docs)
+    rank = F.transform("runs", lambda r: F.struct(-r["length"], r["start"], r["period"], r["length"].alias("length")))
+    longest = found.select("*", F.array_min(rank).alias("longest"))
+    entry = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    lines = F.array_join(F.transform(entry, lambda line: F.concat(line, F.lit("\n"))), "")
+    return longest.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.floor(1000 * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
