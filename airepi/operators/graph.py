@@ -1,6 +1,6 @@
-"""Graph ranking on DataFrames: weighted PageRank by power iteration.
+"""Graphs as DataFrames: weighted PageRank by power iteration, shortest distances by relaxation.
 
-Each iteration is one join of the current ranks with the edge list on the
+Each iteration of the ranking is one join of the current ranks with the edge list on the
 source node and one aggregation by target node, so work per iteration is
 linear in edges and nodes. Ranks are persisted every iteration and
 checkpointed to the shared folder every ``checkpoint_every`` iterations,
@@ -88,3 +88,30 @@ def weighted_pagerank(
             return settled
     ranks.unpersist()
     raise RuntimeError(f"ranks still change by {stats['change']:.3g} after {max_iter} iterations; the limit is {tol:.3g}")
+
+
+def shortest_distances(edges: DataFrame, source: DataFrame) -> DataFrame:
+    """Length of the shortest path from the nodes of ``source`` to every node they reach.
+
+    ``edges`` has columns src, dst and length (above 0), ``source`` a column node.
+    Every round follows the edges that leave nodes whose distance has just
+    fallen, so the work is done when none falls any more: after at most as many
+    rounds as the longest of the shortest paths has edges.
+    """
+    shared_dir(edges.sparkSession)
+    links = edges.select("src", "dst", "length").checkpoint(eager=True)
+    known = source.select("node", F.lit(0.0).alias("distance")).distinct().checkpoint(eager=True)
+    moved = known
+    while not moved.isEmpty():
+        reached = (
+            moved.join(links, F.col("node") == F.col("src"))
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.min(F.col("distance") + F.col("length")).alias("found"))
+        )
+        merged = known.join(reached, "node", "full").select(
+            "node",
+            F.least("distance", "found").alias("distance"),
+            (F.col("distance").isNull() | (F.col("found") < F.col("distance"))).alias("fell"),
+        ).checkpoint(eager=True)
+        known, moved = merged.select("node", "distance"), merged.where("fell").select("node", "distance")
+    return known

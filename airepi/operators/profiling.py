@@ -1,10 +1,10 @@
-"""Table profiles for validating a landing: null counts and repeated records."""
+"""Table profiles for validating a landing: null counts, repeated records and fingerprints of contents."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -40,3 +40,14 @@ def repeated_records(df: DataFrame, record_columns: Sequence[str], extra_aggs: S
         .agg(F.count(F.lit(1)).alias("copies"), *extra_aggs)
         .where(F.col("copies") > 1)
     )
+
+
+def content_fingerprint(columns: Sequence[str]) -> Column:
+    """Aggregate that is equal for groups holding the same rows equally often, in whatever order.
+
+    It adds up two independent 64-bit hashes of each row. Nulls are hashed as such,
+    so a null and an empty text differ.
+    """
+    values = [value for c in columns for value in (F.col(c).isNull(), F.col(c))]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")).cast("string") for seed in (1, 2)]
+    return F.concat_ws(":", F.count(F.lit(1)), *sums)

@@ -8,17 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airepi import functions as fn
 from airepi.schemas import REPORT_GATE
 
-CONSTRAINT_REPORT = "table_name STRING, column_name STRING, null_violations BIGINT, width_violations BIGINT"
-
 
 class DataQualityError(ValueError):
-    """A quality gate failed; later steps of the load must not run."""
+    """A quality gate failed; later steps of the load must not run.
+
+    ``counts`` holds what was counted, for gates that look at declared rules.
+    """
+
+    def __init__(self, message: str, counts: dict[str, int] | None = None):
+        super().__init__(message)
+        self.counts = counts or {}
 
 
 def check_not_empty(spark: SparkSession, tables: Iterable[tuple[str, DataFrame]]) -> DataFrame:
@@ -64,6 +69,26 @@ def check_unique_keys(tables: Sequence[tuple[str, DataFrame, str]]) -> DataFrame
     return report
 
 
+def constraint_counts(spec: dict[str, tuple[int | None, bool]]) -> list[Column]:
+    """Aggregates that count each column's violations, as ``<column>__nulls`` and ``<column>__wide``."""
+    aggs = []
+    for column, (width, not_null) in spec.items():
+        c = F.col(column)
+        if not_null:
+            aggs.append(F.count_if(c.isNull()).alias(f"{column}__nulls"))
+        if width is not None:
+            aggs.append(F.count_if(fn.byte_length(c.cast("string")) > width).alias(f"{column}__wide"))
+    return aggs
+
+
+def fail_on_violations(table_name: str, counts: dict[str, int]) -> None:
+    """Raise when any count of :func:`constraint_counts` is above 0."""
+    bad = {name: n for name, n in counts.items() if n and name.endswith(("__nulls", "__wide"))}
+    if bad:
+        detail = ", ".join(f"{name.replace('__nulls', ': nulls').replace('__wide', ': too wide')} {n}" for name, n in bad.items())
+        raise DataQualityError(f"Constraint check failed for {table_name}: {detail}", counts)
+
+
 def constraint_report(table_name: str, df: DataFrame, spec: dict[str, tuple[int | None, bool]]) -> DataFrame:
     """NOT NULL and width violations of one table, computed in a single pass.
 
@@ -71,14 +96,10 @@ def constraint_report(table_name: str, df: DataFrame, spec: dict[str, tuple[int
     output row per listed column: table_name, column_name, null_violations,
     width_violations.
     """
-    aggs = []
-    for column, (width, not_null) in spec.items():
-        c = F.col(column)
-        nulls = F.count_if(c.isNull()) if not_null else F.lit(0)
-        wide = F.count_if(fn.byte_length(c.cast("string")) > width) if width is not None else F.lit(0)
-        aggs.append(nulls.cast("bigint").alias(f"{column}__nulls"))
-        aggs.append(wide.cast("bigint").alias(f"{column}__wide"))
-    counts = df.agg(*aggs)
+    counts = df.agg(*constraint_counts(spec))
+    counted = [F.col(c) if c in counts.columns else F.lit(0).cast("bigint").alias(c)
+               for column in spec for c in (f"{column}__nulls", f"{column}__wide")]
+    counts = counts.select(*counted)
     rows = F.array(
         *[
             F.struct(
@@ -91,18 +112,3 @@ def constraint_report(table_name: str, df: DataFrame, spec: dict[str, tuple[int
         ]
     )
     return counts.select(F.inline(rows))
-
-
-def check_constraints(table_name: str, df: DataFrame, spec: dict[str, tuple[int | None, bool]]) -> DataFrame:
-    """Raise when any declared constraint of ``table_name`` is violated; return the report.
-
-    The report (one row per constrained column) is computed once, in one pass.
-    """
-    rows = constraint_report(table_name, df, spec).collect()
-    bad = [r for r in rows if r["null_violations"] > 0 or r["width_violations"] > 0]
-    if bad:
-        detail = ", ".join(
-            f"{r['column_name']}: {r['null_violations']} nulls, {r['width_violations']} too wide" for r in bad
-        )
-        raise DataQualityError(f"Constraint check failed for {table_name}: {detail}")
-    return df.sparkSession.createDataFrame(rows, CONSTRAINT_REPORT)

@@ -147,7 +147,9 @@ def paired_series(arrivals: DataFrame, country_covid: DataFrame, lag_days: int =
     )
     return x.join(
         y, (x["country_iso2"] == y["y_country"]) & (F.date_add(x["day"], lag_days) == y["y_day"])
-    ).select("country_iso2", F.col("arrivals").cast("double").alias("x"), F.col("new_cases").cast("double").alias("y"))
+    ).select(
+        "country_iso2", "fk_date", F.col("arrivals").cast("double").alias("x"), F.col("new_cases").cast("double").alias("y")
+    )
 
 
 def cases_arrivals_correlation(arrivals: DataFrame, country_covid: DataFrame) -> DataFrame:

@@ -80,9 +80,13 @@ def append_new(wh: Warehouse, table: str, rows: DataFrame, key: str) -> None:
     wh.append(table, rows)
 
 
-def load_dimensions(spark: SparkSession, wh: Warehouse) -> None:
-    """Calendar view, then append new countries, airports and airlines (independent loads)."""
+def load_dimensions(spark: SparkSession, wh: Warehouse, flights: DataFrame | None = None) -> None:
+    """Calendar view, then append new countries, airports and airlines (independent loads).
+
+    Airlines come from ``flights``, by default from all staged ones.
+    """
     read = wh.read
+    flights = read("flights_staging") if flights is None else flights
     run_together(
         [
             lambda: wh.overwrite("v_dim_date", dimensions.dim_date(spark)),
@@ -93,7 +97,7 @@ def load_dimensions(spark: SparkSession, wh: Warehouse) -> None:
                 wh, "dim_airport", dimensions.new_airports(read("airports_staging"), read("dim_airport")), "code"
             ),
             lambda: append_new(
-                wh, "dim_airline", dimensions.new_airlines(read("flights_staging"), read("dim_airline")), "code"
+                wh, "dim_airline", dimensions.new_airlines(flights, read("dim_airline")), "code"
             ),
         ]
     )
@@ -139,6 +143,23 @@ def stage_day_keyed_flights(feeds: Feeds, wh: Warehouse, set_aside: bool) -> Non
     wh.overwrite("flights_staging", flights)
 
 
+def check_staging(spark: SparkSession, wh: Warehouse) -> None:
+    """Fail if flights, case reports or vaccinations are empty."""
+    check_not_empty(spark, [(t, wh.read(t)) for t in ("flights_staging", "covid_staging", "vaccination_staging")])
+
+
+def check_dimensions(spark: SparkSession, wh: Warehouse) -> None:
+    """Fail if a dimension is empty or repeats a key."""
+    keys = {"dim_country": "iso2", "dim_airport": "code", "dim_airline": "code"}
+    check_not_empty(spark, [(t, wh.read(t)) for t in keys])
+    check_unique_keys([(t, wh.read(t), key) for t, key in keys.items()])
+
+
+def check_facts(spark: SparkSession, wh: Warehouse) -> None:
+    """Fail if a fact is empty."""
+    check_not_empty(spark, [(t, wh.read(t)) for t in FACT_TABLES])
+
+
 def build_warehouse(
     spark: SparkSession,
     feeds: Feeds,
@@ -157,6 +178,9 @@ def build_warehouse(
     twice. Facts are replaced unless ``append_facts``. A flight whose arrival
     time is not a date fails the load; with ``set_aside_malformed`` such rows
     are stored in ``flights_rejected`` and counted in the report.
+
+    Flights that come with their ``source_file`` are recorded by file, so that
+    :func:`airepi.plans.delta.load_delta` can add later files.
     """
     if stop_after is not None and stop_after not in STAGES:
         raise ValueError(f"unknown stage {stop_after!r}; expected one of {STAGES}")
@@ -165,19 +189,18 @@ def build_warehouse(
         stage_day_keyed_flights(feeds, wh, set_aside_malformed)
         stage_feeds(feeds, wh)
 
-    def dimension_gate() -> None:
-        keys = {"dim_country": "iso2", "dim_airport": "code", "dim_airline": "code"}
-        check_not_empty(spark, [(t, wh.read(t)) for t in keys])
-        check_unique_keys([(t, wh.read(t), key) for t, key in keys.items()])
+    def finish() -> None:
+        check_facts(spark, wh)
+        if "source_file" in feeds.flights.columns:
+            wh.record_files(feeds.flights.select("source_file").distinct(), "done", mode="overwrite")
 
-    filled = ("flights_staging", "covid_staging", "vaccination_staging")
     steps: list[Callable[[], object]] = [
         stage_all,
-        lambda: check_not_empty(spark, [(t, wh.read(t)) for t in filled]),
+        lambda: check_staging(spark, wh),
         lambda: load_dimensions(spark, wh),
-        dimension_gate,
+        lambda: check_dimensions(spark, wh),
         lambda: load_facts(wh, append_facts),
-        lambda: check_not_empty(spark, [(t, wh.read(t)) for t in FACT_TABLES]),
+        finish,
     ]
     finished = wh.finished_stages(load) if load else set()
     tables = ["flights_rejected"] if set_aside_malformed else []

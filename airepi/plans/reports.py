@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from airepi import functions as fn
 from airepi.plans.analyses import arrivals_vs_2019, daily_cases
 from airepi.plans.dimensions import calendar_columns
-from airepi.plans.facts import vaccinations_by_iso2
+from airepi.operators.graph import shortest_distances
+from airepi.operators.relational import count_distinct_by
+from airepi.plans.facts import vaccinations_by_iso2, with_arrival_day
 
 REASONS = ["no_destination", "no_arrival_time", "bad_arrival_time", "unknown_airport", "no_country", "loaded"]
 
@@ -232,3 +234,60 @@ def cases_forecast(country_covid: DataFrame, month: str, damping: float = 0.3) -
     trend = F.pow(weekly, damping * (1 - F.pow(F.lit(damping), ahead)) / (1 - damping))
     value = F.get("last_week", F.weekday("date")) * trend
     return days.select("country_iso2", "date", F.greatest(value, F.lit(0.0)).alias("predicted"))
+
+
+def airport_versions(snapshots: DataFrame) -> DataFrame:
+    """Per airport code, its country and type in each snapshot of the airport list, oldest first.
+
+    Of different rows for a code in one snapshot, the first by id, type and country counts, nulls last.
+    """
+    order = [value for c in ("id", "type", "iso_country") for value in (F.col(c).isNull(), F.col(c))]
+    listed = (
+        snapshots.where("ident IS NOT NULL")
+        .groupBy(F.col("ident").alias("airport_code"), fn.date_key("snapshot_date").alias("since"))
+        .agg(F.min_by(F.struct(F.col("iso_country").alias("country_iso2"), "type"), F.struct(*order)).alias("airport"))
+    )
+    return listed.groupBy("airport_code").agg(
+        F.array_sort(F.collect_list(F.struct("since", "airport"))).alias("versions")  # one per snapshot
+    )
+
+
+def arrivals_with_airport_history(flights_staging: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Distinct aircraft per day and airport, with the airport's country and type as they were on that day.
+
+    The latest snapshot up to the day counts, and the first one for earlier days.
+    Flights are counted first; each count then meets the one row that holds its
+    airport's whole history, so nothing is multiplied.
+    """
+    flights = with_arrival_day(flights_staging).withColumnRenamed("arrival_airport_id", "airport_code")
+    counts = count_distinct_by(flights, ["fk_date", "airport_code"], "transponder_id", "nr_arrivals")
+    by_then = F.filter("versions", lambda version: version["since"] <= F.col("fk_date"))
+    valid = F.coalesce(F.try_element_at(by_then, F.lit(-1)), F.get("versions", F.lit(0)))["airport"]
+    return counts.join(airport_versions(snapshots), "airport_code").select(
+        "fk_date", "airport_code", valid["country_iso2"].alias("country_iso2"), valid["type"].alias("type"), "nr_arrivals"
+    )
+
+
+def epidemic_flight_distance(route_traffic: DataFrame, country_covid: DataFrame, year: int = 2019) -> DataFrame:
+    """How far each country was by air traffic from where the epidemic began, beside its first reported cases.
+
+    A route is the shorter the larger its share of all traffic that leaves its
+    country, and an epidemic tends to arrive in the order of these distances.
+    Countries that no route leads to have none.
+    """
+    routes = (
+        route_traffic.where((F.col("origin_iso2") != F.col("dest_iso2")) & F.col("fk_date").between(year * 10000, year * 10000 + 9999))
+        .groupBy(F.col("origin_iso2").alias("src"), F.col("dest_iso2").alias("dst"))
+        .agg(F.sum("nr_planes").alias("planes"))
+        .where("planes > 0")
+    )
+    share = F.col("planes") / F.sum("planes").over(Window.partitionBy("src"))
+    edges = routes.select("src", "dst", (1 - F.log(share)).alias("length")).checkpoint(eager=True)
+    nodes = edges.select(F.col("src").alias("country_iso2")).union(edges.select("dst")).distinct()
+    first = country_covid.groupBy("country_iso2").agg(fn.date_of_key(F.min("fk_date")).alias("first_cases"))
+    countries = nodes.join(first, "country_iso2", "left").checkpoint(eager=True)
+    began = countries.where("first_cases IS NOT NULL").orderBy("first_cases", "country_iso2").limit(1)
+    distances = shortest_distances(edges, began.select(F.col("country_iso2").alias("node")))
+    return countries.join(distances.withColumnRenamed("node", "country_iso2"), "country_iso2", "left").select(
+        "country_iso2", "distance", "first_cases"
+    )

@@ -2,22 +2,24 @@
 
 Staging tables are replaced on every load, dimensions only ever receive new
 rows, and facts are partitioned by month so a month can be replaced alone.
-Every write of a table with declared constraints is checked first.
+A table with declared constraints is first written aside, which also checks
+it, and replaced only if it breaks none; until then the old rows stay readable.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from airepi import functions as fn
-from airepi.operators.quality import check_constraints
-from airepi.schemas import TABLE_SCHEMAS, WAREHOUSE_SPEC
+from airepi.operators.quality import constraint_counts, fail_on_violations
+from airepi.schemas import LOAD_LEDGER, TABLE_SCHEMAS, WAREHOUSE_SPEC
 from airepi.session import path_exists
 
 # Tables stored in one folder per yyyyMM month, with the column the month comes from.
@@ -26,9 +28,12 @@ MONTH_SOURCE = {
     "f_airlineflights": "fk_date",
     "f_countrycovid": "fk_date",
     "f_socialdaily": "fk_date",
+    "aircraft_summaries": "fk_date",
     "flights_staging": "arrival_at",
 }
 MONTH_PARTITIONED = set(MONTH_SOURCE)
+# Tables that are made by their own jobs only.
+NOT_CREATED = {"v_dim_date", "flights_rejected", "aircraft_summaries"}
 # Aggregated tables are range partitioned on their keys before writing: each task
 # writes a run of consecutive days (few files per month), and a month or a day
 # holding a large share of the rows is still split over many tasks by the
@@ -38,6 +43,7 @@ RANGE_KEYS = {
     "f_airlineflights": ["fk_date", "airline_code", "arrival_code", "departure_code"],
     "f_countrycovid": ["fk_date", "country_iso2"],
     "f_socialdaily": ["fk_date", "country_iso2", "sentiment"],
+    "aircraft_summaries": ["fk_date", "country_iso2", "airport_code"],
 }
 GATHER_BY_MONTH = set(RANGE_KEYS)
 PARTITION_COLUMN = "month"
@@ -105,13 +111,31 @@ class Warehouse:
         """Select the declared columns by name and cast them to the declared types."""
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLE_SCHEMAS[table].fields])
 
-    def _checked(self, table: str, df: DataFrame) -> DataFrame:
+    @contextmanager
+    def _checked(self, table: str, df: DataFrame) -> Iterator[DataFrame]:
+        """The rows of ``df`` to be written, once they are known to break no declared rule.
+
+        They are written aside in one pass that also counts violations, so
+        nothing is cached or computed twice, and readers see none of them if
+        any rule is broken.
+        """
         spec = WAREHOUSE_SPEC.get(table)
         if spec is None:
-            return df
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        check_constraints(table, df, spec)
-        return df
+            yield df
+            return
+        aside = f"{self.root}/_unpublished/{table}-{uuid.uuid4().hex[:12]}"
+        obs = Observation(f"violations_{table}_{uuid.uuid4().hex[:8]}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows"), *constraint_counts(spec)).write.parquet(aside)
+        try:
+            fail_on_violations(table, obs.get)
+            yield self.spark.read.schema(df.schema).parquet(aside)
+        finally:
+            self._delete(aside)
+
+    def _delete(self, path: str) -> None:
+        """Delete a folder that this object has written."""
+        found = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        found.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(found, True)
 
     def _with_month(self, table: str, df: DataFrame) -> DataFrame:
         if table not in MONTH_PARTITIONED:
@@ -123,28 +147,26 @@ class Warehouse:
 
         ``df`` must not read the table it replaces.
         """
-        df = self._checked(table, self._conform(table, df))
-        out = self._with_month(table, df)
-        if table in GATHER_BY_MONTH:
-            out = out.repartitionByRange(*RANGE_KEYS[table]).sortWithinPartitions(*RANGE_KEYS[table])
-        out, obs = self._observed(table, out)
-        writer = out.write.mode("overwrite")
-        if table in MONTH_PARTITIONED:
-            writer = writer.partitionBy(PARTITION_COLUMN)
-        writer.parquet(self.path(table))
+        with self._checked(table, self._conform(table, df)) as rows:
+            out = self._with_month(table, rows)
+            if table in GATHER_BY_MONTH:
+                out = out.repartitionByRange(*RANGE_KEYS[table]).sortWithinPartitions(*RANGE_KEYS[table])
+            out, obs = self._observed(table, out)
+            writer = out.write.mode("overwrite")
+            if table in MONTH_PARTITIONED:
+                writer = writer.partitionBy(PARTITION_COLUMN)
+            writer.parquet(self.path(table))
         self._record(table, "replace", obs)
-        df.unpersist()
 
     def append(self, table: str, df: DataFrame) -> None:
         """Append ``df`` to the table by column name, cast to the declared types (checked first)."""
-        df = self._checked(table, self._conform(table, df))
-        out, obs = self._observed(table, self._with_month(table, df))
-        writer = out.write.mode("append")
-        if table in MONTH_PARTITIONED:
-            writer = writer.partitionBy(PARTITION_COLUMN)
-        writer.parquet(self.path(table))
+        with self._checked(table, self._conform(table, df)) as rows:
+            out, obs = self._observed(table, self._with_month(table, rows))
+            writer = out.write.mode("append")
+            if table in MONTH_PARTITIONED:
+                writer = writer.partitionBy(PARTITION_COLUMN)
+            writer.parquet(self.path(table))
         self._record(table, "append", obs)
-        df.unpersist()
 
     def replace_month(self, table: str, month: int, df: DataFrame) -> None:
         """Replace one month partition of a fact with ``df``; other months are untouched.
@@ -154,36 +176,41 @@ class Warehouse:
         """
         if table not in MONTH_PARTITIONED:
             raise ValueError(f"{table} is not partitioned by month")
-        df = self._checked(table, self._conform(table, df))
-        out, obs = self._observed(table, df)
-        out.write.mode("overwrite").parquet(f"{self.path(table)}/{PARTITION_COLUMN}={month}")
+        with self._checked(table, self._conform(table, df)) as rows:
+            out, obs = self._observed(table, rows)
+            out.write.mode("overwrite").parquet(f"{self.path(table)}/{PARTITION_COLUMN}={month}")
         self._record(table, f"replace month {month}", obs)
-        df.unpersist()
 
-    def replace_months(self, table: str, df: DataFrame) -> None:
-        """Replace exactly the month partitions present in ``df`` (dynamic overwrite)."""
+    def replace_months(self, table: str, df: DataFrame, months: list[int] | None = None) -> None:
+        """Replace exactly the month partitions present in ``df`` (dynamic overwrite).
+
+        Of the given ``months``, those that ``df`` has no rows for are emptied too.
+        """
         if table not in MONTH_PARTITIONED:
             raise ValueError(f"{table} is not partitioned by month")
-        df = self._checked(table, self._conform(table, df))
-        out = self._with_month(table, df)
-        if table in GATHER_BY_MONTH:
-            out = out.repartitionByRange(*RANGE_KEYS[table])
-        out, obs = self._observed(table, out)
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(PARTITION_COLUMN)
-            .parquet(self.path(table))
-        )
+        with self._checked(table, self._conform(table, df)) as rows:
+            if months:
+                present = {r[0] for r in rows.select(month_of(table)).distinct().collect()}
+                for month in set(months) - present:
+                    self.replace_month(table, month, rows.limit(0))
+            out = self._with_month(table, rows)
+            if table in GATHER_BY_MONTH:
+                out = out.repartitionByRange(*RANGE_KEYS[table])
+            out, obs = self._observed(table, out)
+            (
+                out.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(PARTITION_COLUMN)
+                .parquet(self.path(table))
+            )
         self._record(table, "replace months", obs)
-        df.unpersist()
 
     def create_tables(self, tables: list[str] | None = None) -> None:
         """Create each warehouse table as an empty table when it does not exist yet.
 
         Existing tables, and their rows, are left alone.
         """
-        for table in tables or [t for t in TABLE_SCHEMAS if t not in ("v_dim_date", "flights_rejected")]:
+        for table in tables or [t for t in TABLE_SCHEMAS if t not in NOT_CREATED]:
             if not self.exists(table):
                 empty = self.spark.createDataFrame([], self.schema(table))
                 writer = empty.write.mode("overwrite")
@@ -203,13 +230,26 @@ class Warehouse:
         row = self.spark.createDataFrame([(load, stage)], "load STRING, stage STRING")
         row.coalesce(1).write.mode("append").parquet(self.path("load_progress"))
 
+    def record_files(self, names: DataFrame, status: str, mode: str = "append") -> None:
+        """Record landed flight files, given by ``source_file``, as ``started`` or ``done``."""
+        rows = names.select(
+            F.col("source_file").alias("file_name"), F.current_timestamp().alias("loaded_at"), F.lit(status).alias("status")
+        )
+        rows.write.mode(mode).parquet(self.path("loaded_files"))
+
+    def recorded_files(self, status: str) -> DataFrame:
+        """``source_file`` of the flight files recorded with a status."""
+        if self.exists("loaded_files"):
+            ledger = self.spark.read.schema(LOAD_LEDGER).parquet(self.path("loaded_files"))
+        else:
+            ledger = self.spark.createDataFrame([], LOAD_LEDGER)
+        return ledger.where(F.col("status") == status).select(F.col("file_name").alias("source_file")).distinct()
+
     def drop(self, table: str) -> None:
         """Remove a table that this object has written."""
         if not any(entry[0] == table for entry in self.journal):
             raise ValueError(f"{table} was not written here")
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self._delete(self.path(table))
 
     def row_count(self, table: str) -> int:
         return self.read(table).count()

@@ -5,14 +5,15 @@ extra scan, and it would turn text timestamps into session-zone timestamps and
 hex transponder ids such as ``400e12`` into doubles.
 
 ``WAREHOUSE_SPEC`` lists, per warehouse table, the columns with a declared
-text width (counted in UTF-8 bytes) or a NOT NULL constraint; the quality gate
-``check_constraints`` enforces it before a table is written.
+text width (counted in UTF-8 bytes) or a NOT NULL constraint; every write of a
+table enforces them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BinaryType,
     BooleanType,
     DateType,
     DoubleType,
@@ -29,12 +30,13 @@ _TYPES = {
     "STRING": StringType(),
     "INT": IntegerType(),
     "BIGINT": LongType(),
+    "BINARY": BinaryType(),
     "DOUBLE": DoubleType(),
 }
 
 
 def _struct(spec: str) -> StructType:
-    """A flat schema from ``"name TYPE, name TYPE"`` with the four types above; all nullable."""
+    """A flat schema from ``"name TYPE, name TYPE"`` with the types above; all nullable."""
     fields = []
     for item in spec.split(","):
         name, type_name = item.split()
@@ -122,6 +124,9 @@ LOAD_LEDGER = StructType(
     ]
 )
 
+# A ledger that also keeps what each file held, whatever the order of its rows.
+FILE_LEDGER = StructType(LOAD_LEDGER.fields + [StructField("fingerprint", StringType())])
+
 # Staging tables, columns in load order.
 FLIGHTS_STAGING = _struct(
     "callsign STRING, transponder_id STRING, aircraft_id STRING, aircraft_type STRING, "
@@ -187,6 +192,9 @@ F_COUNTRY_COVID = _struct(
 
 F_SOCIAL_DAILY = _struct("fk_date INT, country_iso2 STRING, sentiment STRING, n_posts BIGINT")
 
+# One mergeable summary of the aircraft that arrived at each airport on each day.
+AIRCRAFT_SUMMARIES = _struct("fk_date INT, country_iso2 STRING, airport_code STRING, aircraft BINARY")
+
 # Declared constraints per warehouse table: column -> (width in bytes or None, not null).
 # Bare text columns carry no declared width and are not listed.
 WAREHOUSE_SPEC: dict[str, dict[str, tuple[int | None, bool]]] = {
@@ -253,6 +261,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "f_airlineflights": F_AIRLINE_FLIGHTS,
     "f_countrycovid": F_COUNTRY_COVID,
     "f_socialdaily": F_SOCIAL_DAILY,
+    "aircraft_summaries": AIRCRAFT_SUMMARIES,
 }
 
 REPORT_ROW_COUNT = _struct("table_name STRING, row_count BIGINT")

@@ -11,6 +11,7 @@ import duckdb
 TABLES = [
     "flights",
     "airports",
+    "airport_snapshots",
     "countries",
     "case_reports",
     "vaccinations",

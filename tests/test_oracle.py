@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import pytest
 
-from airepi.jobs import analyses, inspection, model, steps
+from airepi.jobs import analyses, inspection, model, reports, steps
 from table_rows import assert_same_rows
 
 
 def _pairs():
-    for module in (model, analyses, inspection, steps):
+    for module in (model, analyses, inspection, reports, steps):
         for name in dir(module):
             if not name.endswith("_SQL") or name.startswith("_"):
                 continue
