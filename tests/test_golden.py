@@ -91,11 +91,11 @@ VACCINATIONS = [
 ]
 
 
-def feeds(spark, flights=FLIGHTS, airports=AIRPORTS) -> pipeline.Feeds:
+def feeds(spark, flights=FLIGHTS, airports=AIRPORTS, cases=CASES) -> pipeline.Feeds:
     return pipeline.Feeds(
         flights=spark.createDataFrame(flights, FLIGHTS_LANDED),
         airports=spark.createDataFrame(airports, AIRPORTS_RAW),
-        cases=spark.createDataFrame(CASES, CASES_RAW),
+        cases=spark.createDataFrame(cases, CASES_RAW),
         vaccinations=spark.createDataFrame(VACCINATIONS, VACCINATIONS_RAW),
         countries=spark.createDataFrame(COUNTRIES, COUNTRIES_RAW),
     )
