@@ -6,7 +6,8 @@ than slot ``floor(k * period / n)`` and must have sent it by slot
 ``ceil((k + 1) * period / n)``. Each slot goes to the block that may be sent
 and has the earliest deadline, which keeps every source within one block of
 its target at any point. The pattern repeats after one period, so one period is
-planned and every block's slot follows from its number by arithmetic.
+planned and every block's slot follows from its number by arithmetic. Shares are
+whole numbers and the period is their sum, so repeating it adds no error.
 """
 
 from __future__ import annotations
@@ -20,12 +21,22 @@ from pyspark.sql import functions as F
 NUMBERING_GROUPS = 4096
 
 
-def source_weights(sizes: DataFrame, weights: Mapping[str, float] | None, temperature: float) -> DataFrame:
-    """``sizes`` (source, n_rows) with a ``weight``: the given one, else ``n_rows ** temperature``."""
+def source_shares(sizes: DataFrame, weights: Mapping[str, int] | None, temperature: float, period: int) -> DataFrame:
+    """``source`` and ``share``, its slots in one period, from ``sizes`` (source, n_rows).
+
+    Given weights are multiplied by one factor, which brings their sum near
+    ``period``, so their ratios stay exact; other sources get one slot.
+    """
     if weights is None:
-        return sizes.withColumn("weight", F.pow(F.col("n_rows").cast("double"), F.lit(temperature)))
-    given = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair])
-    return sizes.withColumn("weight", F.coalesce(F.element_at(given, F.col("source")), F.lit(0.0)).cast("double"))
+        weight = F.pow(F.col("n_rows").cast("double"), F.lit(temperature))
+        share = F.round(period * weight / F.sum(weight).over(Window.partitionBy()))
+    else:
+        if not weights or any(w != int(w) or w < 1 for w in weights.values()):
+            raise ValueError("weights are whole numbers above 0, such as 5, 3 and 2 for shares of 0.5, 0.3 and 0.2")
+        factor = max(1, period // int(sum(weights.values())))
+        given = F.create_map(*[F.lit(x) for source, w in weights.items() for x in (source, int(w) * factor)])
+        share = F.coalesce(F.element_at(given, F.col("source")), F.lit(1))
+    return sizes.select("source", F.greatest(F.lit(1), share).cast("long").alias("share"))
 
 
 def _slots() -> Column:
@@ -60,20 +71,8 @@ def _slots() -> Column:
     )
 
 
-def plan_period(weighted: DataFrame, period: int) -> DataFrame:
-    """Per source: its ``share`` of the planned ``period`` and the ``slots`` it gets in it.
-
-    Shares are whole numbers of about ``period`` slots, rounded so that their
-    sum follows the weights, and at least 1, so no source is left out.
-    """
-    by_weight = Window.orderBy("source").rowsBetween(Window.unboundedPreceding, 0)
-    everything = Window.partitionBy()
-    reached = F.round(F.lit(period) * F.sum("weight").over(by_weight) / F.sum("weight").over(everything))
-    shares = (
-        weighted.withColumn("reached", F.coalesce(reached, F.lit(0)).cast("long"))
-        .withColumn("before", F.coalesce(F.lag("reached").over(Window.orderBy("source")), F.lit(0)))
-        .select("source", F.greatest(F.lit(1).cast("long"), F.col("reached") - F.col("before")).alias("share"))
-    )
+def plan_period(shares: DataFrame) -> DataFrame:
+    """Per source: its ``share``, the ``period``, which is the sum of all shares, and the ``slots`` it gets in it."""
     planned = (
         shares.agg(F.sort_array(F.collect_list(F.struct("source", "share"))).alias("s"), F.sum("share").alias("period"))
         .where("period > 0")
@@ -94,22 +93,23 @@ def plan_period(weighted: DataFrame, period: int) -> DataFrame:
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[str, float] | None = None,
+    weights: Mapping[str, int] | None = None,
     temperature: float = 0.5,
     block_rows: int = 64,
     period: int = 1024,
 ) -> DataFrame:
     """An order of all documents in which the sources come at their target weights.
 
-    ``weights`` maps sources to target weights; without it a source of n
-    documents weighs ``n ** temperature``. Returns ``doc`` (the whole input row
+    ``weights`` maps sources to target weights, which are whole numbers; without
+    it a source of n documents weighs ``n ** temperature``, rounded to a whole
+    number of about ``period`` slots. Returns ``doc`` (the whole input row
     as a struct), ``source``, ``block`` (number within the source), ``release``
     and ``deadline`` (the slots between which the block may be sent), ``slot``
     and ``position``. Ordering by ``position`` gives the mix. While all sources
     last, each has sent less than one block more or less than its share; the
     slots of a source that has run out stay empty. Every row is placed exactly
     once, repeated rows too. A null source is a source of its own, one without
-    a given weight gets the smallest share, and an empty table an empty result.
+    a given weight gets one slot of a period, and an empty table an empty result.
 
     Within a source the order is that of a hash of ``doc_id``. Rows are
     numbered in groups by that hash, shifted by the sizes of the groups before,
@@ -130,7 +130,7 @@ def mix_sources(
         F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"),
     )
     sizes = parts.groupBy("source").agg(F.sum("count").alias("n_rows"))
-    plan = plan_period(source_weights(sizes, weights, temperature), period).withColumnRenamed("source", "s")
+    plan = plan_period(source_shares(sizes, weights, temperature, period)).withColumnRenamed("source", "s")
     places = starts.join(plan.withColumnRenamed("s", "s2"), F.col("s").eqNullSafe(F.col("s2"))).drop("s2")
 
     within = Window.partitionBy("source", "part").orderBy("mark", "doc_id")

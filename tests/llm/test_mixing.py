@@ -1,6 +1,7 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 from text_samples import documents, prose
 
 from airepi.llm import mixing
@@ -24,12 +25,35 @@ def test_every_source_stays_within_one_block_of_its_share(docs, weights):
     for r in rows:
         slots[r.source].add(r.slot)
     assert len({s for own in slots.values() for s in own}) == sum(map(len, slots.values()))
-    total = 5 + 3 + 1 if weights else sum(n**0.5 for n in SIZES.values())
+    shares = {r.source: r.share for r in planned_shares(docs, weights, 60)}
     for source, own in slots.items():
-        target = (weights.get(source, 0) if weights else SIZES[source] ** 0.5) / total
         for t in range(max(own) + 1):
-            # The share is rounded to whole slots of the period.
-            assert abs(sum(s < t + 1 for s in own) - target * (t + 1)) < 1 + (t + 1) * 1.5 / 60
+            assert abs(sum(s < t + 1 for s in own) - shares[source] * (t + 1) / sum(shares.values())) < 1
+
+
+def planned_shares(docs, weights, period):
+    sizes = docs.groupBy("source").agg(F.count("*").alias("n_rows"))
+    return mixing.source_shares(sizes, weights, 0.5, period).collect()
+
+
+def test_shares_follow_the_weights(docs):
+    assert {r.source: r.share for r in planned_shares(docs, {"a": 5, "b": 3, "c": 1}, 60)} == {"a": 30, "b": 18, "c": 6, None: 1}
+    roots = {s: n**0.5 for s, n in SIZES.items()}
+    assert {r.source: r.share for r in planned_shares(docs, None, 60)} == {s: round(60 * w / sum(roots.values())) for s, w in roots.items()}
+    for wrong in ({"a": 0.5}, {"a": 0}, {}):
+        with pytest.raises(ValueError, match="whole numbers"):
+            planned_shares(docs, wrong, 60)
+
+
+def test_no_error_builds_up_over_many_blocks(spark):
+    weights = {"a": 5, "b": 3, "c": 1}
+    source = F.when(F.col("id") % 9 < 5, "a").when(F.col("id") % 9 < 8, "b").otherwise("c")
+    docs = spark.range(108_000).select(F.col("id").alias("doc_id"), source.alias("source"))
+    mixed = mixing.mix_sources(docs, weights, block_rows=1).select("source", "slot").toPandas().sort_values("slot")
+    assert (mixed.slot == range(108_000)).all()
+    for name, weight in weights.items():
+        sent = (mixed.source == name).cumsum()
+        assert (sent - weight * (mixed.slot + 1) / 9).abs().max() < 1
 
 
 def test_blocks_are_full_and_the_same_every_time(docs):
