@@ -1,4 +1,8 @@
-"""Connected components of a graph given as links, by alternating star contractions."""
+"""Connected components of a graph given as links, by alternating star contractions.
+
+The smallest neighbours are stored before links meet them: Spark then knows
+their size and sends few of them to all tasks, or else splits a hub's many links.
+"""
 
 from __future__ import annotations
 
@@ -12,12 +16,12 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Every larger neighbour of a node is linked to the smallest node around it."""
     both = links.union(links.select("b", "a")).toDF("u", "v")
     least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-    return both.where("v > u").join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    return both.where("v > u").join(stored(least, "least"), "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """A node and its smaller neighbours are linked to the smallest of them."""
-    least = links.groupBy("a").agg(F.min("b").alias("m"))
+    least = stored(links.groupBy("a").agg(F.min("b").alias("m")), "least")
     moved = links.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
     return moved.union(least.select("a", F.col("m").alias("b")))
 
@@ -35,7 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = stored(links, "links")
     seen = None
     while True:
-        links = stored(_small_star(_large_star(links)).distinct(), "links")
+        links = stored(_small_star(stored(_large_star(links), "stars")).distinct(), "links")
         state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == seen:
             break

@@ -4,8 +4,9 @@ A text is reduced to its characters other than white space and cut into
 chunks. Each chunk is hashed on its own as a polynomial over its bytes;
 ``join`` combines the hashes of neighbouring parts by shifting the left one by
 the length of the right one, so the parts of a huge document can be hashed
-anywhere and in any order. Texts with equal fingerprints are then compared
-chunk by chunk through the chunks' SHA-256 digests, so no text is shuffled.
+anywhere and in any order. Only texts with equal fingerprints are candidates;
+they are then compared chunk by chunk through the chunks' SHA-256 digests, so no
+text is shuffled.
 """
 
 from __future__ import annotations
@@ -109,15 +110,18 @@ def text_fingerprints(docs: DataFrame) -> DataFrame:
 
 def _groups(prints: DataFrame) -> DataFrame:
     """``exact_duplicates`` from stored fingerprints with a ``row_key``, which is kept."""
+    found_twice = prints.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
+    candidates = prints.join(stored(found_twice, "candidates"), "fingerprint", "left_semi")
     same = ["fingerprint", "n_bytes", "chunks"]
     rank = F.struct((-F.col("n_chars")).alias("rank"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
     groups = (
-        prints.groupBy(*same)
+        candidates.groupBy(*same)
         .agg(F.min(rank).alias("best"), F.count("*").alias("group_size"))
         .where("group_size > 1")
         .select(*same, F.col("best.doc_id").alias("keep_id"), F.col("best.row_key").alias("keep_key"), "group_size")
     )
-    return prints.join(groups, same, "left").select(
+    # Stored tables have a known size: a small one is sent to all tasks, and Spark splits large groups of a large one.
+    return prints.join(stored(groups, "equal-texts"), same, "left").select(
         "row_key",
         "doc_id",
         F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),

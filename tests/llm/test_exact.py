@@ -1,4 +1,5 @@
 import hashlib
+import itertools
 import re
 from functools import reduce
 
@@ -43,6 +44,17 @@ def test_hash_is_the_polynomial_it_claims_to_be():
     assert exact.part_hash(data) == (len(data), *want)
 
 
+@pytest.mark.parametrize("residue, groups", [(lambda chunk: 0, 3), (lambda chunk: hash(chunk) % 10**6, 3), (id, 0)])
+def test_fingerprints_choose_and_chunks_decide(spark, monkeypatch, residue, groups):
+    texts = ["a b", "ab", "ba", "c", "c", "d", None, ""]
+    if not groups:  # equal texts that had different fingerprints would not be compared
+        monkeypatch.setattr(exact, "fingerprint", lambda data, n=itertools.count(): ((len(data), next(n), 0), [data]))
+    else:
+        monkeypatch.setattr(exact, "part_hash", lambda chunk: (len(chunk), residue(chunk), 0))
+    sizes = [r.group_size for r in exact.exact_duplicates(documents(spark, texts).coalesce(1)).collect()]
+    assert sizes.count(2) == 2 * groups
+
+
 def test_dropping_keeps_columns_and_one_of_each_group(spark):
     docs = documents(spark, ["a b", "ab", None, "", "c"])
     kept = exact.drop_exact_duplicates(docs)
