@@ -244,11 +244,18 @@ def baum_welch(sequences: DataFrame, model: Model) -> Model:
 
 
 def sequence_logs(model: Model, runs: list[np.ndarray]) -> np.ndarray:
-    """log10 probability of each class sequence, by the scaled forward recursion."""
-    table, order, active = padded(runs)
+    """log10 probability of each class sequence, by the scaled forward recursion.
+
+    All sequences take a step together, the longest first, so those that have ended
+    drop out at the back; one very long text needs no more memory than its classes.
+    """
+    sizes = np.fromiter(map(len, runs), np.int64, len(runs))
+    order = np.argsort(-sizes, kind="stable")
+    classes, begin = np.concatenate(runs), (np.cumsum(sizes) - sizes)[order]
+    active = len(runs) - np.searchsorted(np.sort(sizes), np.arange(int(sizes.max())), side="right")
     out, a = np.zeros(len(runs)), np.repeat(model.start[:1], len(runs), axis=0)
     for t, k in enumerate(active):
-        a = (a[:k] @ model.move if t else a) * model.emit[table[t, :k]]
+        a = (a[:k] @ model.move if t else a) * model.emit[classes[begin[:k] + t]]
         scale = a.sum(axis=1)
         a /= scale[:, None]
         out[:k] += np.log10(scale)

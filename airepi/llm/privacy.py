@@ -25,8 +25,9 @@ from airepi.llm.tables import stored, text_slices
 KINDS = ("email", "ip", "card", "phone", "secret")
 
 TRACE = re.compile(r"[0-9@=]")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-EMAIL_RUN = re.compile(r"[A-Za-z0-9._%+@-]*")
+# An e-mail address is some of the first, an @, and the second.
+EMAIL_NAME = re.compile(r"[A-Za-z0-9._%+-]*+")
+EMAIL_DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
@@ -37,7 +38,8 @@ SECRET_WORDS = re.compile(r"pass(?:word|wd|phrase)|pwd|secret|token|api.?key|cre
 PLAIN_NUMBER = re.compile(r"[0-9.,:/%+()-]+(?:st|nd|rd|th|km|kg|cm|mm|am|pm)?", re.I)
 LINK = re.compile(r"https?:|www\.|\.(?:html?|php|jpe?g|png|gif|pdf|css|js)\b", re.I)
 WORD_END = re.compile(r"\s|$")
-VALUE = re.compile(r"""(?:[\w.-]*[=:](?!//))?["'(<\[]*(.*?)["')>\].,;!?]*""", re.S)
+LABEL = re.compile(r"""(?:[\w.-]*[=:](?!//))?["'(<\[]*""")
+AFTER_VALUE = "\"')>].,;!?"
 
 Span = tuple[int, int, str]
 
@@ -53,17 +55,15 @@ def digits_of(text: str) -> str:
 
 
 def emails(text: str) -> Iterator[Span]:
-    """Matches of ``EMAIL``, looked for only around each @."""
+    """E-mail addresses, looked for around each @, in time that grows with the text's length alone."""
     done, at = 0, text.find("@")
     while at >= 0:
-        start = at
-        while start > done and EMAIL_RUN.fullmatch(text, start - 1, start):
-            start -= 1
-        end = EMAIL_RUN.match(text, at).end()
-        for m in EMAIL.finditer(text, start, end):
-            yield m.start(), m.end(), "email"
-        done = end
-        at = text.find("@", end)
+        name = EMAIL_NAME.match(text[done:at][::-1]).end()
+        domain = EMAIL_DOMAIN.match(text, at + 1) if name else None
+        if domain:
+            yield at - name, domain.end(), "email"
+        done = domain.end() if domain else at + 1
+        at = text.find("@", done)
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -114,13 +114,14 @@ def candidates(text: str, taken: list[Span]) -> Iterator[tuple[int, int, int, in
     while m := TRACE.search(text, done):
         begin = max(text.rfind(c, done, m.start()) + 1 for c in " \n\t\r")
         begin, end = max(begin, done), WORD_END.search(text, m.start()).start()
-        value = VALUE.fullmatch(text, begin, end)
-        start, stop = value.span(1)
+        start = LABEL.match(text, begin, end).end()
+        value = text[start:end].rstrip(AFTER_VALUE)
+        stop = start + len(value)
         while span and span[1] <= start:
             span = next(spans, None)
         if stop - start >= 6 and not (span and span[0] < stop):
-            said = votes(value[1], text[max(0, start - 32):start])
-            has = traits(value[1])
+            said = votes(value, text[max(0, start - 32):start])
+            has = traits(value)
             yield start, stop, sum((v + 1) * 3**i for i, v in enumerate(said)), sum(b << i for i, b in enumerate(has))
         done = max(end, done + 1)
 

@@ -1,5 +1,6 @@
 import itertools
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -34,6 +35,16 @@ def test_forward_recursion_sums_over_all_paths():
     assert markov.sequence_logs(model, RUNS) == pytest.approx(want)
 
 
+def test_a_long_text_beside_short_ones_needs_little_memory():
+    model, long = small_model(), np.tile(np.arange(5, dtype=np.int32), 20_000)
+    tracemalloc.start()
+    found = markov.sequence_logs(model, [RUNS[0], long] + RUNS[1:2] * 2000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found[[0, 1]] == pytest.approx([*markov.sequence_logs(model, RUNS[:1]), *markov.sequence_logs(model, [long])])
+    assert peak < 10 << 20  # a table of all would take 800 MB
+
+
 def test_expectations_weigh_all_paths():
     model, later = small_model(), np.array([False, True, False, True])
     starts, moves, emits = np.zeros((2, 3)), np.zeros((3, 3)), np.zeros((5, 3))

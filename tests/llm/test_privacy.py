@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 import numpy as np
 from text_samples import ODD_TEXTS, documents, prose
@@ -76,3 +77,11 @@ def test_unreliable_voters_are_found_out():
 
 def test_empty_table(spark):
     assert privacy.private_spans(documents(spark, [])).count() == 0
+
+
+def test_long_runs_take_linear_time():
+    for text in ("a" * 10**6 + "@ ", "1" + "." * 10**6 + "x", "a@" * 10**5, "a.b@c" * 10**5):
+        start = time.process_time()
+        found = privacy.pattern_spans(text)
+        list(privacy.candidates(text, found))
+        assert time.process_time() - start < 2
