@@ -119,30 +119,34 @@ def maintain_social_daily(
 ) -> DataFrame:
     """Keep the daily post counts per country and sentiment current as posts land.
 
-    Posts are Parquet files in ``posts_dir``. Seen post ids are kept in the
-    streaming state (``dropDuplicates`` on ``tweet_id``), so a post that
-    arrives again in a later batch is not counted twice; the state lives in
-    ``checkpoint`` and survives restarts. Each batch
-    replaces the stored counts with the complete, updated table.
+    Posts are Parquet files in ``posts_dir``. The streaming state remembers each
+    post's day, country, sentiment and id once, so a copy that arrives in a later
+    batch is not counted again, while a post that returns with another sentiment
+    counts there too, as in the fact. The state lives in ``checkpoint`` and
+    survives restarts. Every batch brings the new counts of the groups it changes,
+    and only their months are written.
     """
     posts = spark.readStream.schema(TWEETS_RAW).option("maxFilesPerTrigger", files_per_batch).parquet(posts_dir)
+    keys = ["fk_date", "country_iso2", "sentiment"]
     counts = (
         posts.where(F.col("location").isNotNull() & F.col("date").isNotNull())
-        .dropDuplicates(["tweet_id"])
         .select(
             fn.date_key_from_date("date").alias("fk_date"),
             fn.normalize_country(F.col("location.country")).alias("country_iso2"),
             "sentiment",
+            "tweet_id",
         )
         .where(F.col("fk_date").isNotNull())
-        .groupBy("fk_date", "country_iso2", "sentiment")
-        .agg(F.count(F.lit(1)).alias("n_posts"))
+        .dropDuplicates([*keys, "tweet_id"])
+        .groupBy(*keys)
+        .agg(F.count("tweet_id").alias("n_posts"))
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        wh.overwrite("f_socialdaily", batch)
+        changed = batch.persist()
+        merge_months(wh, "f_socialdaily", changed, keys)
+        changed.unpersist()
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = counts.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
     _run(writer, available_now, spark)
     return wh.read("f_socialdaily")
-

@@ -8,6 +8,8 @@ from __future__ import annotations
 import gzip
 import os
 
+from pyspark.sql import Row
+
 from airepi import streaming
 from airepi.plans import facts, staging
 from airepi.plans.warehouse import Warehouse
@@ -79,6 +81,12 @@ def test_social_counts_remember_posts_across_batches(spark):
     other = (2, "2021-01-01", None, {"country": "PT", "state": None}, "en", "positive")
     spark.createDataFrame([post], TWEETS_RAW).write.mode("append").parquet(f"{root}/posts")
     streaming.maintain_social_daily(spark, f"{root}/posts", wh, f"{root}/cp")
-    spark.createDataFrame([post, other], TWEETS_RAW).write.mode("append").parquet(f"{root}/posts")
-    result = streaming.maintain_social_daily(spark, f"{root}/posts", wh, f"{root}/cp")
-    assert {tuple(r) for r in result.collect()} == {(20210101, "PT", "positive", 2)}
+    relabelled, unlabelled, nameless = (*post[:-1], "neutral"), (*other[:-1], None), (None, *post[1:-1], "negative")
+    batches = [[post, other], [relabelled, unlabelled, nameless], [unlabelled, nameless, post]]
+    for batch in batches:
+        spark.createDataFrame(batch, TWEETS_RAW).write.mode("append").parquet(f"{root}/posts")
+        result = streaming.maintain_social_daily(spark, f"{root}/posts", wh, f"{root}/cp")
+    counts = {("PT", "positive", 2), ("PT", "neutral", 1), ("PT", None, 1), ("PT", "negative", 0)}
+    assert sorted(map(str, result.collect())) == sorted(map(str, (Row(fk_date=20210101, country_iso2=c, sentiment=s, n_posts=n) for c, s, n in counts)))
+    fact = facts.fact_social_daily(spark.read.schema(TWEETS_RAW).parquet(f"{root}/posts"))
+    assert rows_of(result) == rows_of(fact)
