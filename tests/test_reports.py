@@ -5,7 +5,16 @@ from __future__ import annotations
 import datetime as dt
 
 from airepi.plans import reports, staging
-from airepi.schemas import AIRPORTS_RAW, F_COUNTRY_COVID, FLIGHTS_LANDED, TWEETS_RAW
+from airepi.schemas import (
+    AIRPORTS_RAW,
+    COUNTRIES_STAGING,
+    DIM_COUNTRY,
+    F_AIRPORT_ARRIVALS,
+    F_COUNTRY_COVID,
+    FLIGHTS_LANDED,
+    TWEETS_RAW,
+    VACCINATION_STAGING,
+)
 from test_golden import AIRPORTS, airport, flight
 
 
@@ -94,3 +103,26 @@ def test_exposure_weighs_planes_by_recent_cases(spark):
     )
     found = {tuple(r) for r in reports.imported_case_exposure(traffic, covid_rows).collect()}
     assert found == {(20210103, "PT", 4, 28, "DE"), (20210109, "PT", 3, 6, "DE"), (20210110, "PT", 1, 0, None)}
+
+
+def test_dashboard_describes_every_row_of_the_fact(spark):
+    fact = covid(spark, [("PT", dt.date(2021, 1, 31), 7), ("PT", dt.date(2021, 1, 31), 7), ("ZZ", dt.date(2021, 1, 4), None)])
+    found = sorted(tuple(r)[:17] for r in reports.covid_dashboard(fact, spark.createDataFrame([(1, "Portugal", "PT", "PRT")], DIM_COUNTRY)).collect())
+    sunday = (20210131, "PT", "Portugal", "PRT", dt.date(2021, 1, 31), 2021, 4, 31, 1, 1, 31, "January", 1, "Sunday", 0, 1, 7)
+    monday = (20210104, "ZZ", None, None, dt.date(2021, 1, 4), 2021, 1, 4, 1, 1, 4, "January", 2, "Monday", 1, 0, None)
+    assert found == [monday, sunday, sunday]
+
+
+def test_recovery_is_grouped_by_the_latest_vaccination_level(spark):
+    arrivals = [(20190110, "PT", "LPPT", 10), (20210110, "PT", "LPPT", 5), (20190210, "PT", "LPPT", 20), (20210210, "PT", "LPPT", 8),
+                (20190110, "DE", "EDDF", 9), (20210110, "DE", "EDDF", 9)]
+    share = "people_fully_vaccinated_per_hundred"
+    given = [("PRT", "2021-02-10", 12.0), ("PRT", "2021-02-10", 25.0), ("PRT", "2021-02-20", None), ("PRT", "2021-03-05", 99.0), ("DEU", "2021-01-01", None)]
+    rows = [{"iso_code": code, "date": day, share: value} for code, day, value in given]
+    vaccinations = [tuple(row.get(f) for f in VACCINATION_STAGING.fieldNames()) for row in rows]
+    found = reports.arrivals_by_vaccination_level(
+        spark.createDataFrame(arrivals, F_AIRPORT_ARRIVALS),
+        spark.createDataFrame(vaccinations, VACCINATION_STAGING),
+        spark.createDataFrame([("Portugal", "PT", "PRT"), ("Germany", "DE", "DEU")], COUNTRIES_STAGING),
+    )
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 5, 10, 0.5), (20, 1, 8, 20, 0.4)]
