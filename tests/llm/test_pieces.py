@@ -62,6 +62,32 @@ def test_forward_sums_over_all_segmentations(vocabulary, by_text):
         assert score == pytest.approx(np.log(total[-1]))
 
 
+def test_long_words_and_rare_scripts_are_scored_exactly(vocabulary, by_text, monkeypatch):
+    monkeypatch.setattr(language, "WINDOW", 100)
+    probs = np.exp(vocabulary.scores)[:, None] * [1, 0.5]
+    texts = ["日本語の文章には空白がない" * 40, "x" * 3000, "internationalization" * 30, "ꙮ𐍈ꙮ𐍈" * 12, "short", "ᚠᛇᚻ" * 200]
+    words = [w for text in texts for w in language.lower_words(text.encode())]
+    assert len(words) == len(texts)
+    scores = language.word_scores(vocabulary, words, language.scaled_pieces(vocabulary, probs))
+    for word, found in zip(words, scores, strict=True):
+        for model in (0, 1):
+            total = [0.0] + [-np.inf] * len(word)
+            for end in range(1, len(word) + 1):
+                fits = [i for i in range(max(0, end - 60), end) if word[i:end] in by_text]
+                total[end] = np.logaddexp.reduce([total[i] + np.log(probs[by_text[word[i:end]], model]) for i in fits])
+            assert found[model] == pytest.approx(total[-1])
+
+
+def test_expected_pieces_are_the_same_in_logarithms(vocabulary, monkeypatch):
+    words = language.lower_words(prose(4, 50).encode())
+    counts = np.arange(2 * len(words)).reshape(-1, 2)
+    scaled = language.scaled_pieces(vocabulary, np.exp(vocabulary.scores)[:, None])
+    plain = language.expected_pieces(vocabulary, words, counts, scaled)
+    monkeypatch.setattr(language, "WORD_BYTES", 4)
+    monkeypatch.setattr(language, "WINDOW", 3)
+    assert language.expected_pieces(vocabulary, words, counts, scaled) == pytest.approx(plain)
+
+
 def test_expected_pieces_make_up_the_words(vocabulary):
     words = language.lower_words(prose(4, 50).encode())
     scaled = language.scaled_pieces(vocabulary, np.exp(vocabulary.scores)[:, None])
