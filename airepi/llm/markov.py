@@ -10,6 +10,7 @@ whole corpus, fetched by a join for the words that are not frequent.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -35,7 +36,7 @@ FREQUENT_WORDS = 1 << 18
 #: Most uses of a class that are assumed beforehand, so that rare words do not tell states apart.
 PRIOR_USES = 4.0
 
-#: Longest stretch of words for training; scoring runs over whole texts.
+#: Training works on stretches of a text side by side; what lies around each is carried into it.
 STRETCH = 512
 STRETCH_TOKENS = 1 << 18
 
@@ -49,7 +50,7 @@ class Frequent(NamedTuple):
 
 
 class Model(NamedTuple):
-    """First-state probabilities (of texts, of later stretches), transitions, and emissions by class."""
+    """First-state probabilities, transitions, and emissions by class."""
 
     start: np.ndarray
     move: np.ndarray
@@ -156,7 +157,7 @@ def first_model(class_counts: np.ndarray, states: int) -> Model:
     random = np.random.default_rng(7)
     emit = (class_counts[:, None] + 0.01) * random.gamma(1.0, size=(len(class_counts), states))
     move = np.eye(states) * 9 * states + random.uniform(0.5, 1.5, (states, states))
-    return Model(np.full((2, states), 1 / states), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
+    return Model(np.full(states, 1 / states), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
 
 
 def padded(runs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -169,17 +170,59 @@ def padded(runs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return table, order, len(runs) - np.searchsorted(np.sort(sizes), np.arange(len(table)), side="right")
 
 
-def expectations(model: Model, runs: list[np.ndarray], later: np.ndarray) -> Model:
-    """Expected first states, transitions and emissions in ``runs`` (``later``: not at a text's start)."""
+def transfers(model: Model, runs: list[np.ndarray], later: np.ndarray) -> np.ndarray:
+    """For each stretch, how probable it is with each last state (columns) after each state before it (rows), up to a factor."""
     table, order, active = padded(runs)
-    later = later[order].astype(int)
-    alpha = np.zeros((*table.shape, model.move.shape[0]))
-    scale = np.ones(table.shape)
+    states = len(model.move)
+    a = np.where(later[order, None, None], model.move, model.start) * model.emit[table[0]][:, None]
+    for t, k in enumerate(active):
+        if t:
+            a[:k] = (a[:k].reshape(-1, states) @ model.move).reshape(k, states, states) * model.emit[table[t, :k]][:, None]
+        a[:k] /= a[:k].sum(axis=(1, 2), keepdims=True)
+    result = np.empty_like(a)
+    result[order] = a
+    return result
+
+
+def surroundings(model: Model, runs: list[np.ndarray], later: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The states before each stretch given all words up to it, and the weights that all words after it give its last states."""
+    states = len(model.move)
+    before, after = np.full((len(runs), states), 1 / states), np.ones((len(runs), states))
+    cut = np.flatnonzero(later | np.append(later[1:], False))
+    through = np.concatenate([transfers(model, [runs[i] for i in cut[g]], later[cut[g]]) for g in groups(runs, cut)] or [before])
+    for i, m in zip(cut.tolist(), through, strict=False):
+        if i + 1 < len(runs) and later[i + 1]:
+            ahead = before[i] @ m
+            before[i + 1] = ahead / ahead.sum()
+    for i, m in zip(reversed(cut.tolist()), through[::-1], strict=False):
+        if later[i]:
+            back = m @ after[i]
+            after[i - 1] = back / (before[i] @ back)
+    return before, after
+
+
+def groups(runs: list[np.ndarray], chosen: np.ndarray) -> list[slice]:
+    """Slices of ``chosen`` stretches with about ``STRETCH_TOKENS`` words each."""
+    sizes = np.fromiter((len(runs[i]) for i in chosen), np.int64, len(chosen))
+    edges = np.flatnonzero(np.diff(np.cumsum(sizes) // STRETCH_TOKENS, prepend=0)).tolist()
+    return [slice(a, b) for a, b in pairwise(sorted({0, *edges, len(chosen)}))]
+
+
+def expectations(
+    model: Model, runs: list[np.ndarray], later: np.ndarray, before: np.ndarray, after: np.ndarray
+) -> tuple[Model, float]:
+    """Expected first states, transitions and emissions in stretches with these ``surroundings``, and their log probability."""
+    table, order, active = padded(runs)
+    later, before = later[order], before[order]
+    alpha, scale = np.zeros((*table.shape, len(model.move))), np.empty(table.shape)
+    first = np.where(later[:, None], before @ model.move, model.start)
+    log_probability = 0.0
     for t, k in enumerate(active):
-        a = (alpha[t - 1, :k] @ model.move if t else model.start[later]) * model.emit[table[t, :k]]
+        a = (alpha[t - 1, :k] @ model.move if t else first) * model.emit[table[t, :k]]
         scale[t, :k] = a.sum(axis=1)
         alpha[t, :k] = a / scale[t, :k, None]
-    beta, moves = np.ones(alpha.shape[1:]), np.zeros_like(model.move)
+        log_probability += np.log(scale[t, :k]).sum()
+    beta, moves = after[order], np.zeros_like(model.move)
     for t in range(len(table) - 1, -1, -1):
         k = active[t]
         ahead = model.emit[table[t, :k]] * beta[:k] / scale[t, :k, None]
@@ -187,15 +230,15 @@ def expectations(model: Model, runs: list[np.ndarray], later: np.ndarray) -> Mod
         if t:
             moves += alpha[t - 1, :k].T @ ahead
             beta[:k] = ahead @ model.move.T
+    moves += before[later].T @ ahead[later]
     lasting = np.arange(table.shape[1]) < active[:, None]
     seen, shares = table[lasting], alpha[lasting]
     emits = np.stack([np.bincount(seen, weights=s, minlength=len(model.emit)) for s in shares.T], axis=1)
-    starts = np.stack([alpha[0][later == i].sum(axis=0) for i in (0, 1)])
-    return Model(starts, moves * model.move, emits)
+    return Model(alpha[0][~later].sum(axis=0), moves * model.move, emits), log_probability
 
 
 def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
-    """Class sequences cut into stretches, some at a time."""
+    """Class sequences cut into stretches, some whole texts at a time; and which are not at a text's start."""
     runs, later, size = [], [], 0
     for batch in batches:
         values, offsets = batch.column(0).flatten().to_numpy(), batch.column(0).offsets.to_numpy()
@@ -204,23 +247,26 @@ def stretches(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarr
             for i in range(a, b, STRETCH):
                 runs.append(values[i:min(i + STRETCH, b)])
                 later.append(i > a)
-                size += len(runs[-1])
-                if size >= STRETCH_TOKENS:
-                    yield runs, np.array(later)
-                    runs, later, size = [], [], 0
+            size += b - a
+            if size >= STRETCH_TOKENS:
+                yield runs, np.array(later)
+                runs, later, size = [], [], 0
     if runs:
         yield runs, np.array(later)
 
 
-def baum_welch(sequences: DataFrame, model: Model) -> Model:
-    """One round of re-estimation over all ``sequences`` (a column of class arrays)."""
+def baum_welch(sequences: DataFrame, model: Model) -> tuple[Model, float]:
+    """One round of re-estimation over all ``sequences`` (a column of class arrays), and their log probability before it."""
     states = len(model.move)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((CLASSES + states + 2, states))
         for runs, later in stretches(batches):
-            part = expectations(model, runs, later)
-            total += np.concatenate([part.emit, part.move, part.start])
+            before, after = surroundings(model, runs, later)
+            for g in groups(runs, np.arange(len(runs))):
+                part, log_probability = expectations(model, runs[g], later[g], before[g], after[g])
+                total[:-1] += np.concatenate([part.emit, part.move, part.start[None]])
+                total[-1, 0] += log_probability
         used = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_arrays(
             [pa.array(used), *[pa.array(total[used, k]) for k in range(states)]], names=["at", *[f"s{k}" for k in range(states)]]
@@ -235,12 +281,22 @@ def baum_welch(sequences: DataFrame, model: Model) -> Model:
     )
     total = np.zeros((CLASSES + states + 2, states))
     total[sums["at"]] = sums[fields]
-    emit, move, start = np.split(total + 1e-6, [CLASSES, CLASSES + states])
+    emit, move, start = np.split(total[:-1] + 1e-6, [CLASSES, CLASSES + states])
     # Some more uses of every class, spread over the states as all words are.
     more = np.minimum(emit.sum(axis=1), PRIOR_USES)
     more[END_CLASS:] += 0.5
     emit += more[:, None] * emit.sum(axis=0) / emit.sum()
-    return Model(start / start.sum(axis=1, keepdims=True), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
+    return Model(start[0] / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0)), float(total[-1, 0])
+
+
+def trained(sequences: DataFrame, model: Model, least_gain: float) -> Model:
+    """``model`` re-estimated until a round raises the log probability by less than the share ``least_gain``."""
+    last = -np.inf
+    while True:
+        better, log_probability = baum_welch(sequences, model)
+        if log_probability - last <= least_gain * abs(log_probability):
+            return better
+        model, last = better, log_probability
 
 
 def sequence_logs(model: Model, runs: list[np.ndarray]) -> np.ndarray:
@@ -253,7 +309,7 @@ def sequence_logs(model: Model, runs: list[np.ndarray]) -> np.ndarray:
     order = np.argsort(-sizes, kind="stable")
     classes, begin = np.concatenate(runs), (np.cumsum(sizes) - sizes)[order]
     active = len(runs) - np.searchsorted(np.sort(sizes), np.arange(int(sizes.max())), side="right")
-    out, a = np.zeros(len(runs)), np.repeat(model.start[:1], len(runs), axis=0)
+    out, a = np.zeros(len(runs)), np.repeat(model.start[None], len(runs), axis=0)
     for t, k in enumerate(active):
         a = (a[:k] @ model.move if t else a) * model.emit[classes[begin[:k] + t]]
         scale = a.sum(axis=1)
@@ -276,14 +332,15 @@ def _scores(model: Model):
     return run
 
 
-def score_documents(docs: DataFrame, learns: Column, states: int = 8, rounds: int = 4) -> DataFrame:
+def score_documents(docs: DataFrame, learns: Column, states: int = 8, least_gain: float = 0.002) -> DataFrame:
     """Scores of every document under a model of the documents for which ``learns`` is true.
 
     Tokens are the words, A-Z taken as a-z, and one end. Returns ``doc_id``,
     ``n_tokens``, ``n_known`` (tokens that training has), ``train_tokens``,
     ``base_score`` (log10 probability under smoothed word frequencies) and
     ``score`` (log10 probability under the hidden Markov model). A null or empty
-    text is the end alone. Rows that repeat a ``doc_id`` are scored one by one.
+    text is the end alone. Training ends when a round raises the log probability
+    by less than the share ``least_gain``. Rows that repeat a ``doc_id`` are scored one by one.
     Without training documents all words are equally unknown; an empty table
     gives an empty result.
     """
@@ -307,8 +364,8 @@ def score_documents(docs: DataFrame, learns: Column, states: int = 8, rounds: in
 
     rows = stored(encoded(docs, frequent, ends, class_logs), "classes")
     model = first_model(class_counts, states)
-    for _ in range(rounds if ends else 0):
-        model = baum_welch(rows.where("learns").select("classes"), model)
+    if ends:
+        model = trained(rows.where("learns").select("classes"), model, least_gain)
 
     rare = (
         rows.select("row", F.explode("rare").alias("word"))

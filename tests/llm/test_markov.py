@@ -4,6 +4,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from text_samples import ODD_TEXTS, documents, prose
@@ -14,13 +15,13 @@ from airepi.llm import markov
 def small_model():
     rng = np.random.default_rng(4)
     shares = lambda *shape: (x := rng.random(shape)) / x.sum(axis=-1, keepdims=True)
-    return markov.Model(shares(2, 3), shares(3, 3), shares(3, 5).T)
+    return markov.Model(shares(3), shares(3, 3), shares(3, 5).T)
 
 
-def path_chances(model, run, start):
+def path_chances(model, run):
     """Every sequence of states with its probability together with ``run``."""
     for path in itertools.product(range(3), repeat=len(run)):
-        p = model.start[start, path[0]] * model.emit[run[0], path[0]]
+        p = model.start[path[0]] * model.emit[run[0], path[0]]
         for t in range(1, len(run)):
             p *= model.move[path[t - 1], path[t]] * model.emit[run[t], path[t]]
         yield path, p
@@ -31,7 +32,7 @@ RUNS = [np.array(r, np.int32) for r in ([1, 2, 0, 4], [3], [0, 0, 1, 2, 3, 4], [
 
 def test_forward_recursion_sums_over_all_paths():
     model = small_model()
-    want = [math.log10(sum(p for _, p in path_chances(model, run, 0))) for run in RUNS]
+    want = [math.log10(sum(p for _, p in path_chances(model, run))) for run in RUNS]
     assert markov.sequence_logs(model, RUNS) == pytest.approx(want)
 
 
@@ -45,20 +46,31 @@ def test_a_long_text_beside_short_ones_needs_little_memory():
     assert peak < 10 << 20  # a table of all would take 800 MB
 
 
-def test_expectations_weigh_all_paths():
-    model, later = small_model(), np.array([False, True, False, True])
-    starts, moves, emits = np.zeros((2, 3)), np.zeros((3, 3)), np.zeros((5, 3))
-    for run, late in zip(RUNS, later, strict=True):
-        total = sum(p for _, p in path_chances(model, run, int(late)))
-        for path, p in path_chances(model, run, int(late)):
-            starts[int(late), path[0]] += p / total
+@pytest.mark.parametrize("stretch", [1, 2, 3, 512])
+@pytest.mark.parametrize("tokens", [1, 4, 1000])
+def test_expectations_weigh_all_paths_however_texts_are_cut(monkeypatch, stretch, tokens):
+    monkeypatch.setattr(markov, "STRETCH", stretch)
+    monkeypatch.setattr(markov, "STRETCH_TOKENS", tokens)
+    model = small_model()
+    want, log_probability = [np.zeros(3), np.zeros((3, 3)), np.zeros((5, 3))], 0
+    for run in RUNS:
+        total = sum(p for _, p in path_chances(model, run))
+        log_probability += math.log(total)
+        for path, p in path_chances(model, run):
+            want[0][path[0]] += p / total
             for t, state in enumerate(path):
-                emits[run[t], state] += p / total
+                want[2][run[t], state] += p / total
                 if t:
-                    moves[path[t - 1], state] += p / total
-    found = markov.expectations(model, RUNS, later)
-    for got, want in zip(found, (starts, moves, emits), strict=True):
-        assert got == pytest.approx(want)
+                    want[1][path[t - 1], state] += p / total
+    found, logs = [np.zeros(3), np.zeros((3, 3)), np.zeros((5, 3))], 0
+    for runs, later in markov.stretches([pa.RecordBatch.from_arrays([pa.array([r.tolist() for r in RUNS], pa.list_(pa.int32()))], ["classes"])]):
+        before, after = markov.surroundings(model, runs, later)
+        for g in markov.groups(runs, np.arange(len(runs))):
+            part, log = markov.expectations(model, runs[g], later[g], before[g], after[g])
+            found, logs = [a + b for a, b in zip(found, part, strict=True)], logs + log
+    assert logs == pytest.approx(log_probability)
+    for got, expected in zip(found, want, strict=True):
+        assert got == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("frequent", [markov.FREQUENT_WORDS, 8])
@@ -68,7 +80,7 @@ def test_counts_and_base_score(spark, monkeypatch, frequent):
     monkeypatch.setattr(markov, "END_CLASS", 4)
     monkeypatch.setattr(markov, "CLASSES", 5 + markov.SHARED_CLASSES)
     texts = [*ODD_TEXTS, *[prose(i, 30) for i in range(20)], "THE The the unheard-of"]
-    rows = markov.score_documents(documents(spark, texts), F.col("doc_id") % 3 != 1, states=2, rounds=2).collect()
+    rows = markov.score_documents(documents(spark, texts), F.col("doc_id") % 3 != 1, states=2).collect()
     tokens = [[*(t or "").encode().lower().split(), None] for t in texts]
     counts = Counter(w for i, own in enumerate(tokens) if i % 3 != 1 for w in own)
     total, distinct = sum(counts.values()), len(counts)
@@ -84,7 +96,7 @@ def test_counts_and_base_score(spark, monkeypatch, frequent):
 def test_topics_are_learned(spark):
     train = [("sun moon " if i % 2 else "cat dog ") * 40 for i in range(40)]
     texts = [*train, "sun moon " * 20, "cat dog " * 20]
-    rows = {r.doc_id: r for r in markov.score_documents(documents(spark, texts), F.col("doc_id") < 40, states=4, rounds=8).collect()}
+    rows = {r.doc_id: r for r in markov.score_documents(documents(spark, texts), F.col("doc_id") < 40, states=4, least_gain=1e-4).collect()}
     assert all(rows[i].score > 0.7 * rows[i].base_score for i in (40, 41))
 
 
