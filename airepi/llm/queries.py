@@ -83,11 +83,10 @@ def model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity, and the probabilities of the chain's categories."""
+    """Every document's toxicity, judged by its words and by how much it is like each of three kinds of toxic text."""
     docs = read_table(spark, data_dir, "documents")
-    labels = toxicity.abuse_labels(docs, read_table(spark, data_dir, "labels"))
-    found = toxicity.toxic_categories(docs, labels, ["toxic", "insult", "contempt"])
-    return found.select("doc_id", (F.col("p_toxic") >= 0.5).alias("toxic"), "p_toxic", "p_insult", "p_contempt")
+    found = toxicity.toxic_categories(docs, read_table(spark, data_dir, "labels"), ["toxic"], kinds=3)
+    return found.select("doc_id", (F.col("p_toxic") >= 0.5).alias("toxic"), "p_toxic", "p_kind_1", "p_kind_2", "p_kind_3")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 Categories are predicted one after another. Each model sees which telling words
 a text has, and the probabilities of the categories before it. For training
 these come from models that have not seen the row (out-of-fold), as they will
-be for new texts.
+be for new texts. The last category is the verdict. Where labels name no kinds
+of toxic text, they are found as groups of labelled texts that share telling
+words, and come first in the chain.
 """
 
 from __future__ import annotations
@@ -27,11 +29,6 @@ BEGINNINGS = (4, 5)
 
 PUNCTUATION = bytes.maketrans(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", b" " * 32)
 
-# English words of two kinds of abuse, used to tell categories of toxic texts apart.
-INSULTS = ("idiot", "moron", "stupid", "loser", "clown", "dumb", "fool", "imbecile")
-CONTEMPT = ("scum", "trash", "worthless", "pathetic", "disgusting", "vermin", "filth", "garbage")
-
-
 def word_groups(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hash groups of every word and its beginnings, without case and punctuation, and their number by text.
 
@@ -113,6 +110,34 @@ def predict_chain(x: np.ndarray, models: list[np.ndarray]) -> np.ndarray:
     return x[:, x.shape[1] - len(models):]
 
 
+def find_kinds(x: np.ndarray, member: np.ndarray, count: int, rounds: int = 50) -> np.ndarray:
+    """A 0/1 column for each of ``count`` kinds into which the rows of ``x`` in ``member`` fall, by the words they share.
+
+    Words weigh by how much more frequent they are in members than in others.
+    The kinds start from the most different rows and end when no row changes its kind.
+    """
+    kinds = np.zeros((len(x), count))
+    if not member.any() or not count:
+        return kinds
+    excess = np.maximum(x[member].mean(axis=0) - x[~member].mean(axis=0) if (~member).any() else x.mean(axis=0), 0)
+    rows = x[member] * np.sqrt(excess)
+    rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
+    centres = rows[[rows.sum(axis=0).dot(rows.T).argmax()]]
+    for _ in range(count - 1):
+        centres = np.vstack([centres, rows[(rows @ centres.T).max(axis=1).argmin()]])
+    own = np.full(len(rows), -1)
+    for _ in range(rounds):
+        nearest = (rows @ centres.T).argmax(axis=1)
+        if (nearest == own).all():
+            break
+        own = nearest
+        for k in np.unique(own):
+            centres[k] = rows[own == k].sum(axis=0)
+            centres[k] /= max(np.linalg.norm(centres[k]), 1e-12)
+    kinds[np.flatnonzero(member), own] = 1
+    return kinds
+
+
 def inputs(groups: Iterable[np.ndarray], telling: np.ndarray) -> np.ndarray:
     """A constant and, for each telling group, whether the text has it."""
     groups = list(groups)
@@ -126,10 +151,10 @@ def inputs(groups: Iterable[np.ndarray], telling: np.ndarray) -> np.ndarray:
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, categories: Sequence[str], training_rows: int, words: int
+    docs: DataFrame, labels: DataFrame, categories: Sequence[str], kinds: int, training_rows: int, words: int
 ) -> tuple[np.ndarray, list[np.ndarray]]:
     """Telling word groups and the chain's models from at most ``training_rows`` labelled documents."""
-    ready = labels.dropna(subset=["doc_id", *categories[:1]]).select("doc_id", *categories)
+    ready = labels.dropna(subset=["doc_id", categories[-1]]).select("doc_id", *categories)
     chosen = ready.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
     # No more than ``training_rows`` small rows, so texts need not be shuffled.
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
@@ -140,24 +165,32 @@ def train(
     table = rows.select(
         "row", *categories, F.array_intersect("groups", F.array(*[F.lit(int(g)) for g in telling])).alias("groups")
     ).toPandas().sort_values("row")
-    return telling, fit_chain(inputs(table["groups"], telling), table[list(categories)].fillna(0).to_numpy(float))
+    x, known = inputs(table["groups"], telling), table[list(categories)].fillna(0).to_numpy(float)
+    return telling, fit_chain(x, np.column_stack([find_kinds(x, known[:, -1] == 1, kinds), known]))
 
 
 def toxic_categories(
-    docs: DataFrame, labels: DataFrame, categories: Sequence[str], training_rows: int = 20_000, words: int = 256
+    docs: DataFrame,
+    labels: DataFrame,
+    categories: Sequence[str],
+    kinds: int = 0,
+    training_rows: int = 20_000,
+    words: int = 256,
 ) -> DataFrame:
     """``doc_id`` and the probability of each category for every document.
 
     ``labels`` has ``doc_id`` and a 0/1 column per category, in the order of the
-    chain. The models are fitted on at most ``training_rows`` labelled
+    chain; the last one is the verdict, and rests on the others. Before them come
+    as many ``kinds`` of the last category as are asked for, found in the labelled
+    texts and returned as ``p_kind_1`` and so on. The models are fitted on at most ``training_rows`` labelled
     documents, chosen by a hash of the id, and look at the ``words`` most
-    telling word groups. Rows without an id or without a first label are not
+    telling word groups. Rows without an id or without the last label are not
     used; other missing labels count as 0. A null text has no words. Without
     labelled documents all probabilities are 0. Repeated rows are judged one by
     one; an empty table gives an empty result.
     """
-    telling, models = train(docs, labels, categories, training_rows, words)
-    names = [f"p_{c}" for c in categories]
+    telling, models = train(docs, labels, categories, kinds, training_rows, words)
+    names = [*[f"p_kind_{i + 1}" for i in range(kinds)], *[f"p_{c}" for c in categories]]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = np.full(WORD_GROUPS, -1)
@@ -174,11 +207,3 @@ def toxic_categories(
     kind = docs.schema["doc_id"].dataType.simpleString()
     fields = ", ".join(f"{n} double" for n in names)
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, {fields}")
-
-
-def abuse_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``labels`` with the categories ``insult`` and ``contempt``: toxic texts with a word of either kind."""
-    has = lambda words: F.lower("text").rlike(r"\b(" + "|".join(words) + r")\b").cast("int")
-    kinds = docs.select("doc_id", has(INSULTS).alias("insult"), has(CONTEMPT).alias("contempt"))
-    toxic = labels.where("toxic = 1").select("doc_id").join(kinds, "doc_id")
-    return labels.select("doc_id", "toxic").join(toxic, "doc_id", "left").na.fill(0, ["insult", "contempt"])

@@ -35,7 +35,7 @@ def test_later_models_see_earlier_probabilities():
 def test_training_rows_are_bounded_and_the_same_every_time(spark):
     texts, labels = labelled(spark)
     docs = documents(spark, texts)
-    train = lambda d: toxicity.train(d, labels, ["rude", "harsh"], 50, 20)
+    train = lambda d: toxicity.train(d, labels, ["harsh", "rude"], 2, 50, 20)
     (words, models), (again, same) = train(docs), train(docs.repartition(5))
     assert words.tolist() == again.tolist() and all(np.allclose(a, b) for a, b in zip(models, same, strict=True))
 
@@ -46,8 +46,26 @@ def test_without_labels_or_documents(spark):
     assert toxicity.toxic_categories(documents(spark, []), none, ["rude"]).count() == 0
 
 
-def test_kinds_of_abuse(spark):
-    docs = documents(spark, ["You Idiot.", "what trash", "idiotic", None])
-    labels = spark.createDataFrame([(0, 1, 1), (1, 1, 1), (2, 1, 1), (3, 0, 1), (9, 0, 0)], "doc_id long, toxic int, quality int")
-    found = {r.doc_id: (r.toxic, r.insult, r.contempt) for r in toxicity.abuse_labels(docs, labels).collect()}
-    assert found == {0: (1, 1, 0), 1: (1, 0, 1), 2: (1, 0, 0), 3: (0, 0, 0), 9: (0, 0, 0)}
+def test_kinds_are_texts_that_share_words():
+    rng = np.random.default_rng(3)
+    x = np.column_stack([np.ones(400), rng.integers(0, 2, (400, 5)), np.zeros((400, 4))])
+    member = np.arange(400) < 90
+    x[:50, 6:8] = 1
+    x[50:90, 8:] = 1
+    kinds = toxicity.find_kinds(x, member, 2)
+    assert (kinds[member].sum(axis=1) == 1).all() and not kinds[~member].any()
+    assert len(np.unique(kinds[:50], axis=0)) == len(np.unique(kinds[50:90], axis=0)) == 1 and kinds[0, 0] != kinds[60, 0]
+    assert not toxicity.find_kinds(x, member & False, 2).any() and toxicity.find_kinds(x, member, 0).shape == (400, 0)
+
+
+def test_the_verdict_rests_on_the_kinds_before_it(spark):
+    texts, labels = labelled(spark)
+    docs = documents(spark, texts)
+    telling, models = toxicity.train(docs, labels, ["rude"], 2, 1000, 20)
+    x = toxicity.inputs([np.unique(toxicity.word_groups([t.encode()])[0]) for t in texts], telling)
+    whole = toxicity.predict_chain(x, models)[:, -1]
+    alone = toxicity.predict(x, models[-1][:x.shape[1]])
+    assert (models[-1][x.shape[1]:] > 0.1).all() and np.abs(whole - alone).max() > 0.01
+    assert ((whole > 0.5) == (np.arange(len(texts)) % 3 == 0)).all()
+    rows = {r.doc_id: r for r in toxicity.toxic_categories(docs, labels, ["rude"], kinds=2, training_rows=1000, words=20).collect()}
+    assert np.allclose([rows[i].p_rude for i in range(len(texts))], whole)
