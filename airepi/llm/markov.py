@@ -332,7 +332,7 @@ def _scores(model: Model):
     return run
 
 
-def score_documents(docs: DataFrame, learns: Column, states: int = 8, least_gain: float = 0.002) -> DataFrame:
+def score_documents(docs: DataFrame, learns: Column, states: int = 8, least_gain: float = 0.01) -> DataFrame:
     """Scores of every document under a model of the documents for which ``learns`` is true.
 
     Tokens are the words, A-Z taken as a-z, and one end. Returns ``doc_id``,
