@@ -71,6 +71,11 @@ def normalize_country(code: ColumnOrName) -> Column:
     return F.upper(F.trim(_c(code)))
 
 
+def whole_number(value: ColumnOrName) -> Column:
+    """Round a float head count to the nearest integer, as bigint: worldwide counts are beyond the int range."""
+    return F.round(_c(value)).cast("bigint")
+
+
 def narrow_to_int(value: ColumnOrName) -> Column:
     """Round a float head count to the nearest integer and store it as int."""
     return F.round(_c(value)).cast("int")

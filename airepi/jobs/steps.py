@@ -261,13 +261,13 @@ def join_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def narrow_to_int(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vaccination head counts rounded to whole people, per report element."""
+    """Vaccination head counts rounded to whole people, per report element, those of the whole world included."""
     staged = staging.stage_vaccinations(table(spark, data_dir, "vaccinations"))
     return staged.select(
         "iso_code",
         "date",
-        fn.narrow_to_int("people_vaccinated").alias("people_vaccinated"),
-        fn.narrow_to_int("people_fully_vaccinated").alias("people_fully_vaccinated"),
+        fn.whole_number("people_vaccinated").alias("people_vaccinated"),
+        fn.whole_number("people_fully_vaccinated").alias("people_fully_vaccinated"),
     )
 
 
@@ -476,8 +476,8 @@ FROM tweets
 """
 
 NARROW_TO_INT_SQL = f"""
-SELECT iso_code, date, CAST(round(people_vaccinated) AS INTEGER) AS people_vaccinated,
-       CAST(round(people_fully_vaccinated) AS INTEGER) AS people_fully_vaccinated
+SELECT iso_code, date, CAST(round(people_vaccinated) AS BIGINT) AS people_vaccinated,
+       CAST(round(people_fully_vaccinated) AS BIGINT) AS people_fully_vaccinated
 FROM ({STAGE_VACCINATIONS_SQL})
 """
 
