@@ -339,7 +339,7 @@ def coalesce_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         fn.date_key_from_date(F.coalesce("c_date", "v_date")).alias("fk_date"),
         F.coalesce("c_iso2", "v_iso2").alias("country_iso2"),
         "new_cases",
-        fn.narrow_to_int("people_vaccinated").alias("people_vaccinated"),
+        fn.whole_number("people_vaccinated").alias("people_vaccinated"),
     )
 
 
@@ -497,6 +497,6 @@ WITH c AS (
   WHERE alpha_2 IS NOT NULL GROUP BY 1, 2
 )
 SELECT TRY_CAST(replace(coalesce(c.d, v.d), '-', '') AS INTEGER) AS fk_date, coalesce(c.iso2, v.iso2) AS country_iso2,
-       c.new_cases, CAST(round(v.pv) AS INTEGER) AS people_vaccinated
+       c.new_cases, CAST(round(v.pv) AS BIGINT) AS people_vaccinated
 FROM c FULL JOIN v ON c.iso2 = v.iso2 AND c.d = v.d
 """

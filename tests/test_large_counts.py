@@ -47,3 +47,8 @@ def test_head_counts_are_rounded_whole(spark, tables):
     found = {(r.iso_code, r.date): r.people_vaccinated for r in steps.narrow_to_int(spark, tables).collect()}
     assert found[("AGG_WLD", "2021-03-02")] == MANY + 2
     assert found[("AAA", "2021-03-01")] == 7
+
+
+def test_country_days_keep_large_counts(spark, tables):
+    found = {r.fk_date: (r.new_cases, r.people_vaccinated) for r in steps.coalesce_keys(spark, tables).collect()}
+    assert found == {20210301: (5, 7), 20210302: (5, MANY), 20210303: (5, None)}
