@@ -77,8 +77,8 @@ def whole_number(value: ColumnOrName) -> Column:
 
 
 def narrow_to_int(value: ColumnOrName) -> Column:
-    """Round a float head count to the nearest integer and store it as int."""
-    return F.round(_c(value)).cast("int")
+    """Round a head count to the nearest integer for a column of type int; null if it is beyond that type's range."""
+    return F.round(_c(value)).try_cast("int")
 
 
 def date_key(d: ColumnOrName) -> Column:

@@ -93,10 +93,10 @@ def vaccinations_by_iso2(vaccination_staging: DataFrame, countries_staging: Data
     return vaccination_staging.join(codes, vaccination_staging["iso_code"] == codes["alpha_3"], "left").drop("alpha_3")
 
 
-def fact_country_covid(
+def country_covid_figures(
     covid_staging: DataFrame, vaccination_staging: DataFrame, countries_staging: DataFrame
 ) -> DataFrame:
-    """Daily case rows of known countries with same-day vaccination figures.
+    """Daily case rows of known countries with same-day vaccination figures, head counts as bigint.
 
     Cases need a positive running total and a code in the country list.
     Vaccination rows of the same country and date text are attached; with
@@ -128,13 +128,24 @@ def fact_country_covid(
         F.col("cumulative_cases").cast("int").alias("cumulative_cases"),
         F.col("new_deaths").cast("int").alias("new_deaths"),
         F.col("cumulative_deaths").cast("int").alias("cumulative_deaths"),
-        fn.narrow_to_int("people_vaccinated").alias("people_vaccinated"),
+        fn.whole_number("people_vaccinated").alias("people_vaccinated"),
         F.col("people_vaccinated_per_hundred").cast("double"),
-        fn.narrow_to_int("people_fully_vaccinated").alias("people_fully_vaccinated"),
+        fn.whole_number("people_fully_vaccinated").alias("people_fully_vaccinated"),
         F.col("people_fully_vaccinated_per_hundred").cast("double"),
     )
 
 
+def fact_country_covid(
+    covid_staging: DataFrame, vaccination_staging: DataFrame, countries_staging: DataFrame
+) -> DataFrame:
+    """The country figures in the types of ``f_countrycovid``, whose head counts are of type int.
+
+    A count beyond that type's range is null there; its share per hundred stays.
+    """
+    figures = country_covid_figures(covid_staging, vaccination_staging, countries_staging)
+    return figures.withColumns({c: fn.narrow_to_int(c) for c in ("people_vaccinated", "people_fully_vaccinated")})
+
+
 def fact_social_daily(tweets_raw: DataFrame) -> DataFrame:
     """Distinct posts per day, normalised country and supplied sentiment.
 

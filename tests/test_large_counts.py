@@ -7,8 +7,8 @@ from __future__ import annotations
 
 import pytest
 
-from airepi.jobs import steps
-from airepi.schemas import VACCINATION_ELEMENT
+from airepi.jobs import model, steps
+from airepi.schemas import AIRPORTS_RAW, FLIGHTS_LANDED, VACCINATION_ELEMENT
 
 MANY = 2_434_244_659
 
@@ -25,8 +25,15 @@ def reports(*counts):
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("large-counts"))
+    flight = dict.fromkeys(FLIGHTS_LANDED.fieldNames()) | {
+        "callsign": "TAP1", "icao24": "a1", "destination": "AAAA", "lastseen": "2021-03-01 10:00:00", "day": "2021-03-01",
+    }
+    airport = dict.fromkeys(AIRPORTS_RAW.fieldNames()) | {"id": 1, "ident": "AAAA", "name": "A", "iso_country": "AA"}
+    flights = [flight | {"source_file": f"flights_2021{month}_000a.csv.gz"} for month in ("03", "11")]
     cases = [(f"2021-03-0{day}", "AA", "A", "X", 5, 10, 0, 0) for day in (1, 2, 3)]
     feeds = {
+        "flights": (flights, FLIGHTS_LANDED),
+        "airports": ([airport], AIRPORTS_RAW),
         "countries": ([("A", "AA", "AAA")], "name string, alpha_2 string, alpha_3 string"),
         "vaccinations": (
             [("A", "AAA", reports(7, MANY)), ("World", "AGG_WLD", reports(9, MANY + 2))],
@@ -52,3 +59,11 @@ def test_head_counts_are_rounded_whole(spark, tables):
 def test_country_days_keep_large_counts(spark, tables):
     found = {r.fk_date: (r.new_cases, r.people_vaccinated) for r in steps.coalesce_keys(spark, tables).collect()}
     assert found == {20210301: (5, 7), 20210302: (5, MANY), 20210303: (5, None)}
+
+
+def test_the_fact_has_every_row_and_the_counts_that_its_type_holds(spark, tables):
+    found = model.fact_country_covid(spark, tables)
+    assert dict(found.dtypes)["people_vaccinated"] == dict(found.dtypes)["people_fully_vaccinated"] == "int"
+    assert {r.fk_date: (r.cumulative_cases, r.people_vaccinated) for r in found.collect()} == {
+        20210301: (10, 7), 20210302: (10, None), 20210303: (10, None),
+    }
