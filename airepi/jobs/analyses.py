@@ -11,8 +11,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airepi.jobs.common import airline_flights, airport_arrivals, country_covid, staged_flights, table
-from airepi.jobs.model import FACT_AIRLINE_FLIGHTS_SQL, FACT_AIRPORT_ARRIVALS_SQL, FACT_COUNTRY_COVID_SQL
+from airepi.jobs.common import (
+    airline_flights,
+    airport_arrivals,
+    country_covid,
+    country_covid_figures,
+    staged_flights,
+    table,
+)
+from airepi.jobs.model import (
+    COUNTRY_COVID_FIGURES_SQL,
+    FACT_AIRLINE_FLIGHTS_SQL,
+    FACT_AIRPORT_ARRIVALS_SQL,
+    FACT_COUNTRY_COVID_SQL,
+)
 from airepi.plans import analyses, dimensions, facts, models, staging
 from airepi.session import shared_dir
 
@@ -37,7 +49,7 @@ def world_cases_vs_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def world_cases_vs_vaccination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Worldwide daily new cases beside people vaccinated, carried forward per country."""
-    return analyses.world_cases_vs_vaccination(country_covid(spark, data_dir))
+    return analyses.world_cases_vs_vaccination(country_covid_figures(spark, data_dir))
 
 
 def country_vaccination(spark: SparkSession, data_dir: str, iso2: str = DEFAULT_COUNTRY) -> DataFrame:
@@ -167,9 +179,9 @@ a AS (SELECT fk_date, CAST(sum(nr_arrivals) AS BIGINT) AS arrivals FROM fa GROUP
 SELECT coalesce(c.fk_date, a.fk_date) AS fk_date, c.new_cases, a.arrivals FROM c FULL JOIN a ON c.fk_date = a.fk_date
 """
 
-WORLD_CASES_VS_VACCINATION_SQL = _FACTS + """,
+WORLD_CASES_VS_VACCINATION_SQL = _FACTS + f""",
 days AS (SELECT fk_date, CAST(sum(new_cases) AS BIGINT) AS new_cases FROM fc GROUP BY 1),
-pv AS (SELECT country_iso2, fk_date, max(people_vaccinated) AS pv FROM fc
+pv AS (SELECT country_iso2, fk_date, max(people_vaccinated) AS pv FROM ({COUNTRY_COVID_FIGURES_SQL})
        WHERE people_vaccinated IS NOT NULL GROUP BY 1, 2),
 carried AS (SELECT d.fk_date, p.country_iso2, arg_max(p.pv, p.fk_date) AS v
             FROM days d JOIN pv p ON p.fk_date <= d.fk_date GROUP BY 1, 2)

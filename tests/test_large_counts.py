@@ -7,13 +7,13 @@ from __future__ import annotations
 
 import pytest
 
-from airepi.jobs import model, steps
+from airepi.jobs import analyses, model, steps
 from airepi.schemas import AIRPORTS_RAW, FLIGHTS_LANDED, VACCINATION_ELEMENT
 
 MANY = 2_434_244_659
 
 
-def reports(*counts):
+def elements(*counts):
     """One country's report elements of consecutive days with the given head counts."""
     values = dict.fromkeys(VACCINATION_ELEMENT.fieldNames())
     return [
@@ -36,7 +36,7 @@ def tables(spark, tmp_path_factory):
         "airports": ([airport], AIRPORTS_RAW),
         "countries": ([("A", "AA", "AAA")], "name string, alpha_2 string, alpha_3 string"),
         "vaccinations": (
-            [("A", "AAA", reports(7, MANY)), ("World", "AGG_WLD", reports(9, MANY + 2))],
+            [("A", "AAA", elements(7, MANY)), ("World", "AGG_WLD", elements(9, MANY + 2))],
             f"country string, iso_code string, data array<{VACCINATION_ELEMENT.simpleString()}>",
         ),
         "case_reports": (
@@ -67,3 +67,8 @@ def test_the_fact_has_every_row_and_the_counts_that_its_type_holds(spark, tables
     assert {r.fk_date: (r.cumulative_cases, r.people_vaccinated) for r in found.collect()} == {
         20210301: (10, 7), 20210302: (10, None), 20210303: (10, None),
     }
+
+
+def test_worldwide_sum_has_large_counts(spark, tables):
+    found = {r.fk_date: r.people_vaccinated for r in analyses.world_cases_vs_vaccination(spark, tables).collect()}
+    assert found == {20210301: 7, 20210302: MANY, 20210303: MANY}
