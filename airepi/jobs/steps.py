@@ -12,8 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airepi import functions as fn
-from airepi.jobs.common import country_covid, new_warehouse, staged_airports, staged_flights, table
+from airepi.jobs.common import (
+    country_covid,
+    country_covid_figures,
+    new_warehouse,
+    staged_airports,
+    staged_flights,
+    table,
+)
 from airepi.jobs.model import (
+    COUNTRY_COVID_FIGURES_SQL,
     FACT_AIRPORT_ARRIVALS_SQL,
     FACT_COUNTRY_COVID_SQL,
     STAGE_AIRPORTS_SQL,
@@ -135,7 +143,7 @@ def join_vaccinations_countries(spark: SparkSession, data_dir: str) -> DataFrame
 
 def join_cases_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country fact's rows: known countries' case reports with same-day vaccination figures."""
-    return country_covid(spark, data_dir)
+    return country_covid_figures(spark, data_dir)
 
 
 def anti_join_new_keys(spark: SparkSession, data_dir: str, since: str = "2021-01-01") -> DataFrame:
@@ -192,7 +200,7 @@ def sort_ascending(spark: SparkSession, data_dir: str, iso2: str = DEFAULT_COUNT
 
 def sort_descending(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country fact, newest day first."""
-    return country_covid(spark, data_dir).orderBy(F.desc("fk_date"), "country_iso2")
+    return country_covid_figures(spark, data_dir).orderBy(F.desc("fk_date"), "country_iso2")
 
 
 # ---------------------------------------------------------------- tables, views, writes
@@ -393,7 +401,7 @@ SELECT v.*, k.alpha_2 FROM ({STAGE_VACCINATIONS_SQL}) v
 LEFT JOIN (SELECT DISTINCT alpha_2, alpha_3 FROM countries WHERE alpha_3 IS NOT NULL) k ON v.iso_code = k.alpha_3
 """
 
-JOIN_CASES_VACCINATIONS_SQL = FACT_COUNTRY_COVID_SQL
+JOIN_CASES_VACCINATIONS_SQL = COUNTRY_COVID_FIGURES_SQL
 
 _CODES = "SELECT DISTINCT regexp_extract(callsign, '[A-Za-z]{{3}}', 0) AS code FROM flights " \
          "WHERE destination IS NOT NULL AND callsign IS NOT NULL AND lastseen {cmp} '2021-01-01'"
@@ -429,7 +437,7 @@ SELECT fk_date, CAST(sum(new_cases) AS BIGINT) AS new_cases FROM ({FACT_COUNTRY_
 WHERE country_iso2 = 'NA' GROUP BY 1
 """
 
-SORT_DESCENDING_SQL = FACT_COUNTRY_COVID_SQL
+SORT_DESCENDING_SQL = COUNTRY_COVID_FIGURES_SQL
 
 REPORTED_DAYS_SQL = """
 WITH days AS (

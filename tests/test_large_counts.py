@@ -72,3 +72,10 @@ def test_the_fact_has_every_row_and_the_counts_that_its_type_holds(spark, tables
 def test_worldwide_sum_has_large_counts(spark, tables):
     found = {r.fk_date: r.people_vaccinated for r in analyses.world_cases_vs_vaccination(spark, tables).collect()}
     assert found == {20210301: 7, 20210302: MANY, 20210303: MANY}
+
+
+@pytest.mark.parametrize("job", [steps.join_cases_vaccinations])
+def test_joined_figures_keep_large_counts(spark, tables, job):
+    assert sorted((r.fk_date, r.people_vaccinated or 0) for r in job(spark, tables).collect()) == [
+        (20210301, 7), (20210302, MANY), (20210303, 0),
+    ]
