@@ -74,7 +74,7 @@ def test_worldwide_sum_has_large_counts(spark, tables):
     assert found == {20210301: 7, 20210302: MANY, 20210303: MANY}
 
 
-@pytest.mark.parametrize("job", [steps.join_cases_vaccinations])
+@pytest.mark.parametrize("job", [steps.join_cases_vaccinations, steps.sort_descending])
 def test_joined_figures_keep_large_counts(spark, tables, job):
     assert sorted((r.fk_date, r.people_vaccinated or 0) for r in job(spark, tables).collect()) == [
         (20210301, 7), (20210302, MANY), (20210303, 0),
