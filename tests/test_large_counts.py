@@ -79,3 +79,14 @@ def test_joined_figures_keep_large_counts(spark, tables, job):
     assert sorted((r.fk_date, r.people_vaccinated or 0) for r in job(spark, tables).collect()) == [
         (20210301, 7), (20210302, MANY), (20210303, 0),
     ]
+
+
+@pytest.mark.parametrize(
+    "job, rows",
+    [
+        (model.check_not_empty, 3),
+    ],
+)
+def test_loads_take_large_counts(spark, tables, job, rows):
+    counts = [r.asDict() for r in job(spark, tables).collect()]
+    assert rows in [r.get("row_count", r.get("rows_received")) for r in counts if r.get("table_name") == "f_countrycovid"]
