@@ -85,6 +85,7 @@ def test_joined_figures_keep_large_counts(spark, tables, job):
     "job, rows",
     [
         (model.check_not_empty, 3),
+        (model.build_warehouse, 3),
     ],
 )
 def test_loads_take_large_counts(spark, tables, job, rows):
