@@ -87,6 +87,7 @@ def test_joined_figures_keep_large_counts(spark, tables, job):
         (model.check_not_empty, 3),
         (model.build_warehouse, 3),
         (model.resume_warehouse_build, 3),
+        (model.run_audit_log, 3),
     ],
 )
 def test_loads_take_large_counts(spark, tables, job, rows):
