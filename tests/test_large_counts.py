@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from airepi.jobs import analyses, model, steps
+from airepi.jobs import analyses, model, reports, steps
 from airepi.schemas import AIRPORTS_RAW, FLIGHTS_LANDED, VACCINATION_ELEMENT
 
 MANY = 2_434_244_659
@@ -93,3 +93,9 @@ def test_joined_figures_keep_large_counts(spark, tables, job):
 def test_loads_take_large_counts(spark, tables, job, rows):
     counts = [r.asDict() for r in job(spark, tables).collect()]
     assert rows in [r.get("row_count", r.get("rows_received")) for r in counts if r.get("table_name") == "f_countrycovid"]
+
+
+def test_dashboard_has_every_day(spark, tables):
+    found = reports.covid_dashboard_table(spark, tables).collect()
+    assert sorted((r.fk_date, r.country_name, r.people_vaccinated) for r in found if r.fk_date == 20210301) == [(20210301, "A", 7)]
+    assert len(found) == 3
