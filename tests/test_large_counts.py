@@ -5,9 +5,12 @@ The tables are made up for the tests; no real country has so many people.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
-from airepi.jobs import analyses, model, reports, steps
+from airepi.jobs import analyses, common, model, reports, steps
+from airepi.plans import delta, pipeline
 from airepi.schemas import AIRPORTS_RAW, FLIGHTS_LANDED, VACCINATION_ELEMENT
 
 MANY = 2_434_244_659
@@ -99,3 +102,10 @@ def test_dashboard_has_every_day(spark, tables):
     found = reports.covid_dashboard_table(spark, tables).collect()
     assert sorted((r.fk_date, r.country_name, r.people_vaccinated) for r in found if r.fk_date == 20210301) == [(20210301, "A", 7)]
     assert len(found) == 3
+
+
+def test_monthly_load_takes_large_counts(spark, tables):
+    wh, feeds = common.new_warehouse(spark, "t-large-counts"), common.feeds(spark, tables)
+    pipeline.build_warehouse(spark, replace(feeds, flights=feeds.flights.where("source_file < 'flights_202111'")), wh)
+    after = {r.table_name: r.rows_after for r in delta.load_delta(spark, feeds, wh).collect()}
+    assert (after["f_countrycovid"], after["flights_staging"]) == (3, 2)
