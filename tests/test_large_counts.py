@@ -10,7 +10,7 @@ from dataclasses import replace
 import pytest
 
 from airepi.jobs import analyses, common, model, reports, steps
-from airepi.plans import delta, pipeline
+from airepi.plans import delta, loads, pipeline
 from airepi.schemas import AIRPORTS_RAW, FLIGHTS_LANDED, VACCINATION_ELEMENT
 
 MANY = 2_434_244_659
@@ -109,3 +109,9 @@ def test_monthly_load_takes_large_counts(spark, tables):
     pipeline.build_warehouse(spark, replace(feeds, flights=feeds.flights.where("source_file < 'flights_202111'")), wh)
     after = {r.table_name: r.rows_after for r in delta.load_delta(spark, feeds, wh).collect()}
     assert (after["f_countrycovid"], after["flights_staging"]) == (3, 2)
+
+
+def test_merged_snapshot_takes_large_counts(spark, tables):
+    wh, fact = common.new_warehouse(spark, "t-large-merge"), common.country_covid(spark, tables)
+    wh.overwrite("f_countrycovid", fact.where("fk_date < 20210303"))
+    assert loads.upsert_country_covid(wh, fact.where("fk_date > 20210301")).count() == 3
