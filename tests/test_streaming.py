@@ -90,3 +90,13 @@ def test_social_counts_remember_posts_across_batches(spark):
     assert sorted(map(str, result.collect())) == sorted(map(str, (Row(fk_date=20210101, country_iso2=c, sentiment=s, n_posts=n) for c, s, n in counts)))
     fact = facts.fact_social_daily(spark.read.schema(TWEETS_RAW).parquet(f"{root}/posts"))
     assert rows_of(result) == rows_of(fact)
+
+
+def test_batches_take_many_small_files(spark):
+    root = run_folder(spark, "t-stream-small-files")
+    os.makedirs(local(f"{root}/landing"))
+    for part in "abcdef":
+        land(f"{root}/landing", f"flights_202101_000{part}.csv.gz", JAN)
+    staged = streaming.stage_flights_continuously(spark, f"{root}/landing", f"{root}/staged", f"{root}/cp")
+    assert staged.count() == 6 * len(JAN)
+    assert len([name for name in os.listdir(local(f"{root}/cp/commits")) if name.isdigit()]) == 1
