@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,11 +15,14 @@ from airepi.plans.facts import known_airports, with_arrival_day
 def approx_distinct_aircraft(
     flights_staging: DataFrame, airports_staging: DataFrame, relative_error: float = 0.02
 ) -> DataFrame:
-    """HyperLogLog++ estimate of distinct aircraft per day and known airport.
+    """HyperLogLog estimate of distinct aircraft per day and known airport.
 
-    Same groups as the arrivals fact, in one shuffle of fixed-size sketches
-    instead of the two shuffles of an exact distinct count.
+    Same groups as the arrivals fact, in one shuffle of sketches instead of the
+    two shuffles of an exact distinct count. A sketch grows with its aircraft up
+    to a fixed size, so the many groups with a few landings take little memory.
     """
+    # The standard error of a sketch with 2^k registers is 1.04 / sqrt(2^k).
+    registers_log2 = min(21, max(4, math.ceil(2 * math.log2(1.04 / relative_error))))
     flights = with_arrival_day(
         flights_staging.where(F.col("arrival_airport_id").isNotNull()).select(
             "arrival_airport_id", "arrival_at", "transponder_id"
@@ -28,7 +33,7 @@ def approx_distinct_aircraft(
     )
     joined = flights.join(airports, "arrival_airport_id")
     return joined.groupBy("fk_date", "country_iso2", F.col("arrival_airport_id").alias("airport_code")).agg(
-        F.approx_count_distinct("transponder_id", relative_error).cast("bigint").alias("aircraft_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("transponder_id", registers_log2)).alias("aircraft_estimate")
     )
 
 

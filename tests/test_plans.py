@@ -67,3 +67,8 @@ def test_lookups_too_large_to_broadcast_give_the_same_rows(spark, odd):
         assert rows_of(shuffled) == expected
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_aircraft_estimate_keeps_sketches_that_grow_with_their_aircraft(spark, sf001):
+    plan = plan_text(inspection.approx_distinct_aircraft(spark, sf001))
+    assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
