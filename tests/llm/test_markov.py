@@ -46,6 +46,17 @@ def test_a_long_text_beside_short_ones_needs_little_memory():
     assert peak < 10 << 20  # a table of all would take 800 MB
 
 
+def test_training_needs_memory_by_words_and_not_by_the_longest_stretch():
+    model, runs = small_model(), [np.tile(np.arange(4, dtype=np.int32), 128), *RUNS[1:2] * 5000]
+    around = np.full((len(runs), 3), 1 / 3), np.ones((len(runs), 3))
+    tracemalloc.start()
+    part, _ = markov.expectations(model, runs, np.zeros(len(runs), bool), *around)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert part.emit.sum() == pytest.approx(512 + 5000)
+    assert peak < 10 << 20  # a table as long as the longest would take 60 MB
+
+
 @pytest.mark.parametrize("stretch", [1, 2, 3, 512])
 @pytest.mark.parametrize("tokens", [1, 4, 1000])
 def test_expectations_weigh_all_paths_however_texts_are_cut(monkeypatch, stretch, tokens):
