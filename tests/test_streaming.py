@@ -12,6 +12,7 @@ from pyspark.sql import Row
 
 from airepi import streaming
 from airepi.plans import facts, staging
+from airepi.plans.loads import merge_months
 from airepi.plans.warehouse import Warehouse
 from airepi.schemas import AIRPORTS_RAW, FLIGHTS_LANDED, FLIGHTS_RAW, TWEETS_RAW
 from airepi.session import run_folder
@@ -100,3 +101,37 @@ def test_batches_take_many_small_files(spark):
     staged = streaming.stage_flights_continuously(spark, f"{root}/landing", f"{root}/staged", f"{root}/cp")
     assert staged.count() == 6 * len(JAN)
     assert len([name for name in os.listdir(local(f"{root}/cp/commits")) if name.isdigit()]) == 1
+
+
+def test_a_batch_is_merged_from_its_cached_rows_and_moved_once(spark, monkeypatch):
+    root = run_folder(spark, "t-stream-merge")
+    wh = Warehouse(spark, f"{root}/wh")
+    plans, replace = [], wh.replace_months
+
+    def seen(table, df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return replace(table, df, *args, **kwargs)
+
+    monkeypatch.setattr(wh, "replace_months", seen)
+    for day in ("2021-01-01", "2021-01-02"):
+        post = (1, day, None, {"country": "PT", "state": None}, "en", "positive")
+        spark.createDataFrame([post], TWEETS_RAW).write.mode("append").parquet(f"{root}/posts")
+        result = streaming.maintain_social_daily(spark, f"{root}/posts", wh, f"{root}/cp")
+    assert {r.fk_date for r in result.collect()} == {20210101, 20210102}
+    assert len(plans) == 2
+    for plan in plans:
+        assert "InMemoryTableScan" in plan and plan.count("Exchange ") == 1
+
+
+def test_merged_rows_replace_those_of_equal_keys_only(spark):
+    wh = Warehouse(spark, run_folder(spark, "t-merge-keys"))
+    schema = wh.read("f_socialdaily").schema
+    rows = lambda *r: spark.createDataFrame(list(r), schema)
+    keys = ["fk_date", "country_iso2", "sentiment"]
+    january, february = (20210101, "PT", "positive", 1), (20210201, "PT", "positive", 1)
+    wh.overwrite("f_socialdaily", rows(january, (20210101, None, None, 2), (20210101, "PT", None, 3), february))
+    repeated = [(20210101, None, None, 5), (20210101, None, None, 5)]
+    new = (20210102, "ES", "neutral", 7)
+    merged = merge_months(wh, "f_socialdaily", rows(*repeated, new), keys)
+    assert rows_of(merged) == rows_of(rows(january, *repeated, (20210101, "PT", None, 3), new, february))
+    assert rows_of(merge_months(wh, "f_socialdaily", rows(), keys)) == rows_of(merged)
