@@ -95,6 +95,24 @@ def test_only_changed_files_are_written_again(spark):
     assert [name for name, (action, *_) in third.items() if action != "unchanged"] == ["b.csv.gz"]
 
 
+def test_rows_of_changed_files_are_found_without_a_shuffle(spark, monkeypatch):
+    root = run_folder(spark, "t-reload-plan")
+    plans, frame = [], type(spark.range(1))
+    hint = frame.hint
+
+    def seen(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return hint(df, *args)
+
+    monkeypatch.setattr(frame, "hint", seen)
+    for names in (("a.csv.gz",), ("a.csv.gz", "b.csv.gz"), ("a.csv.gz", "b.csv.gz")):
+        df = spark.createDataFrame(landed(*names), FLIGHTS_LANDED)
+        loads.reload_changed_files(spark, df, f"{root}/landed", f"{root}/ledger")
+    assert len(plans) == 2  # the last landing changes nothing
+    for plan in plans:
+        assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_a_load_that_breaks_a_rule_leaves_the_table_as_it_was(spark):
     wh = Warehouse(spark, run_folder(spark, "t-publish"))
     rows = spark.createDataFrame([(20210131, "PT", "LPPT", 2), (20210201, "PT", "LPPT", 1)], wh.read("f_airportarrivals").schema)
