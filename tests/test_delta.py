@@ -93,9 +93,11 @@ def test_only_changed_files_are_written_again(spark):
     }
     third = land(landed("a.csv.gz") + null + nameless + landed("b.csv.gz"))  # one copy less of every row
     assert [name for name, (action, *_) in third.items() if action != "unchanged"] == ["b.csv.gz"]
+    fourth = land(landed("a.csv.gz") + null + nameless * 2 + landed("b.csv.gz"))
+    assert [name for name, (action, *_) in fourth.items() if action != "unchanged"] == [""]
 
 
-def test_rows_of_changed_files_are_found_without_a_shuffle(spark, monkeypatch):
+def test_rows_of_changed_files_are_found_by_the_scan_without_a_shuffle(spark, monkeypatch):
     root = run_folder(spark, "t-reload-plan")
     plans, frame = [], type(spark.range(1))
     hint = frame.hint
@@ -106,11 +108,13 @@ def test_rows_of_changed_files_are_found_without_a_shuffle(spark, monkeypatch):
 
     monkeypatch.setattr(frame, "hint", seen)
     for names in (("a.csv.gz",), ("a.csv.gz", "b.csv.gz"), ("a.csv.gz", "b.csv.gz")):
-        df = spark.createDataFrame(landed(*names), FLIGHTS_LANDED)
-        loads.reload_changed_files(spark, df, f"{root}/landed", f"{root}/ledger")
+        incoming = f"{root}/incoming-{len(plans)}-{len(names)}"
+        spark.createDataFrame(landed(*names), FLIGHTS_LANDED).write.mode("overwrite").parquet(incoming)
+        loads.reload_changed_files(spark, spark.read.parquet(incoming), f"{root}/landed", f"{root}/ledger")
     assert len(plans) == 2  # the last landing changes nothing
     for plan in plans:
         assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+        assert "source_file" in plan.split("PushedFilters: ")[1].split("ReadSchema")[0]
 
 
 def test_a_load_that_breaks_a_rule_leaves_the_table_as_it_was(spark):
