flight_duplicates: shuffle a digest instead of twelve columns

Symptom: Looking for repeated flight records shuffled several times the size of the input.
Evidence: 1.2 million flights (0.08 GB) gave 295 MB of shuffle data. Counting copies and files takes two shuffles, and both carried all sixteen compared columns, of which only four are returned.
Fix: The other twelve columns are compared by a SHA-256 digest over their values and lengths. Records are still counted before the shuffle, so a record that is repeated very often doesn't burden one task.
Effect: at 1 GB of input CPU 278 -> 342 s, shuffle 3.11 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 336 -> 436 MB; at 6 GB of input CPU 1031 -> 898 s, shuffle 18.68 -> 10.25 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 4.53 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 570 -> 369 MB; with hot keys, at 1 GB of input CPU 322 -> 252 s, shuffle 3.10 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 336 -> 436 MB.

@@ -28,17 +28,35 @@ def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     return counts.select(F.inline(rows))
 
 
-def repeated_records(df: DataFrame, record_columns: Sequence[str], extra_aggs: Sequence = ()) -> DataFrame:
+def record_digest(df: DataFrame, columns: Sequence[str]) -> Column:
+    """SHA-256 digest of the texts and numbers in ``columns``: equal for equal rows, null equal to null.
+
+    Every value is digested with its length, so a text that moves to the next column
+    gives another digest. As in a grouping, 0.0 equals -0.0.
+    """
+    fractions = {name for name, kind in df.dtypes if kind in ("float", "double")}
+    values = [(F.col(c) + F.lit(0.0) if c in fractions else F.col(c)).cast("string") for c in columns]
+    parts = [F.coalesce(F.concat(F.octet_length(v).cast("string"), F.lit(":"), v), F.lit("-")) for v in values]
+    return F.unhex(F.sha2(F.concat(*parts), 256))
+
+
+def repeated_records(
+    df: DataFrame, record_columns: Sequence[str], extra_aggs: Sequence = (), compared_only: Sequence[str] = ()
+) -> DataFrame:
     """Groups of rows equal in ``record_columns`` (null equal to null) that occur more than once.
 
     Returns the record columns, ``copies`` (rows in the group) and any extra
     aggregates. Partial aggregation runs before the shuffle, so a record
-    repeated millions of times costs one row per task.
+    repeated millions of times costs one row per task. Texts and numbers that are
+    ``compared_only`` belong to the record too, but are not returned: a digest
+    stands for them, so wide records are not shuffled whole.
     """
+    digest = [record_digest(df, compared_only).alias("_digest")] if compared_only else []
     return (
-        df.groupBy(*record_columns)
+        df.groupBy(*record_columns, *digest)
         .agg(F.count(F.lit(1)).alias("copies"), *extra_aggs)
         .where(F.col("copies") > 1)
+        .drop("_digest")
     )
 
 

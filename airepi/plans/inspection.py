@@ -69,9 +69,9 @@ def late_flight_rows(flights: DataFrame) -> DataFrame:
 
 def flight_duplicates(flights: DataFrame) -> DataFrame:
     """Flight records repeated within or across files: copies and distinct files per record."""
-    record = [f.name for f in FLIGHTS_RAW.fields]
-    groups = repeated_records(flights, record, [F.count_distinct("source_file").alias("files")])
-    return groups.select("callsign", "icao24", "lastseen", "destination", "copies", "files")
+    shown = ["callsign", "icao24", "lastseen", "destination"]
+    others = [f.name for f in FLIGHTS_RAW.fields if f.name not in shown]
+    return repeated_records(flights, shown, [F.count_distinct("source_file").alias("files")], others)
 
 
 def flight_null_profile(flights: DataFrame) -> DataFrame:
